@@ -55,7 +55,7 @@ def us_timestamp_date(c: Column | str) -> Column:
 def parse_us_date(c: Column | str) -> Column:
     """``MM/dd/yyyy`` text (two-digit month and day) as a date; anything else is NULL."""
     c = as_col(c)
-    return F.when(c.rlike(US_DATE), F.try_to_date(c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(US_DATE), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:

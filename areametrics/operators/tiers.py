@@ -80,7 +80,10 @@ def _tier_with_cuts(df: DataFrame, value: str, cuts: DataFrame, by: Sequence[str
         joined = df.join(broadcast_if_small(cuts), list(by), "left")
         conds = [v < F.col(f"c{int(q * 100)}") for q in QUARTILES]
         return joined.withColumn(name, _label(conds, labels, null_label, v)).drop("c25", "c50", "c75")
-    conds = [v < cuts.select(f"c{int(q * 100)}").scalar() for q in QUARTILES]
+    # One scalar subquery returning all cuts as a struct: it is planned once and
+    # reused for every comparison, instead of one pass over the input per cut.
+    cut = cuts.select(F.struct(*[f"c{int(q * 100)}" for q in QUARTILES])).scalar()
+    conds = [v < cut.getField(f"c{int(q * 100)}") for q in QUARTILES]
     return df.withColumn(name, _label(conds, labels, null_label, v))
 
 
@@ -110,9 +113,9 @@ def tier_by_sigma(df: DataFrame, value: str, k: float = 2.0, name: str = "tier",
 
     Also appends the mean and the population standard deviation as columns.
     """
-    stats = df.agg(F.avg(value).alias("m"), F.stddev_pop(value).alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    stats = df.agg(F.struct(F.avg(value).alias("m"), F.stddev_pop(value).alias("s"))).scalar()
+    m = stats.getField("m")
+    s = stats.getField("s")
     v = F.col(value)
     tier = (F.when(v.isNull(), F.lit(null_label).cast("string"))
               .when(v < m - F.lit(k) * s, F.lit(labels[0]))
