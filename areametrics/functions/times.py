@@ -2,10 +2,10 @@
 
 Timestamps in the raw exports are text like ``03/04/2015 01:00:00 PM`` and mean
 UTC.  Rather than relying on a lenient parser, the text must match the pattern
-exactly (two-digit fields, upper-case AM/PM); the fields are then assembled with
-``try_make_timestamp`` in UTC, so impossible dates such as 02/31 become NULL and
-the result does not depend on ``spark.sql.session.timeZone``.  Calendar fields
-(year, day) are taken from the text itself for the same reason.
+exactly (two-digit fields, upper-case AM/PM); it is then parsed with an explicit
+UTC offset, so impossible dates such as 02/31 become NULL and the result does not
+depend on ``spark.sql.session.timeZone``.  Calendar fields (year, day) are taken
+from the text itself for the same reason.
 """
 
 from __future__ import annotations
@@ -19,37 +19,33 @@ US_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
 
 
-def _field(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _substring_int(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_us_timestamp(c: Column | str) -> Column:
-    """``MM/dd/yyyy hh:mm:ss AM|PM`` text as a UTC timestamp; anything else is NULL."""
+    """``MM/dd/yyyy hh:mm:ss AM|PM`` text as a UTC timestamp; anything else is NULL.
+
+    The text must match the pattern exactly; it is then parsed with an explicit
+    ``+0000`` offset appended, so the instant never depends on the session zone.
+    Impossible dates (02/31) and hours outside 01-12 give NULL.
+    """
     c = as_col(c)
-    hour12 = _field(c, US_TIMESTAMP, 4)
-    is_pm = F.regexp_extract(c, US_TIMESTAMP, 7) == F.lit("PM")
-    hour24 = F.when(hour12 == 12, F.lit(0)).otherwise(hour12) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))
-    minute = _field(c, US_TIMESTAMP, 5)
-    second = _field(c, US_TIMESTAMP, 6)
-    valid = c.rlike(US_TIMESTAMP) & hour12.between(1, 12) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp(
-        _field(c, US_TIMESTAMP, 3), _field(c, US_TIMESTAMP, 1), _field(c, US_TIMESTAMP, 2),
-        hour24, minute, second, F.lit("UTC"))
-    return F.when(valid, ts)
+    parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("MM/dd/yyyy hh:mm:ss a Z"))
+    return F.when(c.rlike(US_TIMESTAMP), parsed)
 
 
 def us_timestamp_year(c: Column | str) -> Column:
     """Calendar year (UTC) of a ``MM/dd/yyyy hh:mm:ss AM|PM`` text; NULL when it does not parse."""
     c = as_col(c)
-    return F.when(parse_us_timestamp(c).isNotNull(), _field(c, US_TIMESTAMP, 3))
+    return F.when(parse_us_timestamp(c).isNotNull(), _substring_int(c, 7, 4))
 
 
 def us_timestamp_date(c: Column | str) -> Column:
     """UTC calendar date of a ``MM/dd/yyyy hh:mm:ss AM|PM`` text; NULL when it does not parse."""
     c = as_col(c)
     return F.when(parse_us_timestamp(c).isNotNull(),
-                  F.make_date(_field(c, US_TIMESTAMP, 3), _field(c, US_TIMESTAMP, 1),
-                              _field(c, US_TIMESTAMP, 2)))
+                  F.make_date(_substring_int(c, 7, 4), _substring_int(c, 1, 2), _substring_int(c, 4, 2)))
 
 
 def parse_us_date(c: Column | str) -> Column:

@@ -149,14 +149,17 @@ def aligned_years(pan: DataFrame, years: Sequence[int] = FISCAL_YEARS) -> DataFr
     return pan.select("bble", *[_value(y).alias(f"fullval_{y}") for y in years])
 
 
-def parcel_growth(measures: DataFrame, years: Sequence[int] = FISCAL_YEARS) -> DataFrame:
-    """Long table of defined growth values: (bble, later year, both values, growth)."""
+def parcel_growth(measures: DataFrame, years: Sequence[int] = FISCAL_YEARS, keep: Sequence[str] = ()) -> DataFrame:
+    """Long table of defined growth values: (bble, later year, both values, growth).
+
+    ``keep`` carries extra per-parcel columns (such as the latest postcode) along.
+    """
     years = list(years)
     rows = F.explode(F.array(*[
         F.struct(F.lit(y).alias("year"), F.col(f"v{y - 1}").alias("previous_value"),
                  F.col(f"v{y}").alias("current_value"), F.col(f"g{y}").alias("growth"))
         for y in years[1:]]))
-    return (measures.select("bble", rows.alias("_g")).select("bble", "_g.*")
+    return (measures.select("bble", *keep, rows.alias("_g")).select("bble", *keep, "_g.*")
             .where(F.col("growth").isNotNull()))
 
 
