@@ -418,3 +418,166 @@ def run_wide_reports(spark: SparkSession, metrics_dir: str, output_dir: str, mod
               f"{out}/completion_time", mode=mode)
     write_csv(wide_slowest_complaints(spark.read.parquet(f"{src}/slowest_complaints")),
               f"{out}/slowest_complaints", mode=mode)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one query returns, in DuckDB SQL over the raw tables
+# registered as views under their own names.  Tests compare the Spark result with it.
+
+_CLEAN_CTES = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(created_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+         THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') END AS c_ts,
+    CASE WHEN regexp_full_match(closed_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+         THEN try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') END AS d_ts,
+    CASE WHEN regexp_full_match(regexp_replace(incident_zip, '\.\d+$', ''), '\d+')
+         THEN TRY_CAST(regexp_replace(incident_zip, '\.\d+$', '') AS INTEGER) END AS zip_int
+  FROM service_requests),
+served AS (
+  SELECT DISTINCT TRY_CAST(zip AS INTEGER) AS z FROM zip_areas
+  WHERE serves_requests AND TRY_CAST(zip AS INTEGER) IS NOT NULL),
+classified AS (
+  SELECT p.*, CASE WHEN p.zip_int IS NULL THEN 'zip_invalid'
+                   WHEN s.z IS NULL THEN 'zip_not_served'
+                   WHEN p.d_ts IS NULL THEN 'closed_missing'
+                   WHEN year(p.d_ts) < 2010 THEN 'closed_before_2010' END AS reason
+  FROM parsed p LEFT JOIN served s ON p.zip_int = s.z),
+clean AS (
+  SELECT unique_key, c_ts AS created_date, d_ts AS closed_date, agency, complaint_type, descriptor,
+         zip_int AS incident_zip, lower(regexp_replace(city, '\s', '', 'g')) AS city, borough,
+         latitude, longitude, status, resolution_description, loaded_at,
+         abs(epoch(d_ts) - epoch(c_ts)) / 86400.0 AS job_time,
+         CAST(year(c_ts) AS INTEGER) AS year, CAST(year(d_ts) AS INTEGER) AS closed_year
+  FROM classified WHERE reason IS NULL)"""
+
+REQUESTS_CLEAN_SQL = "WITH" + _CLEAN_CTES + "\nSELECT * FROM clean"
+
+REQUESTS_REJECTS_SQL = "WITH" + _CLEAN_CTES + r"""
+SELECT unique_key, created_date, closed_date, incident_zip, reason FROM classified WHERE reason IS NOT NULL"""
+
+REQUESTS_TYPE_COUNTS_SQL = "WITH" + _CLEAN_CTES + r"""
+SELECT year, incident_zip, complaint_type, count(complaint_type) AS incident_count, count(*) AS requests,
+       avg(job_time) AS avg_job_time
+FROM clean GROUP BY ALL"""
+
+_TOP = r""",
+counts AS (SELECT year, incident_zip, complaint_type, count(complaint_type) AS incident_count
+           FROM clean GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY incident_zip ORDER BY incident_count DESC,
+                  year ASC NULLS LAST, complaint_type ASC NULLS LAST) AS rn FROM counts),
+top AS (SELECT year, incident_zip, complaint_type, incident_count FROM ranked WHERE rn <= 5)"""
+
+REQUESTS_TOP_COMPLAINTS_SQL = "WITH" + _CLEAN_CTES + _TOP + "\nSELECT * FROM top"
+
+_SLOW = r""",
+means AS (SELECT year, incident_zip, complaint_type, avg(job_time) AS avg_job_time FROM clean GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY incident_zip ORDER BY avg_job_time DESC NULLS LAST,
+                  year ASC NULLS LAST, complaint_type ASC NULLS LAST) AS rn FROM means),
+slow AS (SELECT year, incident_zip, complaint_type, avg_job_time FROM ranked WHERE rn <= 5)"""
+
+REQUESTS_SLOWEST_COMPLAINTS_SQL = "WITH" + _CLEAN_CTES + _SLOW + "\nSELECT * FROM slow"
+
+_COMPLETION = r""",
+completion AS (SELECT year, incident_zip, avg(job_time) AS avg_job_time FROM clean GROUP BY ALL)"""
+
+REQUESTS_COMPLETION_TIME_SQL = "WITH" + _CLEAN_CTES + _COMPLETION + "\nSELECT * FROM completion"
+
+
+def _year_cells(value: str, suffix: str, fill: str) -> str:
+    return ",\n       ".join(
+        f"coalesce(max(CASE WHEN year = {y} THEN {value} END), {fill}) AS \"{y}_{suffix}\"" for y in REPORT_YEARS)
+
+
+REQUESTS_WIDE_COMPLAINT_COUNTS_SQL = "WITH" + _CLEAN_CTES + _TOP + f"""
+SELECT incident_zip, complaint_type,
+       {_year_cells("incident_count", "incident_count", "0")}
+FROM top GROUP BY incident_zip, complaint_type"""
+
+REQUESTS_WIDE_COMPLETION_TIME_SQL = "WITH" + _CLEAN_CTES + _COMPLETION + f"""
+SELECT incident_zip,
+       {_year_cells("avg_job_time", "job_time", "0.0")}
+FROM completion GROUP BY incident_zip"""
+
+REQUESTS_WIDE_SLOWEST_COMPLAINTS_SQL = "WITH" + _CLEAN_CTES + _SLOW + f"""
+SELECT incident_zip, complaint_type,
+       {_year_cells("avg_job_time", "job_time", "0.0")}
+FROM slow GROUP BY incident_zip, complaint_type"""
+
+REQUESTS_COMPLETION_TIERS_SQL = "WITH" + _CLEAN_CTES + _COMPLETION + r""",
+rows AS (SELECT * FROM completion WHERE year BETWEEN 2010 AND 2019 AND avg_job_time IS NOT NULL),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY year ORDER BY avg_job_time DESC)
+             + (count(*) OVER (PARTITION BY year, avg_job_time) - 1) / 2.0)
+            / count(*) OVER (PARTITION BY year) AS pct FROM rows)
+SELECT year, incident_zip, avg_job_time,
+       CASE WHEN pct <= 0.25 THEN 'poor' WHEN pct <= 0.5 THEN 'fair' WHEN pct <= 0.75 THEN 'good'
+            ELSE 'excellent' END AS tier
+FROM ranked"""
+
+REQUESTS_CITY_COUNTS_SQL = "WITH" + _CLEAN_CTES + "\nSELECT city, count(*) AS rows FROM clean GROUP BY city"
+
+REQUESTS_COMPLAINT_TYPE_VARIANTS_SQL = r"""
+SELECT lower(regexp_replace(regexp_replace(complaint_type, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS canonical,
+       complaint_type AS variant, count(*) AS rows
+FROM service_requests WHERE complaint_type IS NOT NULL GROUP BY ALL"""
+
+REQUESTS_DATE_ANOMALIES_SQL = "WITH" + _CLEAN_CTES + r"""
+SELECT CAST(year(c_ts) AS INTEGER) AS year, count(*) AS rows,
+       count(*) FILTER (WHERE d_ts IS NULL) AS closed_missing,
+       count(*) FILTER (WHERE year(d_ts) < 1990) AS closed_before_1990,
+       count(*) FILTER (WHERE d_ts < c_ts) AS closed_before_created
+FROM parsed GROUP BY 1"""
+
+REQUESTS_PROFILE_RANGES_SQL = "WITH" + _CLEAN_CTES + r"""
+SELECT count(*) AS rows, count(DISTINCT unique_key) AS distinct_keys,
+       min(created_date) AS min_created, max(created_date) AS max_created,
+       min(closed_date) AS min_closed, max(closed_date) AS max_closed,
+       min(job_time) AS min_job_time, max(job_time) AS max_job_time,
+       count(*) FILTER (WHERE closed_date < created_date) AS swapped
+FROM clean"""
+
+REQUESTS_DAILY_SURGES_SQL = "WITH" + _CLEAN_CTES + r""",
+days AS (SELECT incident_zip, CAST(created_date AS DATE) AS day, count(*) AS requests
+         FROM clean WHERE created_date IS NOT NULL GROUP BY ALL),
+based AS (
+  SELECT d.incident_zip, d.day, d.requests,
+         coalesce((SELECT sum(p.requests) FROM days p WHERE p.incident_zip = d.incident_zip
+                   AND p.day >= d.day - 7 AND p.day < d.day), 0) / 7.0 AS baseline
+  FROM days d)
+SELECT * FROM based WHERE requests >= 20 AND requests >= 3 * baseline"""
+
+REQUESTS_ZIP_CENTROID_REFIT_SQL = "WITH" + _CLEAN_CTES + r"""
+SELECT lpad(CAST(incident_zip AS VARCHAR), 5, '0') AS zip, avg(latitude) AS latitude,
+       avg(longitude) AS longitude, count(*) AS requests
+FROM clean WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY incident_zip"""
+
+# Newest version per key; equal load times are broken by the other columns, the
+# way the Spark aggregate compares its row structs (NULL lowest).
+_LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in
+                          ["loaded_at"] + [c for c in RAW_COLUMNS if c not in ("unique_key", "loaded_at")])
+
+REQUESTS_LATEST_STATE_SQL = f"""
+SELECT * FROM service_requests
+QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY {_LATEST_ORDER}) = 1"""
+
+REQUESTS_DAILY_OPEN_BACKLOG_SQL = f"""
+WITH latest AS ({REQUESTS_LATEST_STATE_SQL}),""" + r"""
+parsed AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(incident_zip, '\.\d+$', ''), '\d+')
+              THEN TRY_CAST(regexp_replace(incident_zip, '\.\d+$', '') AS INTEGER) END AS zip_int,
+         CASE WHEN regexp_full_match(created_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+              THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') END AS c_ts,
+         CASE WHEN regexp_full_match(closed_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+              THEN try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') END AS d_ts
+  FROM latest),
+served AS (SELECT DISTINCT TRY_CAST(zip AS INTEGER) AS z FROM zip_areas WHERE serves_requests),
+kept AS (SELECT p.* FROM parsed p JOIN served s ON p.zip_int = s.z WHERE c_ts IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2010-01-01', DATE '2019-12-31', INTERVAL 1 DAY) t(d)),
+spans AS (
+  SELECT zip_int, CAST(c_ts AS DATE) AS first_day,
+         CASE WHEN d_ts IS NULL THEN DATE '2019-12-31' ELSE CAST(d_ts AS DATE) - 1 END AS last_day
+  FROM kept)
+SELECT s.zip_int AS incident_zip, d.day, count(*) AS open
+FROM spans s JOIN days d ON d.day BETWEEN s.first_day AND s.last_day
+GROUP BY ALL"""
