@@ -354,3 +354,166 @@ def run_metrics(spark: SparkSession, geocoded_path: str, output_dir: str) -> Non
 
 
 __all__ = ["DEFAULT_TAGS"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one query returns, in DuckDB SQL over the raw tables
+# registered as views under their own names.  Tests compare the Spark result with it.
+# The geocoding statements compare every point with every centroid (brute force).
+
+_KEYWORD_SQL = "concat_ws(',', " + ", ".join(
+    f"CASE WHEN contains(job_descrip, '{needle}') THEN '{tag}' END" for needle, tag in DEFAULT_KEYWORD_RULES) + ")"
+
+
+def _half_up(c: str) -> str:
+    return f"CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(24,12)), 6) AS DOUBLE)"
+
+
+_LOAD_CTES = r"""
+loaded AS (
+  SELECT job_num, doc_num, gis_latitude AS latitude, gis_longitude AS longitude,
+         total_construction_floor_area AS construction_area, job_description AS job_descrip,
+         CASE WHEN regexp_full_match(trim(initial_cost, '$'), '-?\d+(\.\d+)?')
+              THEN TRY_CAST(trim(initial_cost, '$') AS DOUBLE) END AS initial_cost,
+         job_type,
+         CASE WHEN regexp_full_match(fully_permitted, '\d{2}/\d{2}/\d{4}')
+              THEN CAST(try_strptime(fully_permitted, '%m/%d/%Y') AS DATE) END AS permitted_date,
+         proposed_occupancy AS proposed_occup_code, gis_nta_name AS neighborhood
+  FROM permit_filings),
+cleaned AS (
+  SELECT *, """ + _KEYWORD_SQL + r""" AS job_descrip_keyword FROM loaded
+  WHERE permitted_date > DATE '2009-12-31' AND permitted_date < DATE '2019-07-31')"""
+
+_GEO_CTES = _LOAD_CTES + f""",
+rounded AS (
+  SELECT job_num, doc_num, {_half_up("latitude")} AS latitude, {_half_up("longitude")} AS longitude,
+         construction_area, job_descrip, initial_cost, job_type, permitted_date, proposed_occup_code,
+         neighborhood, job_descrip_keyword
+  FROM cleaned),
+points AS (SELECT DISTINCT longitude, latitude FROM rounded WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+pairs AS (
+  SELECT p.longitude, p.latitude, z.zip,
+         2 * 3958.8 * asin(least(1.0, sqrt(pow(sin(radians(z.latitude - p.latitude) / 2), 2)
+           + cos(radians(p.latitude)) * cos(radians(z.latitude)) * pow(sin(radians(z.longitude - p.longitude) / 2), 2))))
+           AS d
+  FROM points p CROSS JOIN zip_areas z),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY longitude, latitude ORDER BY d, zip) AS rn FROM pairs WHERE d <= 2.0),
+nearest AS (
+  SELECT p.longitude, p.latitude,
+         max(r.zip) FILTER (WHERE r.rn = 1) AS zip1, max(r.d) FILTER (WHERE r.rn = 1) AS dist1,
+         max(r.zip) FILTER (WHERE r.rn = 2) AS zip2, max(r.d) FILTER (WHERE r.rn = 2) AS dist2
+  FROM points p LEFT JOIN ranked r ON p.longitude = r.longitude AND p.latitude = r.latitude
+  GROUP BY p.longitude, p.latitude),
+geocoded AS (
+  SELECT r.*, n.zip1, n.zip2 FROM rounded r
+  LEFT JOIN nearest n ON r.longitude = n.longitude AND r.latitude = n.latitude),
+g AS (SELECT *, CAST(year(permitted_date) AS INTEGER) AS year FROM geocoded)"""
+
+PERMITS_LOAD_SQL = "WITH" + _LOAD_CTES + "\nSELECT * FROM loaded"
+PERMITS_CLEAN_SQL = "WITH" + _LOAD_CTES + "\nSELECT * FROM cleaned"
+
+PERMITS_REJECTS_SQL = "WITH" + _LOAD_CTES + r""",
+reasons AS (
+  SELECT job_num, doc_num,
+         CASE WHEN permitted_date IS NULL THEN 'date_missing'
+              WHEN NOT (permitted_date > DATE '2009-12-31' AND permitted_date < DATE '2019-07-31')
+                THEN 'date_outside_window'
+              WHEN initial_cost IS NULL THEN 'cost_missing'
+              WHEN latitude IS NULL OR longitude IS NULL THEN 'no_coordinates' END AS reason
+  FROM loaded)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+PERMITS_PROFILE_RANGES_SQL = "WITH" + _LOAD_CTES + r"""
+SELECT count(*) AS rows, min(doc_num) AS min_doc_num, max(doc_num) AS max_doc_num,
+       min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude,
+       min(initial_cost) AS min_initial_cost, max(initial_cost) AS max_initial_cost,
+       min(permitted_date) AS min_permitted_date, max(permitted_date) AS max_permitted_date,
+       min(length(job_descrip)) AS min_job_descrip_len, max(length(job_descrip)) AS max_job_descrip_len,
+       min(length(job_num)) AS min_job_num_len, max(length(job_num)) AS max_job_num_len
+FROM loaded"""
+
+PERMITS_CATEGORY_COUNTS_SQL = "WITH" + _LOAD_CTES + r"""
+SELECT 'job_type' AS "column", job_type AS value, count(*) AS rows FROM loaded GROUP BY 2
+UNION ALL SELECT 'proposed_occup_code', proposed_occup_code, count(*) FROM loaded GROUP BY 2
+UNION ALL SELECT 'neighborhood', neighborhood, count(*) FROM loaded GROUP BY 2"""
+
+PERMIT_DISTINCT_COORDINATES_SQL = "WITH" + _GEO_CTES + r"""
+SELECT longitude, latitude, count(*) AS count FROM rounded GROUP BY longitude, latitude"""
+
+NEAREST_ZIP_CENTROIDS_SQL = "WITH" + _GEO_CTES + "\nSELECT * FROM nearest"
+
+PERMITS_GEOCODED_SQL = "WITH" + _GEO_CTES + "\nSELECT * FROM geocoded"
+
+GEOCODE_MATCH_COUNTS_SQL = "WITH" + _GEO_CTES + r"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS no_coordinates,
+       count(*) FILTER (WHERE zip1 IS NULL) AS no_zip1, count(*) FILTER (WHERE zip2 IS NULL) AS no_zip2
+FROM geocoded"""
+
+GEOCODE_EXPANDING_RADIUS_SQL = "WITH" + _GEO_CTES + r""",
+best AS (
+  SELECT longitude, latitude, zip, d FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY longitude, latitude ORDER BY d, zip) = 1)
+SELECT longitude, latitude,
+       CASE WHEN d <= 16 THEN zip END AS zip,
+       CASE WHEN d <= 2 THEN 2 WHEN d <= 4 THEN 4 WHEN d <= 8 THEN 8 WHEN d <= 16 THEN 16 END AS radius_miles,
+       CASE WHEN d <= 16 THEN d END AS distance
+FROM best"""
+
+
+def _year_pivot(value: str, years=REPORT_YEARS) -> str:
+    return ", ".join(f'max(CASE WHEN year = {y} THEN {value} END) AS "{y}"' for y in years)
+
+
+def _deltas(years=REPORT_YEARS) -> str:
+    return ", ".join(f'"{b}" - "{a}" AS delta_{b}' for a, b in zip(years, years[1:]))
+
+
+PERMITS_JOB_COUNT_DELTAS_SQL = "WITH" + _GEO_CTES + f""",
+cells AS (SELECT zip1, job_type, year, count(DISTINCT job_num) AS jobs FROM g GROUP BY ALL),
+wide AS (SELECT zip1, job_type, {_year_pivot("jobs")} FROM cells GROUP BY zip1, job_type)
+SELECT *, {_deltas()} FROM wide"""
+
+PERMITS_COST_DELTAS_SQL = "WITH" + _GEO_CTES + f""",
+cells AS (SELECT zip1, job_type, year, CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost
+          FROM g GROUP BY ALL),
+wide AS (SELECT zip1, job_type, {_year_pivot("cost")} FROM cells GROUP BY zip1, job_type)
+SELECT *, {_deltas()} FROM wide"""
+
+PERMITS_AVG_COST_DELTAS_SQL = "WITH" + _GEO_CTES + f""",
+cells AS (SELECT zip1, job_type, year, CAST(avg(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost
+          FROM g GROUP BY ALL),
+wide AS (SELECT zip1, job_type, {_year_pivot("cost")} FROM cells GROUP BY zip1, job_type)
+SELECT *, {_deltas()} FROM wide"""
+
+PERMITS_COST_TIERS_SQL = "WITH" + _GEO_CTES + """,
+cells AS (SELECT zip1, year, CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost FROM g GROUP BY ALL),
+cost_ranked AS (
+  SELECT *, CASE WHEN cost IS NOT NULL THEN
+           (rank() OVER (PARTITION BY year ORDER BY cost ASC NULLS LAST)
+            + (count(*) OVER (PARTITION BY year, cost) - 1) / 2.0) / count(cost) OVER (PARTITION BY year) END AS pct
+  FROM cells),
+tiered AS (
+  SELECT *, CASE WHEN cost IS NULL THEN NULL WHEN pct <= 0.25 THEN 'poor' WHEN pct <= 0.5 THEN 'fair'
+                 WHEN pct <= 0.75 THEN 'good' ELSE 'excellent' END AS tier FROM cost_ranked)
+SELECT zip1, """ + _year_pivot("cost") + ", " + ", ".join(
+    f"coalesce(max(CASE WHEN year = {y} THEN tier END), 'poor') AS \"{y}_cat\"" for y in REPORT_YEARS) + """
+FROM tiered GROUP BY zip1"""
+
+PERMITS_KEYWORD_COUNTS_SQL = "WITH" + _GEO_CTES + """,
+tags AS (SELECT unnest([""" + ", ".join(f"'{t}'" for t in REPORT_TAGS) + """]) AS tag),
+tagged AS (SELECT g.zip1, g.year, g.job_num, tags.tag FROM g CROSS JOIN tags
+           WHERE contains(g.job_descrip_keyword, tags.tag) AND g.year BETWEEN 2010 AND 2019),
+cells AS (SELECT zip1, tag, year, count(DISTINCT job_num) AS jobs FROM tagged GROUP BY ALL),
+complete AS (SELECT zip1 FROM cells GROUP BY zip1 HAVING count(DISTINCT tag) = """ + str(len(REPORT_TAGS)) + """)
+SELECT c.zip1, """ + ", ".join(
+    f"max(CASE WHEN tag = '{t}' AND year = {y} THEN jobs END) AS \"{y}_{t}_cnt\""
+    for t in REPORT_TAGS for y in REPORT_YEARS) + """
+FROM cells c WHERE EXISTS (SELECT 1 FROM complete k WHERE k.zip1 IS NOT DISTINCT FROM c.zip1)
+GROUP BY c.zip1"""
+
+PERMITS_TAG_YEAR_COUNTS_SQL = "WITH" + _LOAD_CTES + """,
+tagged AS (SELECT CAST(year(permitted_date) AS INTEGER) AS year, job_num,
+                  unnest(list_distinct(string_split(job_descrip_keyword, ','))) AS tag FROM cleaned)
+SELECT tag, year, count(DISTINCT job_num) AS jobs, count(*) AS rows FROM tagged WHERE tag <> '' GROUP BY ALL"""
