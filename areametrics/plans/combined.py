@@ -150,3 +150,61 @@ def zip_metric_correlations_report(spark: SparkSession, tables_dir: str) -> Data
     values = valuation.clean(load_table(spark, tables_dir, "property_values"))
     by_zip = valuation.growth_by_zip(valuation.parcel_measures(valuation.panel(values)))
     return zip_metric_correlations(by_zip, permits.cost_tiers(geocoded), cleaned)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one report returns, in DuckDB SQL over the raw tables
+# registered as views under their own names.  Tests compare the Spark result with it.
+
+_ALL_CTES = ("WITH" + requests._CLEAN_CTES + "," + permits._GEO_CTES + "," + valuation._VAL_CTES)
+
+ZIP_YEAR_ACTIVITY_SQL = _ALL_CTES + """,
+grid AS (SELECT zip, CAST(y AS INTEGER) AS year FROM zip_areas CROSS JOIN generate_series(2010, 2019) t(y)),
+ra AS (SELECT lpad(CAST(incident_zip AS VARCHAR), 5, '0') AS zip, year, count(*) AS requests,
+              avg(job_time) AS avg_job_time FROM clean WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL),
+pa AS (SELECT zip1 AS zip, year, count(DISTINCT job_num) AS permit_jobs,
+              CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS permit_cost
+       FROM g WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL),
+va AS (SELECT l.postcode AS zip, gr.year, avg(gr.growth) AS value_growth
+       FROM growth gr JOIN latest l ON gr.bble = l.bble WHERE gr.year BETWEEN 2010 AND 2019 GROUP BY ALL)
+SELECT grid.zip, grid.year, coalesce(ra.requests, 0) AS requests, ra.avg_job_time,
+       coalesce(pa.permit_jobs, 0) AS permit_jobs, pa.permit_cost, va.value_growth
+FROM grid LEFT JOIN ra ON grid.zip = ra.zip AND grid.year = ra.year
+LEFT JOIN pa ON grid.zip = pa.zip AND grid.year = pa.year
+LEFT JOIN va ON grid.zip = va.zip AND grid.year = va.year"""
+
+BOROUGH_YEAR_SUMMARY_SQL = _ALL_CTES + """,
+grid AS (SELECT CAST(b AS INTEGER) AS boro, CAST(y AS INTEGER) AS year
+         FROM generate_series(1, 5) t1(b) CROSS JOIN generate_series(2010, 2019) t2(y)),
+rq AS (SELECT z.boro, c.year, count(*) AS requests FROM clean c
+       JOIN zip_areas z ON lpad(CAST(c.incident_zip AS VARCHAR), 5, '0') = z.zip
+       WHERE c.year BETWEEN 2010 AND 2019 GROUP BY ALL),
+pj AS (SELECT z.boro, g.year, count(DISTINCT g.job_num) AS permit_jobs,
+              CAST(sum(CAST(g.initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS permit_cost
+       FROM g JOIN zip_areas z ON g.zip1 = z.zip WHERE g.year BETWEEN 2010 AND 2019 GROUP BY ALL),
+pv AS (SELECT boro, fiscal_year AS year, count(*) AS parcels, sum(fullval) AS market_value FROM merged GROUP BY ALL)
+SELECT grid.boro, grid.year, coalesce(rq.requests, 0) AS requests, coalesce(pj.permit_jobs, 0) AS permit_jobs,
+       pj.permit_cost, coalesce(pv.parcels, 0) AS parcels, pv.market_value
+FROM grid LEFT JOIN rq ON grid.boro = rq.boro AND grid.year = rq.year
+LEFT JOIN pj ON grid.boro = pj.boro AND grid.year = pj.year
+LEFT JOIN pv ON grid.boro = pv.boro AND grid.year = pv.year"""
+
+ZIP_METRIC_CORRELATIONS_SQL = ("WITH" + requests._CLEAN_CTES + "," + permits._GEO_CTES + ","
+                               + valuation._BY_ZIP_CTES + """,
+year_cost AS (SELECT zip1, year, CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost
+              FROM g GROUP BY ALL),
+cost AS (SELECT zip1, sum(cost) FILTER (WHERE year BETWEEN 2010 AND 2019) AS total_permit_cost
+         FROM year_cost GROUP BY zip1),
+req AS (SELECT lpad(CAST(incident_zip AS VARCHAR), 5, '0') AS postcode, count(*) AS request_count,
+               avg(job_time) AS avg_job_time FROM clean WHERE year BETWEEN 2010 AND 2019 GROUP BY 1),
+zip_pairs AS (SELECT b.avg_growth, c.total_permit_cost, coalesce(r.request_count, 0) AS request_count, r.avg_job_time
+          FROM by_zip b LEFT JOIN cost c ON c.zip1 = b.postcode LEFT JOIN req r ON r.postcode = b.postcode),
+long AS (SELECT 'total_permit_cost' AS metric, avg_growth AS x, total_permit_cost AS y FROM zip_pairs
+         UNION ALL SELECT 'request_count', avg_growth, CAST(request_count AS DOUBLE) FROM zip_pairs
+         UNION ALL SELECT 'avg_job_time', avg_growth, avg_job_time FROM zip_pairs),
+names AS (SELECT unnest(['total_permit_cost', 'request_count', 'avg_job_time']) AS metric),
+stats AS (SELECT metric, count(*) AS n, corr(y, x) AS r, var_pop(x) AS vx, var_pop(y) AS vy
+          FROM long WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY metric)
+SELECT names.metric, coalesce(stats.n, 0) AS n,
+       CASE WHEN stats.n >= 3 AND stats.vx > 0 AND stats.vy > 0 THEN stats.r END AS r
+FROM names LEFT JOIN stats ON names.metric = stats.metric""")

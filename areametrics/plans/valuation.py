@@ -417,3 +417,163 @@ def run_growth_reports(spark: SparkSession, clean_path: str, output_dir: str) ->
     write_csv(growth_by_zip(measures), f"{out}/growth_by_zip", single_file=True, order_by=["boro", "postcode"])
     write_csv(yearly_growth_by_zip(measures), f"{out}/yearly_growth_by_zip", single_file=True,
               order_by=["boro", "postcode"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one query returns, in DuckDB SQL over the raw tables
+# registered as views under their own names.  Tests compare the Spark result with it.
+# Quartile cuts are written with cume_dist (smallest value whose cumulative share
+# reaches q), which is the discrete percentile the reports use.
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+_FISCAL_CASE = "CASE year " + " ".join(
+    f"WHEN '{y}/{(y + 1) % 100:02d}' THEN {y}" for y in FISCAL_YEARS) + " END"
+
+_VAL_CTES = f"""
+vclean AS (
+  SELECT {", ".join(CLEAN_COLUMNS)} FROM property_values
+  WHERE length(bble) = 10 AND taxclass IS NOT NULL AND taxclass NOT IN ({_sql_list(EXCLUDED_TAXCLASSES)})
+    AND fullval BETWEEN {MIN_VALUE} AND {MAX_VALUE}
+    AND year IS NOT NULL AND year NOT IN ({_sql_list(BAD_YEAR_LABELS)}) AND length(postcode) = 5),
+merged AS (
+  SELECT bble, {_FISCAL_CASE} AS fiscal_year, boro, postcode, fullval, taxclass FROM vclean
+  WHERE {_FISCAL_CASE} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY bble, fiscal_year ORDER BY fullval DESC, postcode, boro, taxclass) = 1),
+growth AS (
+  SELECT cur.bble, cur.fiscal_year AS year, prev.fullval AS previous_value, cur.fullval AS current_value,
+         CAST(cur.fullval - prev.fullval AS DOUBLE) / prev.fullval AS growth
+  FROM merged cur JOIN merged prev ON cur.bble = prev.bble AND prev.fiscal_year = cur.fiscal_year - 1),
+latest AS (
+  SELECT bble, fiscal_year AS latest_year, boro, postcode FROM merged
+  QUALIFY row_number() OVER (PARTITION BY bble ORDER BY fiscal_year DESC) = 1),
+parcel AS (
+  SELECT l.bble, l.boro, l.postcode, avg(g.growth) AS growth_avg, CAST(count(g.growth) AS INTEGER) AS valid_pairs
+  FROM latest l LEFT JOIN growth g ON g.bble = l.bble GROUP BY l.bble, l.boro, l.postcode)"""
+
+
+def _tier_sql(value: str, cuts: str) -> str:
+    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} < {cuts}.c25 THEN 'poor' "
+            f"WHEN {value} < {cuts}.c50 THEN 'fair' WHEN {value} < {cuts}.c75 THEN 'good' ELSE 'excellent' END")
+
+
+def _cut_sql(value: str) -> str:
+    return ", ".join(f"min({value}) FILTER (WHERE cd >= {q}) AS c{int(q * 100)}" for q in QUARTILES)
+
+
+VALUATION_CLEAN_SQL = "WITH" + _VAL_CTES + "\nSELECT * FROM vclean"
+
+VALUATION_REJECTS_SQL = f"""
+SELECT bble, year, taxclass, fullval, postcode,
+  CASE WHEN length(bble) IS DISTINCT FROM 10 THEN 'key_length'
+       WHEN taxclass IS NULL OR taxclass IN ({_sql_list(EXCLUDED_TAXCLASSES)}) THEN 'taxclass'
+       WHEN fullval IS NULL OR NOT (fullval BETWEEN {MIN_VALUE} AND {MAX_VALUE}) THEN 'value_range'
+       WHEN year IS NULL OR year IN ({_sql_list(BAD_YEAR_LABELS)}) THEN 'year_label'
+       WHEN length(postcode) IS DISTINCT FROM 5 THEN 'postcode_length' END AS reason
+FROM property_values
+WHERE length(bble) IS DISTINCT FROM 10 OR taxclass IS NULL OR taxclass IN ({_sql_list(EXCLUDED_TAXCLASSES)})
+   OR fullval IS NULL OR NOT (fullval BETWEEN {MIN_VALUE} AND {MAX_VALUE})
+   OR year IS NULL OR year IN ({_sql_list(BAD_YEAR_LABELS)}) OR length(postcode) IS DISTINCT FROM 5"""
+
+VALUATION_PARCEL_YEAR_MERGE_SQL = "WITH" + _VAL_CTES + "\nSELECT * FROM merged"
+
+VALUATION_ALIGNED_YEARS_SQL = "WITH" + _VAL_CTES + "\nSELECT bble, " + ", ".join(
+    f"max(CASE WHEN fiscal_year = {y} THEN fullval END) AS fullval_{y}" for y in FISCAL_YEARS) + \
+    "\nFROM merged GROUP BY bble"
+
+VALUATION_PARCEL_GROWTH_SQL = "WITH" + _VAL_CTES + "\nSELECT * FROM growth"
+VALUATION_LATEST_LOCATION_SQL = "WITH" + _VAL_CTES + "\nSELECT * FROM latest"
+VALUATION_PARCEL_MEAN_GROWTH_SQL = "WITH" + _VAL_CTES + "\nSELECT * FROM parcel"
+
+_BY_ZIP_CTES = _VAL_CTES + f""",
+zips AS (
+  SELECT boro, postcode, round(avg(growth_avg), {GROWTH_SCALE}) AS avg_growth FROM parcel
+  WHERE growth_avg IS NOT NULL AND growth_avg < {MAX_MEAN_GROWTH} GROUP BY boro, postcode),
+zip_cd AS (SELECT avg_growth, cume_dist() OVER (ORDER BY avg_growth) AS cd FROM zips),
+zip_cuts AS (SELECT {_cut_sql("avg_growth")} FROM zip_cd),
+by_zip AS (
+  SELECT z.boro, CASE z.boro WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn'
+                   WHEN 4 THEN 'Queens' WHEN 5 THEN 'Staten Island' END AS boro_name,
+         z.postcode, z.avg_growth, {_tier_sql("z.avg_growth", "k")} AS categorization
+  FROM zips z CROSS JOIN zip_cuts k)"""
+
+VALUATION_GROWTH_BY_ZIP_SQL = "WITH" + _BY_ZIP_CTES + "\nSELECT * FROM by_zip"
+
+VALUATION_SIGMA_TIERS_SQL = "WITH" + _BY_ZIP_CTES + """,
+stats AS (SELECT avg(avg_growth) AS m, stddev_pop(avg_growth) AS s FROM by_zip)
+SELECT boro, postcode, avg_growth, m AS mean_growth, s AS sd_growth,
+       CASE WHEN avg_growth < m - 2 * s THEN 'poor' WHEN avg_growth < m THEN 'fair'
+            WHEN avg_growth > m + 2 * s THEN 'excellent' ELSE 'good' END AS tier
+FROM by_zip CROSS JOIN stats"""
+
+_YEARLY_CTES = f""",
+located AS (
+  SELECT g.year, g.growth, l.boro, l.postcode FROM growth g JOIN latest l ON g.bble = l.bble),
+locations AS (SELECT DISTINCT boro, postcode FROM latest WHERE postcode NOT IN ({_sql_list(YEARLY_EXCLUDED_POSTCODES)})),
+pair_means AS (
+  SELECT boro, postcode, year, round(avg(growth), {GROWTH_SCALE}) AS growth FROM located
+  WHERE postcode NOT IN ({_sql_list(YEARLY_EXCLUDED_POSTCODES)}) GROUP BY ALL),
+pair_cd AS (SELECT year, growth, cume_dist() OVER (PARTITION BY year ORDER BY growth) AS cd FROM pair_means),
+pair_cuts AS (SELECT year, {_cut_sql("growth")} FROM pair_cd GROUP BY year),
+yearly_long AS (
+  SELECT p.boro, p.postcode, p.year, p.growth, {_tier_sql("p.growth", "k")} AS cat
+  FROM pair_means p JOIN pair_cuts k ON p.year = k.year),
+yearly AS (
+  SELECT l.boro, CASE l.boro WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn'
+                   WHEN 4 THEN 'Queens' WHEN 5 THEN 'Staten Island' END AS boro_name, l.postcode, """ + ", ".join(
+    f"max(CASE WHEN y.year = {y} THEN y.growth END) AS \"{pair_label(y)}growth\", "
+    f"coalesce(max(CASE WHEN y.year = {y} THEN y.cat END), 'excellent') AS \"{pair_label(y)}_cat\""
+    for y in GROWTH_YEARS) + """
+  FROM locations l LEFT JOIN yearly_long y ON l.boro = y.boro AND l.postcode = y.postcode
+  GROUP BY l.boro, l.postcode)"""
+
+VALUATION_YEARLY_GROWTH_BY_ZIP_SQL = "WITH" + _VAL_CTES + _YEARLY_CTES + "\nSELECT * FROM yearly"
+
+VALUATION_SUMMARY_STATISTICS_SQL = "WITH" + _BY_ZIP_CTES + _YEARLY_CTES + """,
+measures AS (
+  SELECT 'avg_growth' AS measure, avg_growth AS value FROM by_zip
+  UNION ALL SELECT CAST(year - 1 - 2000 AS VARCHAR) || '_' || CAST(year - 2000 AS VARCHAR) || 'growth', growth
+  FROM pair_means),
+m_cd AS (SELECT measure, value, cume_dist() OVER (PARTITION BY measure ORDER BY value) AS cd
+         FROM measures WHERE value IS NOT NULL)
+SELECT measure, count(*) AS count, avg(value) AS mean,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(value) END AS stddev, min(value) AS min,
+       min(value) FILTER (WHERE cd >= 0.25) AS p25, min(value) FILTER (WHERE cd >= 0.5) AS p50,
+       min(value) FILTER (WHERE cd >= 0.75) AS p75, max(value) AS max
+FROM m_cd GROUP BY measure"""
+
+VALUATION_VALUE_BANDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS band, count(*) FILTER (WHERE fullval " +
+    (f"> {lo}" if hi is None else f"BETWEEN {lo} AND {hi}") + ") AS rows FROM property_values"
+    for label, lo, hi in VALUE_BANDS)
+
+VALUATION_VALUE_COUNTS_SQL = """
+SELECT 'boro' AS "column", CAST(boro AS VARCHAR) AS value, count(*) AS rows FROM property_values GROUP BY 2
+UNION ALL SELECT 'taxclass', taxclass, count(*) FROM property_values GROUP BY 2
+UNION ALL SELECT 'year', year, count(*) FROM property_values GROUP BY 2"""
+
+VALUATION_VALUE_EXTREMES_SQL = """
+WITH v AS (SELECT DISTINCT fullval FROM property_values WHERE fullval IS NOT NULL)
+SELECT * FROM (SELECT 'lowest' AS side, CAST(row_number() OVER (ORDER BY fullval) AS INTEGER) AS position, fullval
+               FROM v) WHERE position <= 20
+UNION ALL
+SELECT * FROM (SELECT 'highest' AS side, CAST(row_number() OVER (ORDER BY fullval DESC) AS INTEGER) AS position,
+               fullval FROM v) WHERE position <= 20"""
+
+VALUATION_LENGTH_COUNTS_SQL = """
+SELECT 'bble' AS "column", CAST(length(bble) AS INTEGER) AS length, count(*) AS rows FROM property_values GROUP BY 2
+UNION ALL SELECT 'postcode', CAST(length(postcode) AS INTEGER), count(*) FROM property_values GROUP BY 2
+UNION ALL SELECT 'year', CAST(length(year) AS INTEGER), count(*) FROM property_values GROUP BY 2"""
+
+VALUATION_MALFORMED_KEYS_SQL = """
+SELECT bble, CAST(length(bble) AS INTEGER) AS length, count(*) AS rows FROM property_values
+WHERE length(bble) <> 10 GROUP BY bble"""
+
+VALUATION_GROWTH_FORECAST_SQL = "WITH" + _VAL_CTES + """,
+means AS (SELECT postcode, fiscal_year, avg(fullval) AS m FROM merged GROUP BY ALL),
+fit AS (SELECT postcode, count(*) AS n, regr_slope(ln(m), fiscal_year) AS b, regr_intercept(ln(m), fiscal_year) AS a
+        FROM means GROUP BY postcode)
+SELECT postcode, CAST(n AS INTEGER) AS years_used, exp(b) - 1 AS annual_rate, exp(a + b * 2019) AS forecast_2019
+FROM fit WHERE n >= 3"""

@@ -47,3 +47,7 @@ def permits_stream_geocoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     geocoded_stream(spark, f"{tables_dir.rstrip('/')}/permit_filings.parquet",
                     load_table(spark, tables_dir, "zip_areas"), out, ck).awaitTermination()
     return geocoded_result(spark, out)
+
+
+# Once the whole table has been read, the stream equals the batch statement.
+PERMITS_STREAM_GEOCODED_SQL = permits.PERMITS_GEOCODED_SQL

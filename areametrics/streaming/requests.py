@@ -133,3 +133,15 @@ def requests_stream_hourly_closures(spark: SparkSession, tables_dir: str) -> Dat
     hourly_closures_stream(spark, _requests_path(tables_dir), load_table(spark, tables_dir, "zip_areas"), out, ck
                            ).awaitTermination()
     return hourly_closures_result(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once the whole table has been read, the streams equal these batch statements.
+
+REQUESTS_STREAM_CLEAN_SQL = requests.REQUESTS_CLEAN_SQL
+REQUESTS_STREAM_LATEST_STATE_SQL = requests.REQUESTS_LATEST_STATE_SQL
+REQUESTS_STREAM_HOURLY_CLOSURES_SQL = "WITH" + requests._CLEAN_CTES + f""",
+hours AS (SELECT *, date_trunc('hour', closed_date) AS window_start FROM clean)
+SELECT window_start, incident_zip, count(*) AS closures, avg(job_time) AS avg_job_time FROM hours
+WHERE NOT (timezone('UTC', loaded_at) > window_start + INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_DAYS} DAY)
+GROUP BY ALL"""
