@@ -517,3 +517,11 @@ PERMITS_TAG_YEAR_COUNTS_SQL = "WITH" + _LOAD_CTES + """,
 tagged AS (SELECT CAST(year(permitted_date) AS INTEGER) AS year, job_num,
                   unnest(list_distinct(string_split(job_descrip_keyword, ','))) AS tag FROM cleaned)
 SELECT tag, year, count(DISTINCT job_num) AS jobs, count(*) AS rows FROM tagged WHERE tag <> '' GROUP BY ALL"""
+
+# Latest version per (job, document); equal action dates are broken by the other
+# columns, the way the Spark aggregate compares its row structs (NULL lowest).
+PERMITS_CURRENT_DOCUMENTS_SQL = """
+SELECT * FROM permit_filings
+QUALIFY row_number() OVER (PARTITION BY job_num, doc_num ORDER BY """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in ["latest_action_date"] + [c for c in RAW_COLUMNS if c not in (
+        "job_num", "doc_num", "latest_action_date")]) + ") = 1"

@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (P.permits_load, P.PERMITS_LOAD_SQL),
+    (P.permits_current_documents, P.PERMITS_CURRENT_DOCUMENTS_SQL),
     (P.permits_clean, P.PERMITS_CLEAN_SQL),
     (P.permits_rejects, P.PERMITS_REJECTS_SQL),
     (P.permits_profile_ranges, P.PERMITS_PROFILE_RANGES_SQL),
