@@ -81,3 +81,54 @@ def counts_per_column(df: DataFrame, columns: Sequence[str], value_name: str = "
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias(value_name)) for c in columns]))
     return (df.select(stacked.alias("_kv")).select("_kv.*")
               .groupBy("column", value_name).agg(F.count(F.lit(1)).alias(count_name)))
+
+
+def group_count(df: DataFrame, keys: Sequence[str], column: str, name: str = "count") -> DataFrame:
+    """Non-NULL values of ``column`` per group (a NULL-valued group counts 0)."""
+    return df.groupBy(*keys).agg(F.count(column).alias(name))
+
+
+def group_avg(df: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "avg_") -> DataFrame:
+    """Mean of each column per group, each over its own non-NULL rows."""
+    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"{prefix}{c}") for c in columns])
+
+
+def group_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str = "distinct") -> DataFrame:
+    """Exact distinct values of ``column`` per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(column).alias(name))
+
+
+def align_periods(df: DataFrame, entity: str, period: str, value: str, periods: Sequence,
+                  name: str = "{v}_{p}") -> DataFrame:
+    """One row per entity with its value side by side for each listed period (NULL if absent).
+
+    One pivot aggregate replaces a chain of full outer joins of per-period slices.
+    """
+    return pivot_periods(df, [entity], period, F.max(value), periods, name.replace("{v}", value))
+
+
+def _adjacent(keys: Sequence[str], period: str, value: str):
+    w = Window.partitionBy(*keys).orderBy(period)
+    prev_period = F.lag(period).over(w)
+    prev_value = F.lag(value).over(w)
+    adjacent = prev_period == F.col(period) - 1
+    return adjacent, prev_value
+
+
+def period_delta(df: DataFrame, keys: Sequence[str], period: str, value: str, name: str = "delta") -> DataFrame:
+    """This period's value minus the previous period's, on a long table; NULL when the
+    previous period is missing (a gap is never bridged) or either value is NULL."""
+    adjacent, prev = _adjacent(keys, period, value)
+    return df.withColumn(name, F.when(adjacent, F.col(value) - prev))
+
+
+def period_growth(df: DataFrame, keys: Sequence[str], period: str, value: str, name: str = "growth") -> DataFrame:
+    """``(current - previous) / previous`` for adjacent periods, with a 0/1 ``valid`` flag."""
+    adjacent, prev = _adjacent(keys, period, value)
+    growth = F.when(adjacent, F.try_divide(F.col(value) - prev, prev))
+    return df.withColumn(name, growth).withColumn("valid", F.when(F.col(name).isNotNull(), 1).otherwise(0))
+
+
+def mean_growth(df: DataFrame, keys: Sequence[str], period: str, value: str, name: str = "growth_avg") -> DataFrame:
+    """Arithmetic mean of each entity's valid period growth; NULL if it has none."""
+    return period_growth(df, keys, period, value).groupBy(*keys).agg(F.avg("growth").alias(name))

@@ -55,3 +55,9 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         df = df.sortWithinPartitions(*order_by)
     (df.write.mode(mode).option("header", header).option("escape", '"')
        .option("quoteAll", False).csv(path))
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> None:
+    """Name DataFrames as temporary views so they can be queried with ``spark.sql``."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
