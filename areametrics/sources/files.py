@@ -4,7 +4,8 @@
 * ``partition_by`` writes a directory per value (for example per year) so later
   jobs prune whole partitions; a ``rebalance`` hint first spreads rows of a hot
   partition value over several tasks instead of sending them all to one.
-* CSV for hand-off: written with a header and doubled-quote escaping.
+* CSV for hand-off: written with a header and doubled-quote escaping; leading and
+  trailing spaces inside values are kept, so text survives a round trip unchanged.
   ``single_file=True`` is for small reports only: it funnels the final, already
   aggregated rows through one task.
 """
@@ -54,7 +55,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     if order_by:
         df = df.sortWithinPartitions(*order_by)
     (df.write.mode(mode).option("header", header).option("escape", '"')
-       .option("quoteAll", False).csv(path))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def register_views(spark: SparkSession, **frames: DataFrame) -> None:

@@ -101,17 +101,33 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def detect_format(spark: SparkSession, path: str) -> str:
+    """``csv`` or ``parquet`` from the path's suffix, or from the data files in a folder."""
+    name = path.rstrip("/").lower()
+    if name.endswith((".csv", ".csv.gz")):
+        return "csv"
+    if name.endswith(".parquet"):
+        return "parquet"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder) and fs.getFileStatus(folder).isDirectory():
+        names = [status.getPath().getName().lower() for status in fs.listStatus(folder)]
+        if any(n.endswith((".csv", ".csv.gz")) for n in names):
+            return "csv"
+    return "parquet"
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read a raw export at ``path`` and bind it by name to ``schema``.
 
-    ``fmt`` is ``"parquet"`` or ``"csv"``; when omitted it follows the file suffix.
+    ``fmt`` is ``"parquet"`` or ``"csv"``; when omitted it is detected from the path.
     CSV is read with a header, every column as text, and doubled quotes as the
     escape so quoted commas never shift fields.
     """
-    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
+    fmt = fmt or detect_format(spark, path)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", False).csv(path))
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
     else:
         raw = spark.read.parquet(path)
     return conform(raw, schema)
