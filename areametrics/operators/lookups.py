@@ -1,7 +1,15 @@
-"""Joins against lookup tables, broadcasting only sides of a checked size."""
+"""Joins against lookup tables, broadcasting only sides of a checked size.
+
+The size check is a bounded row count (it reads at most ``max_rows + 1`` rows).
+Its answer is remembered per Spark application and lookup plan (the plan's
+semantic hash), so a lookup used by several joins of a session is counted once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +17,23 @@ from pyspark.sql import functions as F
 # the large side.  Zip areas, tier cut points and centroid cells are all far below it.
 BROADCAST_MAX_ROWS = 200_000
 
+_REMEMBERED: dict[tuple, Any] = {}
+
+
+def remembered(df: DataFrame, label: str, compute: Callable[[], Any]) -> Any:
+    """``compute()`` once per Spark application, lookup plan and ``label``."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), label)
+    if key not in _REMEMBERED:
+        _REMEMBERED[key] = compute()
+    return _REMEMBERED[key]
+
 
 def bounded_rows(df: DataFrame, limit: int) -> int | None:
     """Row count of ``df`` if it is at most ``limit``, else None.  Reads at most limit + 1 rows."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+    def count() -> int | None:
+        n = df.limit(limit + 1).count()
+        return n if n <= limit else None
+    return remembered(df, f"rows<={limit}", count)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
