@@ -30,6 +30,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--rejects", default=None)
 
+    s = sub.add_parser("requests-state", help="upsert raw request versions into the current-state table")
+    s.add_argument("--requests", required=True)
+    s.add_argument("--table", required=True)
+
+    s = sub.add_parser("permits-documents", help="upsert filings into the current permit document table")
+    s.add_argument("--filings", required=True)
+    s.add_argument("--table", required=True)
+
+    s = sub.add_parser("valuation-parcel-years", help="upsert valuation records into the parcel-year table")
+    s.add_argument("--roll", required=True)
+    s.add_argument("--table", required=True)
+
     s = sub.add_parser("requests-metrics", help="top complaints, completion time and slowest complaints")
     s.add_argument("--clean", required=True)
     s.add_argument("--output", required=True)
@@ -97,6 +109,12 @@ def main(argv: list[str] | None = None) -> int:
     from areametrics.plans import permits, requests, valuation
     if args.job == "requests-clean":
         requests.run_clean(spark, args.requests, args.zips, args.output, args.rejects)
+    elif args.job == "requests-state":
+        requests.run_latest_state(spark, args.requests, args.table)
+    elif args.job == "permits-documents":
+        permits.run_current_documents(spark, args.filings, args.table)
+    elif args.job == "valuation-parcel-years":
+        valuation.run_parcel_year_merge(spark, args.roll, args.table)
     elif args.job == "requests-metrics":
         requests.run_metrics(spark, args.clean, args.output)
     elif args.job == "requests-reports":

@@ -43,6 +43,13 @@ def zip_profile(by_zip: DataFrame, yearly: DataFrame, permit_summary: DataFrame,
     return left_merge(spine, "postcode", [(permit_summary, "zip1"), (completion, "zip")])
 
 
+def permits_zip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zip_areas = load_table(spark, tables_dir, "zip_areas")
+    geocoded = permits.geocode(permits.clean(permits.load(load_table(spark, tables_dir, "permit_filings"))),
+                               zip_areas)
+    return permit_zip_summary(geocoded)
+
+
 def zip_profile_report(spark: SparkSession, tables_dir: str, match_borough: bool = False) -> DataFrame:
     zip_areas = load_table(spark, tables_dir, "zip_areas")
     measures = valuation.parcel_measures(valuation.panel(valuation.clean(

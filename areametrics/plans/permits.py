@@ -353,7 +353,17 @@ def run_metrics(spark: SparkSession, geocoded_path: str, output_dir: str) -> Non
     write_csv(keyword_counts(geocoded), f"{out}/keyword_counts", single_file=True, order_by=["zip1"])
 
 
-__all__ = ["DEFAULT_TAGS"]
+
+def run_current_documents(spark: SparkSession, filings_path: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Upsert re-exported filings into the permit document table at ``table``.
+
+    One row per (job_num, doc_num): the version with the latest action date wins.  The
+    merge writes a new table version before moving the pointer, so reruns and
+    repeated inputs change nothing.
+    """
+    from areametrics.operators.upsert import merge_into
+    raw = read_raw(spark, filings_path, PERMIT_FILINGS_SCHEMA, fmt).select(*RAW_COLUMNS)
+    return merge_into(spark, table, raw, ["job_num", "doc_num"], [F.col("latest_action_date")], pick="max")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -419,6 +419,19 @@ def run_growth_reports(spark: SparkSession, clean_path: str, output_dir: str) ->
               order_by=["boro", "postcode"])
 
 
+def run_parcel_year_merge(spark: SparkSession, roll_path: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Upsert cleaned valuation records into the parcel-year table at ``table``.
+
+    One record per (bble, fiscal_year): greatest value, then smaller postcode, then
+    smaller borough.  The choice does not depend on how records are split into
+    batches or ordered, so loading the roll in pieces gives the same table.
+    """
+    from areametrics.operators.upsert import merge_into
+    recs = with_fiscal_year(clean(read_raw(spark, roll_path, PROPERTY_VALUES_SCHEMA, fmt))).select(
+        "bble", "fiscal_year", "boro", "postcode", "fullval", "taxclass")
+    return merge_into(spark, table, recs, ["bble", "fiscal_year"], _record_rank(), pick="min")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what one query returns, in DuckDB SQL over the raw tables
 # registered as views under their own names.  Tests compare the Spark result with it.

@@ -71,3 +71,29 @@ def test_valuation_jobs_round_trip_through_csv(spark, sf_tiny):
         os.path.join(work, "reports", "growth_by_zip"))
     assert growth.count() == valuation.growth_by_zip(
         valuation.parcel_measures(valuation.panel(valuation.clean(raw)))).count()
+
+
+def test_upsert_jobs_are_idempotent(spark, sf_tiny):
+    work = _fresh()
+    table = os.path.join(work, "state")
+    path = os.path.join(sf_tiny, "service_requests.parquet")
+    first = requests.run_latest_state(spark, path, table)
+    again = requests.run_latest_state(spark, path, table)
+    expected = requests.latest_state(load_table(spark, sf_tiny, "service_requests"))
+    assert again.exceptAll(first).count() == 0 and expected.exceptAll(again).count() == 0
+    assert again.count() == again.select("unique_key").distinct().count()
+    docs = permits.run_current_documents(spark, os.path.join(sf_tiny, "permit_filings.parquet"),
+                                         os.path.join(work, "docs"))
+    assert docs.count() == docs.select("job_num", "doc_num").distinct().count()
+    years = valuation.run_parcel_year_merge(spark, os.path.join(sf_tiny, "property_values.parquet"),
+                                            os.path.join(work, "years"))
+    expected_years = valuation.parcel_year_merge(valuation.clean(load_table(spark, sf_tiny, "property_values")))
+    assert years.exceptAll(expected_years).count() == 0 and expected_years.exceptAll(years).count() == 0
+
+
+def test_command_line_runs_a_query(spark, sf_tiny):
+    from areametrics.cli import main
+    out = os.path.join(_fresh(), "growth")
+    assert main(["query", "valuation_growth_by_zip", "--tables", sf_tiny, "--output", out, "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(out).count() == \
+        valuation.valuation_growth_by_zip(spark, sf_tiny).count()
