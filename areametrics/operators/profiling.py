@@ -64,17 +64,20 @@ def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample sd, min, discrete quartiles and max of each column, one row per column.
+def summarize(df: DataFrame, columns: Sequence[str], exact: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """Count, mean, sample sd, min, quartiles and max of each column, one row per column.
 
     Types are kept numeric (``DataFrame.summary`` returns text).  The columns are
-    stacked into (measure, value) and summarised by one grouped aggregate.
+    stacked into (measure, value) and summarised by one grouped aggregate.  Quartiles
+    are ``percentile_approx`` sketches (rank error at most n / accuracy) unless
+    ``exact``: exact discrete quartiles hold a column's distinct values in one task,
+    so use them only on bounded tables such as per-zip reports.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("_m")).select("_m.*").where(F.col("value").isNotNull())
-    quart = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)").alias(f"p{int(q * 100)}")
-             for q in QUARTILES]
+    quart = [(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)") if exact
+              else F.percentile_approx("value", q, accuracy)).alias(f"p{int(q * 100)}") for q in QUARTILES]
     return long.groupBy("measure").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("stddev"),
@@ -82,8 +85,9 @@ def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quantiles(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES, by: Sequence[str] = (),
-              method: str = "disc", accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of ``column``: ``disc`` (actual values), ``cont`` (interpolated) or ``approx``."""
+              method: str = "approx", accuracy: int = 10_000) -> DataFrame:
+    """Quantiles of ``column``: ``approx`` (bounded sketch, the default), or exact ``disc``
+    (actual values) and ``cont`` (interpolated), which hold a group's values in one task."""
     def one(q: float) -> Column:
         if method == "disc":
             return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{column}`)")

@@ -89,7 +89,12 @@ def _tier_with_cuts(df: DataFrame, value: str, cuts: DataFrame, by: Sequence[str
 
 def tier_by_quartile(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "tier",
                      labels: Sequence[str] = TIER_LABELS, null_label: str | None = None) -> DataFrame:
-    """Below c25, below c50, below c75, else the top tier; exact discrete quartiles."""
+    """Below c25, below c50, below c75, else the top tier; exact discrete quartiles.
+
+    Exact quartiles keep each group's values in one task, so this is meant for
+    bounded tables such as one row per zip; grade entity-level tables with
+    :func:`tier_by_approx_quartile`.
+    """
     return _tier_with_cuts(df, value, quartile_cuts(df, value, by), by, name, labels, null_label)
 
 

@@ -216,6 +216,12 @@ def daily_surges(cleaned: DataFrame, min_requests: int = 20, factor: float = 3.0
     days = (cleaned.select("incident_zip", utc_day(F.col("created_date")).alias("day"))
             .where(F.col("day").isNotNull())
             .groupBy("incident_zip", "day").agg(F.count(F.lit(1)).alias("requests")))
+    return surges_from_counts(days, min_requests, factor, lookback_days)
+
+
+def surges_from_counts(days: DataFrame, min_requests: int = 20, factor: float = 3.0,
+                       lookback_days: int = 7) -> DataFrame:
+    """Apply the surge rule to per-(zip, day) request counts."""
     w = Window.partitionBy("incident_zip").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
     with_base = days.withColumn("baseline", F.coalesce(F.sum("requests").over(w), F.lit(0)) / F.lit(float(lookback_days)))
     return with_base.where((F.col("requests") >= min_requests)
@@ -227,12 +233,17 @@ def daily_open_backlog(raw: DataFrame, zip_areas: DataFrame, first_day: str = "2
                        last_day: str = "2019-12-31") -> DataFrame:
     """Open requests per served zip at the end of each day in [first_day, last_day].
 
-    Each current request contributes +1 on its creation day and -1 on its closing day
+    The current version of a request is its newest export (equal load times are
+    broken by the time and zip text).  Each request contributes +1 on its creation day
+    and -1 on its closing day
     (when that comes later); a running sum per zip over the days with changes gives
     the open count, which then holds until the next change.  Only the per-zip daily
     changes are windowed, so the work is bounded by zips x days, not by requests.
     """
-    current = latest_state(raw)
+    # Only four columns are needed, so the newest version per key is chosen on them
+    # alone; the long text columns never enter the shuffle.
+    needed = ["unique_key", "loaded_at", "created_date", "closed_date", "incident_zip"]
+    current = best_per_key(raw.select(*needed), ["unique_key"], [F.col("loaded_at")], pick="max")
     served = broadcast_if_small(served_zips(zip_areas))
     z = lenient_int("incident_zip")
     opened = us_timestamp_date("created_date")
@@ -574,8 +585,11 @@ REQUESTS_LATEST_STATE_SQL = f"""
 SELECT * FROM service_requests
 QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY {_LATEST_ORDER}) = 1"""
 
-REQUESTS_DAILY_OPEN_BACKLOG_SQL = f"""
-WITH latest AS ({REQUESTS_LATEST_STATE_SQL}),""" + r"""
+REQUESTS_DAILY_OPEN_BACKLOG_SQL = r"""
+WITH latest AS (
+  SELECT * FROM service_requests QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY
+    loaded_at DESC NULLS LAST, created_date DESC NULLS LAST, closed_date DESC NULLS LAST,
+    incident_zip DESC NULLS LAST) = 1),
 parsed AS (
   SELECT CASE WHEN regexp_full_match(regexp_replace(incident_zip, '\.\d+$', ''), '\d+')
               THEN TRY_CAST(regexp_replace(incident_zip, '\.\d+$', '') AS INTEGER) END AS zip_int,

@@ -145,3 +145,32 @@ hours AS (SELECT *, date_trunc('hour', closed_date) AS window_start FROM clean)
 SELECT window_start, incident_zip, count(*) AS closures, avg(job_time) AS avg_job_time FROM hours
 WHERE NOT (timezone('UTC', loaded_at) > window_start + INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_DAYS} DAY)
 GROUP BY ALL"""
+
+
+def daily_counts_stream(spark: SparkSession, requests_path: str, zip_areas: DataFrame, output_dir: str,
+                        checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append per-(zip, UTC day) request counts of each micro-batch, for surge detection.
+
+    :func:`daily_surges_result` adds the partial counts up and applies the same surge
+    rule as the batch job, so the final answer does not depend on batching.
+    """
+    raw = stream_parquet(spark, requests_path, SERVICE_REQUESTS_SCHEMA, max_files_per_trigger)
+    cleaned = requests.clean(raw, zip_areas)
+    out = output_dir.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("incident_zip", requests.utc_day(F.col("created_date")).alias("day"))
+         .where(F.col("day").isNotNull()).groupBy("incident_zip", "day").agg(F.count(F.lit(1)).alias("requests"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    writer = cleaned.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start()
+
+
+def daily_surges_result(spark: SparkSession, output_dir: str, min_requests: int = 20, factor: float = 3.0,
+                        lookback_days: int = 7) -> DataFrame:
+    """Surging zip-days from the partial daily counts written by :func:`daily_counts_stream`."""
+    counts = (spark.read.parquet(output_dir).groupBy("incident_zip", "day")
+              .agg(F.sum("requests").alias("requests")))
+    return requests.surges_from_counts(counts, min_requests, factor, lookback_days)

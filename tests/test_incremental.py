@@ -111,3 +111,18 @@ def test_permit_stream_equals_batch(spark, sf_tiny):
         permit_streams.geocoded_stream(spark, inbox, zips, out, ck).awaitTermination()
     expected = permits.geocode(permits.clean(permits.load(raw)), zips)
     assert _same(permit_streams.geocoded_result(spark, out), expected)
+
+
+def test_surges_from_stream_equal_batch(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="stream-surges-")
+    raw = load_table(spark, sf_small, "service_requests")
+    zips = load_table(spark, sf_small, "zip_areas")
+    parts = _split(spark, raw, work, 3, "unique_key")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    for i, part in enumerate(parts):
+        for f in _files(part):
+            os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
+        request_streams.daily_counts_stream(spark, inbox, zips, out, ck).awaitTermination()
+    assert _same(request_streams.daily_surges_result(spark, out), requests.daily_surges(requests.clean(raw, zips)))

@@ -47,7 +47,7 @@ def test_profiling_operators(spark):
     assert (missing.s_missing, missing.s_present) == (1, 2)
     ext = profiling.extremes(df, "n", 1, descending=True).first()
     assert (ext.position, ext.n) == (1, 5)
-    summary = profiling.summarize(df, ["n"]).first()
+    summary = profiling.summarize(df, ["n"], exact=True).first()
     assert summary["count"] == 3 and summary.p50 == 5.0 and summary["min"] == 1.0
 
 
@@ -70,3 +70,11 @@ def test_column_helpers(spark):
     assert columns.normalize_names(df).columns == ["created_date", "x_coordinate_state_plane"]
     assert columns.suffix_columns(columns.normalize_names(df), ["created_date"], "_cnt").columns == \
         ["created_date", "x_coordinate_state_plane_cnt"]
+
+
+def test_quantile_methods_agree_on_small_input(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
+    disc = profiling.quantiles(df, "v", method="disc").first()
+    approx = profiling.quantiles(df, "v").first()
+    assert (disc.p25, disc.p50, disc.p75) == (25.0, 50.0, 75.0)
+    assert (approx.p25, approx.p50, approx.p75) == (25.0, 50.0, 75.0)
