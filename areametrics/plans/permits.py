@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areametrics.functions.text import DEFAULT_KEYWORD_RULES, DEFAULT_TAGS, keyword_tags, parse_currency
+from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, parse_currency
 from areametrics.functions.times import parse_us_date
 from areametrics.operators.aggregates import best_per_key, counts_per_column, period_deltas, pivot_periods
 from areametrics.operators.filters import first_failure

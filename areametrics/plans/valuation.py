@@ -20,13 +20,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from areametrics.functions.labels import FISCAL_YEARS, borough_name, fiscal_year_start
 from areametrics.operators.aggregates import best_per_key, counts_per_column
 from areametrics.operators.filters import all_pass, first_failure
 from areametrics.operators.tiers import QUARTILES, tier_by_approx_quartile, tier_by_quartile, tier_by_sigma
 from areametrics.sources.files import write_csv
-from areametrics.sources.tables import PROPERTY_VALUES_SCHEMA, T, load_table, read_raw
+from areametrics.sources.tables import PROPERTY_VALUES_SCHEMA, load_table, read_raw
 
 CLEAN_COLUMNS = ["bble", "boro", "block", "lot", "taxclass", "ltfront", "ltdepth", "stories", "fullval",
                  "staddr", "postcode", "bldfront", "blddepth", "year"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from areametrics.functions.text import keyword_tags, parse_currency, squash_text
 from areametrics.plans import permits, requests, valuation
