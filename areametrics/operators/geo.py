@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areametrics.operators.lookups import broadcast_if_small, remembered
+from areametrics.operators.lookups import broadcast_if_small
+from areametrics.session import shared_dir
 
 EARTH_RADIUS_MILES = 3958.8
 
@@ -49,8 +50,7 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 def _grid(centroids: DataFrame, radius_miles: float, lat: str, lon: str) -> tuple[float, float]:
     """Cell height and width in degrees for ``radius_miles``, from the centroid extent."""
-    ext = remembered(centroids, f"extent:{lat}:{lon}", lambda: centroids.agg(
-        F.max(F.abs(F.col(lat))).alias("lat"), F.max(F.abs(F.col(lon))).alias("lon")).first())
+    ext = centroids.agg(F.max(F.abs(F.col(lat))).alias("lat"), F.max(F.abs(F.col(lon))).alias("lon")).first()
     if ext is None or ext["lat"] is None:
         return 1.0, 1.0
     ang = radius_miles / EARTH_RADIUS_MILES
@@ -118,6 +118,8 @@ def nearest_expanding(points: DataFrame, centroids: DataFrame, radii: Sequence[f
     NULL when nothing lies within the last radius.  Rounds are checkpointed so later
     rounds do not recompute earlier ones.
     """
+    if checkpoint:
+        shared_dir(points.sparkSession)
     pending = points.select(lon, lat)
     settled = []
     for radius in radii:
