@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--loaded", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--coordinates", required=True)
+    s.add_argument("--rejects", default=None)
 
     s = sub.add_parser("permits-geocode", help="attach the two nearest zips to every permit")
     s.add_argument("--clean", required=True)
@@ -124,7 +125,7 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps(profile["ranges"], default=str))
         profile["category_counts"].orderBy("column", "value").show(1000, truncate=False)
     elif args.job == "permits-clean":
-        permits.run_clean(spark, args.loaded, args.output, args.coordinates)
+        permits.run_clean(spark, args.loaded, args.output, args.coordinates, args.rejects)
     elif args.job == "permits-geocode":
         print(json.dumps({"rows_without_zip1": permits.run_geocode(spark, args.clean, args.zips, args.output)}))
     elif args.job == "permits-reports":

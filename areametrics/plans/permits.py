@@ -327,11 +327,15 @@ def run_load(spark: SparkSession, filings_path: str, output_path: str, fmt: str
     return {"ranges": ranges, "category_counts": category_counts(stored)}
 
 
-def run_clean(spark: SparkSession, loaded_path: str, output_path: str, coordinates_path: str) -> None:
+def run_clean(spark: SparkSession, loaded_path: str, output_path: str, coordinates_path: str,
+              rejects_path: str | None = None) -> None:
     """Window and tag loaded permits into Parquet, and write the distinct coordinate pairs
-    with counts as headerless CSV (both replacing earlier output)."""
-    cleaned = clean(spark.read.parquet(loaded_path))
-    write_parquet(cleaned, output_path, mode="overwrite")
+    with counts as headerless CSV (both replacing earlier output).  With ``rejects_path``
+    the permits that cannot be counted are written there too, with their reason."""
+    loaded = spark.read.parquet(loaded_path)
+    write_parquet(clean(loaded), output_path, mode="overwrite")
+    if rejects_path:
+        write_parquet(rejects(loaded), rejects_path, mode="overwrite")
     write_csv(distinct_coordinates(spark.read.parquet(output_path)), coordinates_path, header=False)
 
 

@@ -43,7 +43,10 @@ def test_permit_jobs_write_outputs(spark, sf_tiny):
     work = _fresh()
     profile = permits.run_load(spark, os.path.join(sf_tiny, "permit_filings.parquet"), os.path.join(work, "loaded"))
     assert profile["ranges"]["rows"] == load_table(spark, sf_tiny, "permit_filings").count()
-    permits.run_clean(spark, os.path.join(work, "loaded"), os.path.join(work, "clean"), os.path.join(work, "coords"))
+    permits.run_clean(spark, os.path.join(work, "loaded"), os.path.join(work, "clean"), os.path.join(work, "coords"),
+                      os.path.join(work, "rejects"))
+    assert spark.read.parquet(os.path.join(work, "rejects")).count() == \
+        permits.permits_rejects(spark, sf_tiny).count()
     coords = spark.read.csv(os.path.join(work, "coords"), schema="longitude double, latitude double, count long")
     assert coords.agg(F.sum("count")).first()[0] == spark.read.parquet(os.path.join(work, "clean")).count()
     missing = permits.run_geocode(spark, os.path.join(work, "clean"), os.path.join(sf_tiny, "zip_areas.parquet"),
