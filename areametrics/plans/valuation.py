@@ -225,7 +225,9 @@ def summary_statistics(by_zip: DataFrame, yearly: DataFrame) -> DataFrame:
             for p in PAIRS])).alias("_m")).select("_m.*"))
     quart = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)").alias(f"p{int(q * 100)}")
              for q in QUARTILES]
-    return long.where(F.col("value").isNotNull()).groupBy("measure").agg(
+    # NULL values stay in the groups (the aggregates skip them), so a measure without
+    # any value still gets its row, with count 0.
+    return long.groupBy("measure").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("stddev"),
         F.min("value").alias("min"), *quart, F.max("value").alias("max"))
@@ -547,13 +549,13 @@ VALUATION_YEARLY_GROWTH_BY_ZIP_SQL = "WITH" + _VAL_CTES + _YEARLY_CTES + "\nSELE
 
 VALUATION_SUMMARY_STATISTICS_SQL = "WITH" + _BY_ZIP_CTES + _YEARLY_CTES + """,
 measures AS (
-  SELECT 'avg_growth' AS measure, avg_growth AS value FROM by_zip
-  UNION ALL SELECT CAST(year - 1 - 2000 AS VARCHAR) || '_' || CAST(year - 2000 AS VARCHAR) || 'growth', growth
-  FROM pair_means),
-m_cd AS (SELECT measure, value, cume_dist() OVER (PARTITION BY measure ORDER BY value) AS cd
-         FROM measures WHERE value IS NOT NULL)
-SELECT measure, count(*) AS count, avg(value) AS mean,
-       CASE WHEN count(*) >= 2 THEN stddev_samp(value) END AS stddev, min(value) AS min,
+  SELECT 'avg_growth' AS measure, avg_growth AS value FROM by_zip""" + "".join(
+    f"\n  UNION ALL SELECT '{p}growth', \"{p}growth\" FROM yearly" for p in PAIRS) + """),
+m_cd AS (SELECT measure, value, CASE WHEN value IS NOT NULL THEN
+                  cume_dist() OVER (PARTITION BY measure, value IS NULL ORDER BY value) END AS cd
+         FROM measures)
+SELECT measure, count(value) AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS stddev, min(value) AS min,
        min(value) FILTER (WHERE cd >= 0.25) AS p25, min(value) FILTER (WHERE cd >= 0.5) AS p50,
        min(value) FILTER (WHERE cd >= 0.75) AS p75, max(value) AS max
 FROM m_cd GROUP BY measure"""

@@ -184,3 +184,15 @@ def test_three_tier_rules_disagree_as_documented(spark):
     assert rank == {0: "poor", 1: "fair", 2: "fair", 3: "excellent", 4: "excellent", 5: "poor"}
     assert quart == {0: "poor", 1: "good", 2: "good", 3: "excellent", 4: "excellent", 5: "excellent"}
     assert sigma == {0: "fair", 1: "fair", 2: "fair", 3: "good", 4: "good", 5: "good"}
+
+
+def test_summary_keeps_measures_without_values(spark):
+    raw = values_df(spark, [
+        {"bble": "1000000001", "year": "2010/11", "fullval": 100_000},
+        {"bble": "1000000001", "year": "2011/12", "fullval": 110_000}])
+    measures = valuation.parcel_measures(valuation.panel(valuation.clean(raw)))
+    stats = {r.measure: r for r in valuation.summary_statistics(
+        valuation.growth_by_zip(measures), valuation.yearly_growth_by_zip(measures)).collect()}
+    assert len(stats) == 9
+    assert stats["10_11growth"]["count"] == 1 and stats["10_11growth"].stddev is None
+    assert stats["12_13growth"]["count"] == 0 and stats["12_13growth"].mean is None
