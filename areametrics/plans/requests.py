@@ -305,6 +305,40 @@ def frequent_complaint_types(cleaned: DataFrame, share: float = 0.01,
             .select("year", "complaint_type", "approx_count"))
 
 
+
+LATE_AFTER_DAYS = 3
+
+
+def late_closures(cleaned: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Requests loaded more than ``late_after_days`` after the end of the UTC hour they closed in.
+
+    These are the rows an hourly closure count sets aside; ``hours_late`` says how far
+    past that deadline each one arrived.
+    """
+    from areametrics.functions.times import utc_hour_start
+    start = utc_hour_start(F.col("closed_date"))
+    deadline_s = F.unix_seconds(start) + F.lit(3600 + 86400 * int(late_after_days))
+    hours_late = (F.unix_micros(F.col("loaded_at")) / F.lit(1e6) - deadline_s) / F.lit(3600.0)
+    return (cleaned.select("unique_key", "incident_zip", "complaint_type", "closed_date", "loaded_at",
+                           start.alias("window_start"), hours_late.alias("hours_late"))
+            .where(F.col("hours_late") > 0))
+
+
+def agency_completion(cleaned: DataFrame, years: Sequence[int] = REPORT_YEARS, within_days: float = 7.0,
+                      accuracy: int = 1000) -> DataFrame:
+    """Per agency and creation year: requests, mean and approximate median days to close,
+    and the share closed within ``within_days``.
+
+    The median is a ``percentile_approx`` sketch (rank error at most rows / accuracy),
+    because an agency-year can hold a large share of all requests.
+    """
+    rows = cleaned.where(F.col("year").isin(list(years)) & F.col("job_time").isNotNull())
+    return rows.groupBy("agency", "year").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("job_time").alias("avg_job_time"),
+        F.percentile_approx("job_time", 0.5, accuracy).alias("median_job_time"),
+        (F.count_if(F.col("job_time") <= within_days) / F.count(F.lit(1))).alias("share_within_week"))
+
 # ---------------------------------------------------------------- table-level queries
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,6 +421,14 @@ def requests_zip_centroid_refit(spark: SparkSession, tables_dir: str) -> DataFra
     return zip_centroid_refit(_clean(spark, tables_dir))
 
 
+def requests_late_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_closures(_clean(spark, tables_dir))
+
+
+def requests_agency_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agency_completion(_clean(spark, tables_dir))
+
+
 def requests_approx_job_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_job_time_quantiles(_clean(spark, tables_dir))
 
@@ -608,3 +650,11 @@ spans AS (
 SELECT s.zip_int AS incident_zip, d.day, count(*) AS open
 FROM spans s JOIN days d ON d.day BETWEEN s.first_day AND s.last_day
 GROUP BY ALL"""
+
+REQUESTS_LATE_CLOSURES_SQL = "WITH" + _CLEAN_CTES + f""",
+hours AS (SELECT *, date_trunc('hour', closed_date) AS window_start FROM clean)
+SELECT unique_key, incident_zip, complaint_type, closed_date, loaded_at, window_start,
+       (epoch(loaded_at) - epoch(window_start + INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_DAYS} DAY)) / 3600.0
+         AS hours_late
+FROM hours
+WHERE epoch(loaded_at) > epoch(window_start + INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_DAYS} DAY)"""

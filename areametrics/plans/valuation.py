@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,6 +259,19 @@ def growth_forecast(merged: DataFrame, min_years: int = 3, target_year: int = 20
                       F.exp(intercept_at_target).alias(f"forecast_{target_year}"))
 
 
+
+def taxclass_value_share(merged: DataFrame) -> DataFrame:
+    """Per borough, fiscal year and tax class: parcels, market value and share of the
+    borough-year's total market value.
+
+    The window that supplies the totals is partitioned by borough and year over the
+    already aggregated rows, so each window holds only a handful of tax classes.
+    """
+    cells = merged.groupBy("boro", "fiscal_year", "taxclass").agg(
+        F.count(F.lit(1)).alias("parcels"), F.sum("fullval").alias("market_value"))
+    total = F.sum("market_value").over(Window.partitionBy("boro", "fiscal_year"))
+    return cells.withColumn("value_share", F.col("market_value") / total)
+
 # ---------------------------------------------------------------- raw profiling
 
 def value_bands(raw: DataFrame, bands=VALUE_BANDS) -> DataFrame:
@@ -288,7 +301,6 @@ def value_extremes(raw: DataFrame, n: int = 20) -> DataFrame:
     values = raw.where(F.col("fullval").isNotNull()).select("fullval").distinct()
     low = values.orderBy(F.col("fullval").asc()).limit(n)
     high = values.orderBy(F.col("fullval").desc()).limit(n)
-    from pyspark.sql import Window
     lw = Window.orderBy(F.col("fullval").asc())
     hw = Window.orderBy(F.col("fullval").desc())
     return (low.select(F.lit("lowest").alias("side"), F.row_number().over(lw).alias("position"), "fullval")
@@ -373,6 +385,10 @@ def valuation_growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return growth_forecast(parcel_year_merge(clean(_raw(spark, tables_dir))))
 
 
+def valuation_taxclass_value_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taxclass_value_share(parcel_year_merge(clean(_raw(spark, tables_dir))))
+
+
 def valuation_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_bands(_raw(spark, tables_dir))
 
@@ -593,3 +609,8 @@ fit AS (SELECT postcode, count(*) AS n, regr_slope(ln(m), fiscal_year) AS b, reg
         FROM means GROUP BY postcode)
 SELECT postcode, CAST(n AS INTEGER) AS years_used, exp(b) - 1 AS annual_rate, exp(a + b * 2019) AS forecast_2019
 FROM fit WHERE n >= 3"""
+
+VALUATION_TAXCLASS_VALUE_SHARE_SQL = "WITH" + _VAL_CTES + """,
+cells AS (SELECT boro, fiscal_year, taxclass, count(*) AS parcels, sum(fullval) AS market_value
+          FROM merged GROUP BY ALL)
+SELECT *, market_value / sum(market_value) OVER (PARTITION BY boro, fiscal_year) AS value_share FROM cells"""

@@ -13,7 +13,7 @@ from areametrics.session import fresh_path
 from areametrics.sources.tables import SERVICE_REQUESTS_SCHEMA, load_table
 from areametrics.streaming.sources import stream_parquet
 
-LATE_AFTER_DAYS = 3
+LATE_AFTER_DAYS = requests.LATE_AFTER_DAYS
 
 
 def _start(writer, available_now: bool, processing_time: str | None):

@@ -94,3 +94,34 @@ def test_forecast_recovers_exact_exponential_trend(spark):
 def test_zip_areas_are_read_by_name(spark, sf_tiny):
     assert load_table(spark, sf_tiny, "zip_areas").columns == ["zip", "boro", "latitude", "longitude",
                                                                 "serves_requests"]
+
+
+def test_agency_completion_against_exact_values(spark, sf_small):
+    got = {(r.agency, r.year): r for r in requests.requests_agency_completion(spark, sf_small).collect()}
+    cleaned = requests.requests_clean(spark, sf_small).where(
+        F.col("year").between(2010, 2019) & F.col("job_time").isNotNull())
+    groups: dict = {}
+    for r in cleaned.select("agency", "year", "job_time").collect():
+        groups.setdefault((r.agency, r.year), []).append(r.job_time)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.requests == n
+        assert math.isclose(row.avg_job_time, sum(values) / n, rel_tol=1e-9)
+        assert math.isclose(row.share_within_week, sum(v <= 7 for v in values) / n, rel_tol=1e-12)
+        positions = [i + 1 for i, v in enumerate(values) if v == row.median_job_time]
+        assert positions and min(abs(p - math.ceil(0.5 * n)) for p in positions) <= max(1, n // 1000)
+
+
+def test_late_closures_are_the_rows_the_stream_sets_aside(spark, sf_tiny):
+    import tempfile
+    from areametrics.streaming import requests as request_streams
+    work = tempfile.mkdtemp(prefix="late-")
+    zips = load_table(spark, sf_tiny, "zip_areas")
+    request_streams.hourly_closures_stream(spark, f"{sf_tiny}/service_requests.parquet", zips, f"{work}/out",
+                                           f"{work}/ck").awaitTermination()
+    late = request_streams.hourly_closures_late(spark, f"{work}/out").select("unique_key", "loaded_at")
+    batch = requests.requests_late_closures(spark, sf_tiny).select("unique_key", "loaded_at")
+    assert late.exceptAll(batch).count() == 0 and batch.exceptAll(late).count() == 0
