@@ -339,6 +339,41 @@ def agency_completion(cleaned: DataFrame, years: Sequence[int] = REPORT_YEARS, w
         F.percentile_approx("job_time", 0.5, accuracy).alias("median_job_time"),
         (F.count_if(F.col("job_time") <= within_days) / F.count(F.lit(1))).alias("share_within_week"))
 
+
+def repeat_locations(cleaned: DataFrame, within_days: int = 30, scale: int = 4,
+                     years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """Per zip and creation year: requests with a location, and how many repeat an earlier
+    request of the same complaint type at the same location within ``within_days``.
+
+    A location is the pair of coordinates rounded to ``scale`` decimals.  A request is a
+    repeat when the previous request with the same zip, location and type was created
+    at most ``within_days`` earlier.
+
+    The work is aggregate-first so that a busy location cannot overload one task: per
+    (key, UTC day) every request after the day's first is a repeat; only the first one
+    needs the key's latest request of the preceding days, which a window over the
+    per-day aggregates (at most one row per key and day) supplies.
+    """
+    key = ["incident_zip", "_lat", "_lon", "complaint_type"]
+    secs = F.unix_seconds(F.col("created_date"))
+    located = (cleaned.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                             & F.col("created_date").isNotNull())
+               .select("incident_zip", "complaint_type", F.round("latitude", scale).alias("_lat"),
+                       F.round("longitude", scale).alias("_lon"), secs.alias("_t"),
+                       F.floor(secs / F.lit(86400)).alias("_day")))
+    days = located.groupBy(*key, "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    w = (Window.partitionBy(*[F.col(k) for k in key]).orderBy("_day")
+         .rangeBetween(-(int(within_days) + 1), -1))
+    prev_last = F.max("_last").over(w)
+    first_repeats = F.when(F.col("_first") - prev_last <= F.lit(int(within_days) * 86400), 1).otherwise(0)
+    per_day = days.select("incident_zip", "_day", "_n", (F.col("_n") - 1 + first_repeats).alias("_repeats"))
+    year = F.year(F.date_from_unix_date(F.col("_day").cast("int")))
+    return (per_day.withColumn("year", year).where(F.col("year").isin(list(years)))
+            .groupBy("incident_zip", "year")
+            .agg(F.sum("_n").alias("requests"), F.sum("_repeats").alias("repeats"))
+            .withColumn("repeat_share", F.col("repeats") / F.col("requests")))
+
 # ---------------------------------------------------------------- table-level queries
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,6 +460,10 @@ def requests_late_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_closures(_clean(spark, tables_dir))
 
 
+def requests_repeat_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_locations(_clean(spark, tables_dir))
+
+
 def requests_agency_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agency_completion(_clean(spark, tables_dir))
 
@@ -658,3 +697,18 @@ SELECT unique_key, incident_zip, complaint_type, closed_date, loaded_at, window_
          AS hours_late
 FROM hours
 WHERE epoch(loaded_at) > epoch(window_start + INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_DAYS} DAY)"""
+
+REQUESTS_REPEAT_LOCATIONS_SQL = "WITH" + _CLEAN_CTES + r""",
+located AS (
+  SELECT incident_zip, complaint_type,
+         CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(24,12)), 4) AS DOUBLE) AS lat,
+         CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(24,12)), 4) AS DOUBLE) AS lon,
+         epoch(created_date) AS t FROM clean
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND created_date IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY incident_zip, lat, lon, complaint_type ORDER BY t)
+                      <= 30 * 86400 THEN 1 ELSE 0 END AS repeat
+  FROM located)
+SELECT incident_zip, CAST(year(to_timestamp(t)) AS INTEGER) AS year, count(*) AS requests,
+       sum(repeat) AS repeats, sum(repeat) / count(*) AS repeat_share
+FROM flagged WHERE year(to_timestamp(t)) BETWEEN 2010 AND 2019 GROUP BY 1, 2"""
