@@ -317,13 +317,20 @@ def late_closures(cleaned: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
     """
     from areametrics.functions.times import utc_hour_start
     start = utc_hour_start(F.col("closed_date"))
-    deadline_s = F.unix_seconds(start) + F.lit(3600 + 86400 * int(late_after_days))
-    hours_late = (F.unix_micros(F.col("loaded_at")) / F.lit(1e6) - deadline_s) / F.lit(3600.0)
     return (cleaned.select("unique_key", "incident_zip", "complaint_type", "closed_date", "loaded_at",
-                           start.alias("window_start"), hours_late.alias("hours_late"))
+                           start.alias("window_start"),
+                           hours_late(F.col("closed_date"), F.col("loaded_at"), late_after_days).alias("hours_late"))
             .where(F.col("hours_late") > 0))
 
 
+def hours_late(closed, loaded, late_after_days: int = LATE_AFTER_DAYS):
+    """Hours by which ``loaded`` passes the deadline: the end of the UTC hour containing
+    ``closed`` plus ``late_after_days`` days of 24 hours (no calendar or zone rules)."""
+    from areametrics.functions.times import utc_hour_start
+    deadline = F.unix_seconds(utc_hour_start(closed)) + F.lit(3600 + 86400 * int(late_after_days))
+    return (F.unix_micros(loaded) / F.lit(1e6) - deadline) / F.lit(3600.0)
+
+
 def agency_completion(cleaned: DataFrame, years: Sequence[int] = REPORT_YEARS, within_days: float = 7.0,
                       accuracy: int = 1000) -> DataFrame:
     """Per agency and creation year: requests, mean and approximate median days to close,

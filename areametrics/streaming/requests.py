@@ -76,9 +76,8 @@ def hourly_closures_stream(spark: SparkSession, requests_path: str, zip_areas: D
     out = output_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        start = utc_hour_start(F.col("closed_date"))
-        deadline = start + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
-        flagged = batch.withColumn("window_start", start).withColumn("_late", F.col("loaded_at") > deadline)
+        late = requests.hours_late(F.col("closed_date"), F.col("loaded_at"), late_after_days) > 0
+        flagged = batch.withColumn("window_start", utc_hour_start(F.col("closed_date"))).withColumn("_late", late)
         (flagged.where(F.col("_late")).drop("_late")
          .write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}"))
         (flagged.where(~F.col("_late")).groupBy("window_start", "incident_zip")
