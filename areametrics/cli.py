@@ -86,24 +86,6 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _registry():
-    from areametrics.plans import combined, merge, models, permits, requests, valuation
-    table = {}
-    for module in (requests, permits, valuation):
-        for name in dir(module):
-            if name.startswith(("requests_", "permits_", "permit_", "valuation_", "geocode_", "nearest_zip")):
-                table[name] = getattr(module, name)
-    table.update({
-        "zip_centroid_refit": requests.requests_zip_centroid_refit,
-        "zip_year_activity": combined.zip_year_activity_report,
-        "borough_year_summary": combined.borough_year_summary_report,
-        "zip_metric_correlations": combined.zip_metric_correlations_report,
-        "zip_profile": merge.zip_profile_report,
-        "request_duration_model": models.request_duration_model,
-    })
-    return {k: v for k, v in table.items() if callable(v) and not k.isupper()}
-
-
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
@@ -135,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "valuation-reports":
         valuation.run_growth_reports(spark, args.clean, args.output)
     elif args.job == "query":
-        registry = _registry()
+        from areametrics.catalog import QUERIES as registry
         if args.name not in registry:
             print(f"unknown query {args.name!r}; known: {', '.join(sorted(registry))}", file=sys.stderr)
             return 2

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from areametrics.functions.labels import FISCAL_YEARS, borough_name, fiscal_year_start
 from areametrics.operators.aggregates import best_per_key, counts_per_column
 from areametrics.operators.filters import all_pass, first_failure
+from areametrics.operators.profiling import range_counts
 from areametrics.operators.tiers import QUARTILES, tier_by_approx_quartile, tier_by_quartile, tier_by_sigma
 from areametrics.sources.files import write_csv
 from areametrics.sources.tables import PROPERTY_VALUES_SCHEMA, load_table, read_raw
@@ -276,15 +277,7 @@ def taxclass_value_share(merged: DataFrame) -> DataFrame:
 
 def value_bands(raw: DataFrame, bands=VALUE_BANDS) -> DataFrame:
     """Rows per market value band in one pass; shared bounds count in both bands."""
-    v = F.col("fullval")
-    aggs = []
-    for label, lo, hi in bands:
-        cond = (v > F.lit(lo)) if hi is None else v.between(lo, hi)
-        aggs.append(F.count_if(cond).alias(label))
-    counts = raw.agg(*aggs)
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(label).alias("band"), F.col(f"`{label}`").alias("rows")) for label, _, _ in bands
-    ])).alias("_b")).select("_b.*")
+    return range_counts(raw, "fullval", bands)
 
 
 def value_counts(raw: DataFrame) -> DataFrame:

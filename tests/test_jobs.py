@@ -100,3 +100,11 @@ def test_command_line_runs_a_query(spark, sf_tiny):
     assert main(["query", "valuation_growth_by_zip", "--tables", sf_tiny, "--output", out, "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(out).count() == \
         valuation.valuation_growth_by_zip(spark, sf_tiny).count()
+
+
+def test_catalog_names_every_query_function():
+    import inspect
+    from areametrics.catalog import QUERIES
+    assert len(QUERIES) >= 70
+    for name, fn in QUERIES.items():
+        assert list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"], name
