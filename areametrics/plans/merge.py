@@ -72,3 +72,36 @@ def run_merge(spark: SparkSession, growth_path: str, yearly_path: str, permit_su
     summary = read(permit_summary_path).withColumn("zip1", F.col("zip1").cast("string"))
     profile = zip_profile(by_zip, yearly, summary, read(completion_path), match_borough)
     write_csv(profile, output_path, single_file=True, order_by=["boro", "postcode"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the permit summary and the zip profile return, in DuckDB SQL over the raw tables
+# registered as views under their own names.  Tests compare the Spark results with it.
+
+_SUMMARY_CTES = permits._GEO_CTES + permits._KEYWORD_CTES + permits._COST_TIER_CTES + """,
+summary AS (
+  SELECT kw.*, """ + ", ".join(f'ct."{y}"' for y in permits.REPORT_YEARS) + ", " + ", ".join(
+    f'ct."{y}_cat"' for y in permits.REPORT_YEARS) + """
+  FROM kw JOIN ct ON kw.zip1 IS NOT DISTINCT FROM ct.zip1)"""
+
+PERMITS_ZIP_SUMMARY_SQL = "WITH" + _SUMMARY_CTES + "\nSELECT * FROM summary"
+
+_YEARLY_COLS = [c for p in valuation.PAIRS for c in (f"{p}growth", f"{p}_cat")]
+_SUMMARY_COLS = ([f"{y}_{t}_cnt" for t in permits.REPORT_TAGS for y in permits.REPORT_YEARS]
+                 + [str(y) for y in permits.REPORT_YEARS] + [f"{y}_cat" for y in permits.REPORT_YEARS])
+
+ZIP_PROFILE_SQL = ("WITH" + requests._CLEAN_CTES + requests._COMPLETION + "," + _SUMMARY_CTES + ","
+                   + valuation._BY_ZIP_CTES + valuation._YEARLY_CTES + """,
+wide_completion AS (
+  SELECT lpad(CAST(incident_zip AS VARCHAR), 5, '0') AS zip, """ + ", ".join(
+    f"coalesce(max(CASE WHEN year = {y} THEN avg_job_time END), 0.0) AS \"{y}_job_time\""
+    for y in requests.REPORT_YEARS) + """
+  FROM completion GROUP BY incident_zip)
+SELECT b.boro, b.boro_name, b.postcode, b.avg_growth, b.categorization, """
+                   + ", ".join(f'y."{c}"' for c in _YEARLY_COLS) + ", "
+                   + ", ".join(f's."{c}"' for c in _SUMMARY_COLS) + ", "
+                   + ", ".join(f'w."{y}_job_time"' for y in requests.REPORT_YEARS) + """
+FROM by_zip b
+LEFT JOIN yearly y ON y.postcode = b.postcode
+LEFT JOIN summary s ON s.zip1 = b.postcode
+LEFT JOIN wide_completion w ON w.zip = b.postcode""")

@@ -501,31 +501,40 @@ cells AS (SELECT zip1, job_type, year, CAST(avg(CAST(initial_cost AS DECIMAL(38,
 wide AS (SELECT zip1, job_type, {_year_pivot("cost")} FROM cells GROUP BY zip1, job_type)
 SELECT *, {_deltas()} FROM wide"""
 
-PERMITS_COST_TIERS_SQL = "WITH" + _GEO_CTES + """,
-cells AS (SELECT zip1, year, CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost FROM g GROUP BY ALL),
-cost_ranked AS (
+# Cost per zip and year with its rank tier (result CTE: ct), and keyword job counts for
+# zips having every tag (result CTE: kw); both follow the geocoding CTEs.
+_COST_TIER_CTES = """,
+ct_cells AS (SELECT zip1, year, CAST(sum(CAST(initial_cost AS DECIMAL(38,6))) AS DOUBLE) AS cost
+             FROM g GROUP BY ALL),
+ct_ranked AS (
   SELECT *, CASE WHEN cost IS NOT NULL THEN
            (rank() OVER (PARTITION BY year ORDER BY cost ASC NULLS LAST)
             + (count(*) OVER (PARTITION BY year, cost) - 1) / 2.0) / count(cost) OVER (PARTITION BY year) END AS pct
-  FROM cells),
-tiered AS (
+  FROM ct_cells),
+ct_tiered AS (
   SELECT *, CASE WHEN cost IS NULL THEN NULL WHEN pct <= 0.25 THEN 'poor' WHEN pct <= 0.5 THEN 'fair'
-                 WHEN pct <= 0.75 THEN 'good' ELSE 'excellent' END AS tier FROM cost_ranked)
-SELECT zip1, """ + _year_pivot("cost") + ", " + ", ".join(
+                 WHEN pct <= 0.75 THEN 'good' ELSE 'excellent' END AS tier FROM ct_ranked),
+ct AS (
+  SELECT zip1, """ + _year_pivot("cost") + ", " + ", ".join(
     f"coalesce(max(CASE WHEN year = {y} THEN tier END), 'poor') AS \"{y}_cat\"" for y in REPORT_YEARS) + """
-FROM tiered GROUP BY zip1"""
-
-PERMITS_KEYWORD_COUNTS_SQL = "WITH" + _GEO_CTES + """,
-tags AS (SELECT unnest([""" + ", ".join(f"'{t}'" for t in REPORT_TAGS) + """]) AS tag),
-tagged AS (SELECT g.zip1, g.year, g.job_num, tags.tag FROM g CROSS JOIN tags
-           WHERE contains(g.job_descrip_keyword, tags.tag) AND g.year BETWEEN 2010 AND 2019),
-cells AS (SELECT zip1, tag, year, count(DISTINCT job_num) AS jobs FROM tagged GROUP BY ALL),
-complete AS (SELECT zip1 FROM cells GROUP BY zip1 HAVING count(DISTINCT tag) = """ + str(len(REPORT_TAGS)) + """)
-SELECT c.zip1, """ + ", ".join(
+  FROM ct_tiered GROUP BY zip1)"""
+
+_KEYWORD_CTES = """,
+kw_tags AS (SELECT unnest([""" + ", ".join(f"'{t}'" for t in REPORT_TAGS) + """]) AS tag),
+kw_tagged AS (SELECT g.zip1, g.year, g.job_num, kw_tags.tag FROM g CROSS JOIN kw_tags
+              WHERE contains(g.job_descrip_keyword, kw_tags.tag) AND g.year BETWEEN 2010 AND 2019),
+kw_cells AS (SELECT zip1, tag, year, count(DISTINCT job_num) AS jobs FROM kw_tagged GROUP BY ALL),
+kw_complete AS (SELECT zip1 FROM kw_cells GROUP BY zip1 HAVING count(DISTINCT tag) = """ + str(len(REPORT_TAGS)) + """),
+kw AS (
+  SELECT c.zip1, """ + ", ".join(
     f"max(CASE WHEN tag = '{t}' AND year = {y} THEN jobs END) AS \"{y}_{t}_cnt\""
     for t in REPORT_TAGS for y in REPORT_YEARS) + """
-FROM cells c WHERE EXISTS (SELECT 1 FROM complete k WHERE k.zip1 IS NOT DISTINCT FROM c.zip1)
-GROUP BY c.zip1"""
+  FROM kw_cells c WHERE EXISTS (SELECT 1 FROM kw_complete k WHERE k.zip1 IS NOT DISTINCT FROM c.zip1)
+  GROUP BY c.zip1)"""
+
+PERMITS_COST_TIERS_SQL = "WITH" + _GEO_CTES + _COST_TIER_CTES + "\nSELECT * FROM ct"
+
+PERMITS_KEYWORD_COUNTS_SQL = "WITH" + _GEO_CTES + _KEYWORD_CTES + "\nSELECT * FROM kw"
 
 PERMITS_TAG_YEAR_COUNTS_SQL = "WITH" + _LOAD_CTES + """,
 tagged AS (SELECT CAST(year(permitted_date) AS INTEGER) AS year, job_num,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from areametrics.plans import combined as C
+from areametrics.plans import merge as M
 from areametrics.streaming import permits as SP
 from areametrics.streaming import requests as SR
 from tests.oracle import assert_same_rows
@@ -13,6 +14,8 @@ CASES = [
     (C.zip_year_activity_report, C.ZIP_YEAR_ACTIVITY_SQL),
     (C.borough_year_summary_report, C.BOROUGH_YEAR_SUMMARY_SQL),
     (C.zip_metric_correlations_report, C.ZIP_METRIC_CORRELATIONS_SQL),
+    (M.permits_zip_summary, M.PERMITS_ZIP_SUMMARY_SQL),
+    (M.zip_profile_report, M.ZIP_PROFILE_SQL),
     (SR.requests_stream_clean, SR.REQUESTS_STREAM_CLEAN_SQL),
     (SR.requests_stream_latest_state, SR.REQUESTS_STREAM_LATEST_STATE_SQL),
     (SR.requests_stream_hourly_closures, SR.REQUESTS_STREAM_HOURLY_CLOSURES_SQL),
