@@ -27,11 +27,15 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
 
 
 def all_pass(rules: Sequence[tuple[str, Column]]) -> Column:
-    """True when every keep-condition is true (NULL counts as false)."""
-    cond = F.lit(True)
+    """The conjunction of every keep-condition, for use in ``where`` (a NULL drops the row).
+
+    Left as a plain ``AND`` of the rules so that conditions on stored columns (ranges,
+    NULL checks, lists) are pushed down to the Parquet scan.
+    """
+    cond = None
     for _, keep in rules:
-        cond = cond & F.coalesce(keep, F.lit(False))
-    return cond
+        cond = keep if cond is None else cond & keep
+    return cond if cond is not None else F.lit(True)
 
 
 def keep_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:

@@ -88,8 +88,13 @@ def classify(raw: DataFrame, zip_areas: DataFrame, min_closed_year: int = MIN_CL
 
 
 def clean(raw: DataFrame, zip_areas: DataFrame, min_closed_year: int = MIN_CLOSED_YEAR) -> DataFrame:
-    """Typed, closed requests in served zips with ``job_time``, ``year`` and ``closed_year``."""
-    return classify(raw, zip_areas, min_closed_year).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    """Typed, closed requests in served zips with ``job_time``, ``year`` and ``closed_year``.
+
+    Rows without closing time or zip text can never pass, so they are filtered on the
+    raw columns first, where the filter is pushed down to the scan.
+    """
+    present = raw.where(F.col("closed_date").isNotNull() & F.col("incident_zip").isNotNull())
+    return classify(present, zip_areas, min_closed_year).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def rejects(raw: DataFrame, zip_areas: DataFrame, min_closed_year: int = MIN_CLOSED_YEAR) -> DataFrame:

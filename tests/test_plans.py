@@ -43,3 +43,12 @@ def test_cleaning_does_not_shuffle_requests(spark, sf_tiny):
 def test_valuation_panel_shuffles_once_by_parcel(spark, sf_tiny):
     plan = _plan(valuation.valuation_parcel_mean_growth(spark, sf_tiny))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_filters_reach_the_scans(spark, sf_tiny):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(requests.requests_top_complaints(spark, sf_tiny))
+    assert "IsNotNull(closed_date)" in plan and "IsNotNull(incident_zip)" in plan
+    plan = _plan(valuation.valuation_growth_by_zip(spark, sf_tiny))
+    assert "GreaterThanOrEqual(fullval,10000)" in plan and "IsNotNull(taxclass)" in plan
