@@ -76,7 +76,8 @@ def borough_year_summary(zip_areas: DataFrame, cleaned_requests: DataFrame, geoc
     vals = (merged_values.where(F.col("fiscal_year").isin(list(years)))
             .groupBy("boro", F.col("fiscal_year").alias("year"))
             .agg(F.count(F.lit(1)).alias("parcels"), F.sum("fullval").alias("market_value")))
-    grid = (zip_areas.limit(1).select(F.explode(F.array(*[F.lit(b) for b in boroughs])).alias("boro"))
+    grid = (zip_areas.sparkSession.range(1)
+            .select(F.explode(F.array(*[F.lit(b) for b in boroughs])).alias("boro"))
             .select("boro", _years_col(years).alias("year")))
     out = grid.join(req, ["boro", "year"], "left").join(jobs, ["boro", "year"], "left").join(vals, ["boro", "year"], "left")
     return out.select("boro", "year",
@@ -117,7 +118,7 @@ def zip_metric_correlations(by_zip: DataFrame, cost_tiers: DataFrame, cleaned_re
              .withColumn("request_count", F.coalesce("request_count", F.lit(0))))
     metrics = ["total_permit_cost", "request_count", "avg_job_time"]
     stats = pearson_by_metric(pairs, "avg_growth", metrics)
-    names = by_zip.limit(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+    names = by_zip.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
     return (names.join(stats, "metric", "left")
             .select("metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
 

@@ -7,7 +7,6 @@ time zone and let adaptive execution re-plan joins and split skewed partitions.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -110,6 +109,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     reader.close()
     return "\n".join(lines)
 
-
-def env_master() -> str:
-    return os.environ.get("AREAMETRICS_MASTER", "local[*]")
