@@ -8,10 +8,13 @@ own cell, and only those candidates are measured with the haversine formula.
 Any centroid within the radius is guaranteed to share a candidate cell, so the
 result equals the brute-force comparison.
 
-The centroid side is small (a fixed lookup) and is broadcast after a size check;
-points stay partitioned by their own key, so the per-point ranking that follows the
-join needs no further shuffle.  Cells do not wrap at the antimeridian and must not
-reach a pole; both conditions are checked.
+Points are keyed by integers: coordinates rounded to ``scale`` decimals, times
+10^scale.  Integer keys hash the same way in every operator, so the distinct step,
+the candidate ranking and the join back to the rows share one partitioning; the
+centroid side is small (a fixed lookup) and is broadcast after a size check.  The
+in-range candidates of a point are bounded by the centroids within the radius,
+and are ranked by one sorted list per point.  Cells do not wrap at the antimeridian
+and must not reach a pole; both conditions are checked.
 """
 
 from __future__ import annotations
@@ -19,13 +22,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areametrics.operators.lookups import broadcast_if_small
 from areametrics.session import shared_dir
 
 EARTH_RADIUS_MILES = 3958.8
+KEY_X, KEY_Y = "_point_x", "_point_y"
 
 
 def round_coordinates(df: DataFrame, lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> DataFrame:
@@ -33,9 +37,28 @@ def round_coordinates(df: DataFrame, lon: str = "longitude", lat: str = "latitud
     return df.withColumns({lon: F.round(F.col(lon), scale), lat: F.round(F.col(lat), scale)})
 
 
-def distinct_points(df: DataFrame, lon: str = "longitude", lat: str = "latitude", count: str = "count") -> DataFrame:
-    """One row per distinct (lon, lat) pair with its row count; NULL parts group together."""
-    return df.groupBy(lon, lat).agg(F.count(F.lit(1)).alias(count))
+def with_point_key(df: DataFrame, lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> DataFrame:
+    """Add integer point keys: coordinates (already rounded to ``scale`` decimals) times 10^scale."""
+    factor = float(10 ** scale)
+    return df.withColumns({KEY_X: F.round(F.col(lon) * factor).cast("long"),
+                           KEY_Y: F.round(F.col(lat) * factor).cast("long")})
+
+
+def key_coordinates(lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> list[Column]:
+    """The rounded coordinates recovered from the integer point keys."""
+    factor = float(10 ** scale)
+    return [(F.col(KEY_X) / factor).alias(lon), (F.col(KEY_Y) / factor).alias(lat)]
+
+
+def distinct_points(df: DataFrame, lon: str = "longitude", lat: str = "latitude", count: str = "count",
+                    scale: int = 6) -> DataFrame:
+    """One row per distinct rounded (lon, lat) pair with its row count, plus its point keys.
+
+    Coordinates are rounded half-up to ``scale`` decimals first; NULL parts group together.
+    """
+    keyed = with_point_key(round_coordinates(df.select(lon, lat), lon, lat, scale), lon, lat, scale)
+    return (keyed.groupBy(KEY_X, KEY_Y).agg(F.count(F.lit(1)).alias(count))
+            .select(*key_coordinates(lon, lat, scale), count, KEY_X, KEY_Y))
 
 
 def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -65,17 +88,18 @@ def _grid(centroids: DataFrame, radius_miles: float, lat: str, lon: str) -> tupl
     return height, width
 
 
-def nearest_within(points: DataFrame, centroids: DataFrame, radius_miles: float = 2.0, k: int = 2,
-                   lon: str = "longitude", lat: str = "latitude", c_key: str = "zip",
-                   c_lat: str = "latitude", c_lon: str = "longitude",
+def nearest_by_key(points: DataFrame, centroids: DataFrame, radius_miles: float = 2.0, k: int = 2,
+                   scale: int = 6, c_key: str = "zip", c_lat: str = "latitude", c_lon: str = "longitude",
                    out_key: str = "zip{i}", out_dist: str | None = "dist{i}") -> DataFrame:
-    """For each point, the ``k`` nearest centroids within ``radius_miles`` (inclusive).
+    """The ``k`` nearest centroids within ``radius_miles`` (inclusive) of each keyed point.
 
-    ``points`` must be unique on (lon, lat) with both non-NULL; every point is kept.
-    Output columns ``zip1..zipk`` (and ``dist1..distk``) are NULL where fewer
-    centroids are in range.  Equal distances go to the smaller centroid key.
+    ``points`` holds unique, non-NULL point keys (see :func:`with_point_key`).  The
+    result keeps the keys, so it lines up with the rows the points came from without
+    another shuffle.  Equal distances go to the smaller centroid key; missing ranks
+    are NULL.
     """
     height, width = _grid(centroids, radius_miles, c_lat, c_lon)
+    factor = float(10 ** scale)
 
     def cell(lat_c: Column, lon_c: Column):
         return F.floor(lat_c / F.lit(height)), F.floor(lon_c / F.lit(width))
@@ -87,53 +111,66 @@ def nearest_within(points: DataFrame, centroids: DataFrame, radius_miles: float
                               F.col(c_lon).alias("_clon"), cy.alias("_cy"), cx.alias("_cx"))
              .select("*", offsets.alias("_o"))
              .select("_ckey", "_clat", "_clon",
-                     (F.col("_cy") + F.col("_o.dy")).alias("_py"), (F.col("_cx") + F.col("_o.dx")).alias("_px")))
-    py, px = cell(F.col(lat), F.col(lon))
-    keyed = points.select(F.col(lon), F.col(lat), py.alias("_py"), px.alias("_px"))
-    cand = keyed.join(broadcast_if_small(cells), ["_py", "_px"], "left")
-    dist = haversine_miles(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon"))
-    cand = cand.select(lon, lat, "_ckey", dist.alias("_d"))
-    in_range = F.col("_d") <= F.lit(float(radius_miles))
-    w = Window.partitionBy(lon, lat).orderBy(in_range.desc_nulls_last(), F.col("_d").asc_nulls_last(),
-                                             F.col("_ckey").asc_nulls_last())
-    ranked = (cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-                  .withColumn("_ok", F.coalesce(in_range, F.lit(False))))
-    aggs = []
+                     (F.col("_cy") + F.col("_o.dy")).alias("_gy"), (F.col("_cx") + F.col("_o.dx")).alias("_gx")))
+    plat, plon = F.col(KEY_Y) / factor, F.col(KEY_X) / factor
+    gy, gx = cell(plat, plon)
+    keyed = points.select(KEY_X, KEY_Y, gy.alias("_gy"), gx.alias("_gx"))
+    cand = keyed.join(broadcast_if_small(cells), ["_gy", "_gx"], "left")
+    dist = haversine_miles(plat, plon, F.col("_clat"), F.col("_clon"))
+    hit = F.when(dist <= F.lit(float(radius_miles)), F.struct(dist.alias("d"), F.col("_ckey").alias("z")))
+    ranked = cand.groupBy(KEY_X, KEY_Y).agg(F.array_sort(F.collect_list(hit)).alias("_hits"))
+    outs = []
     for i in range(1, k + 1):
-        hit = (F.col("_rn") == i) & F.col("_ok")
-        aggs.append(F.max(F.when(hit, F.col("_ckey"))).alias(out_key.format(i=i)))
+        nth = F.try_element_at(F.col("_hits"), F.lit(i))
+        outs.append(nth.getField("z").alias(out_key.format(i=i)))
         if out_dist:
-            aggs.append(F.max(F.when(hit, F.col("_d"))).alias(out_dist.format(i=i)))
-    return ranked.groupBy(lon, lat).agg(*aggs)
+            outs.append(nth.getField("d").alias(out_dist.format(i=i)))
+    return ranked.select(KEY_X, KEY_Y, *outs)
+
+
+def nearest_within(points: DataFrame, centroids: DataFrame, radius_miles: float = 2.0, k: int = 2,
+                   lon: str = "longitude", lat: str = "latitude", c_key: str = "zip",
+                   c_lat: str = "latitude", c_lon: str = "longitude",
+                   out_key: str = "zip{i}", out_dist: str | None = "dist{i}", scale: int = 6) -> DataFrame:
+    """For each point with both coordinates, the ``k`` nearest centroids within ``radius_miles``.
+
+    Points are rounded to ``scale`` decimals and made distinct; every such point is
+    returned (``zip1..zipk`` and ``dist1..distk`` are NULL where fewer centroids are in
+    range).  Equal distances go to the smaller centroid key.
+    """
+    located = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    keys = distinct_points(located, lon, lat, "_rows", scale).select(KEY_X, KEY_Y)
+    found = nearest_by_key(keys, centroids, radius_miles, k, scale, c_key, c_lat, c_lon, out_key, out_dist)
+    return found.select(*key_coordinates(lon, lat, scale), *[c for c in found.columns if c not in (KEY_X, KEY_Y)])
 
 
 def nearest_expanding(points: DataFrame, centroids: DataFrame, radii: Sequence[float] = (2, 4, 8, 16),
                       lon: str = "longitude", lat: str = "latitude", c_key: str = "zip",
-                      checkpoint: bool = True) -> DataFrame:
+                      checkpoint: bool = True, scale: int = 6) -> DataFrame:
     """Nearest centroid with a search radius that grows through ``radii`` until one is found.
 
     Each round searches only the points still unsettled, with cells sized for that
     round's radius, so dense areas are settled cheaply by the small first round.
     Output: lon, lat, ``zip``, ``radius_miles`` (int) and ``distance``; all three
-    NULL when nothing lies within the last radius.  Rounds are checkpointed so later
-    rounds do not recompute earlier ones.
+    NULL when nothing lies within the last radius.  Rounds are checkpointed to the
+    shared folder so later rounds do not recompute earlier ones.
     """
     if checkpoint:
         shared_dir(points.sparkSession)
-    pending = points.select(lon, lat)
+    located = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    pending = distinct_points(located, lon, lat, "_rows", scale).select(KEY_X, KEY_Y)
     settled = []
     for radius in radii:
-        found = nearest_within(pending, centroids, radius, k=1, lon=lon, lat=lat, c_key=c_key,
+        found = nearest_by_key(pending, centroids, radius, k=1, scale=scale, c_key=c_key,
                                out_key="zip", out_dist="distance")
         if checkpoint:
             found = found.checkpoint()
-        settled.append(found.where(F.col("zip").isNotNull())
-                       .withColumn("radius_miles", F.lit(int(radius))))
-        pending = found.where(F.col("zip").isNull()).select(lon, lat)
-    rest = pending.select(lon, lat, F.lit(None).cast("string").alias("zip"),
+        settled.append(found.where(F.col("zip").isNotNull()).withColumn("radius_miles", F.lit(int(radius))))
+        pending = found.where(F.col("zip").isNull()).select(KEY_X, KEY_Y)
+    rest = pending.select(KEY_X, KEY_Y, F.lit(None).cast("string").alias("zip"),
                           F.lit(None).cast("double").alias("distance"),
                           F.lit(None).cast("int").alias("radius_miles"))
     out = settled[0]
     for part in settled[1:] + [rest]:
         out = out.unionByName(part)
-    return out.select(lon, lat, "zip", "radius_miles", "distance")
+    return out.select(*key_coordinates(lon, lat, scale), "zip", "radius_miles", "distance")

@@ -25,7 +25,8 @@ from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, pars
 from areametrics.functions.times import parse_us_date
 from areametrics.operators.aggregates import best_per_key, counts_per_column, period_deltas, pivot_periods
 from areametrics.operators.filters import first_failure
-from areametrics.operators.geo import distinct_points, nearest_within, round_coordinates
+from areametrics.operators.geo import (KEY_X, KEY_Y, distinct_points, key_coordinates, nearest_by_key,
+                                      nearest_within, round_coordinates, with_point_key)
 from areametrics.operators.tiers import TIER_LABELS, tier_by_rank
 from areametrics.sources.files import write_csv, write_parquet
 from areametrics.sources.tables import PERMIT_FILINGS_SCHEMA, ZIP_AREAS_SCHEMA, load_table, read_raw
@@ -86,22 +87,27 @@ def rejects(loaded: DataFrame) -> DataFrame:
 
 def distinct_coordinates(cleaned: DataFrame) -> DataFrame:
     """Distinct rounded (longitude, latitude) pairs with row counts; NULL parts group together."""
-    return distinct_points(round_coordinates(cleaned)).select("longitude", "latitude", "count")
+    return distinct_points(cleaned).select("longitude", "latitude", "count")
 
 
 def nearest_centroids(points: DataFrame, zip_areas: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
-    """Two nearest zip centroids (and distances) within ``radius_miles`` of each point."""
-    located = points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    return nearest_within(located.select("longitude", "latitude"), zip_areas, radius_miles, k=2).select(
+    """Two nearest zip centroids (and distances) within ``radius_miles`` of each located point."""
+    return nearest_within(points, zip_areas, radius_miles, k=2).select(
         "longitude", "latitude", "zip1", "dist1", "zip2", "dist2")
 
 
 def geocode(cleaned: DataFrame, zip_areas: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
-    """Every permit with ``zip1``/``zip2``; each distinct rounded point is matched once."""
-    rounded = round_coordinates(cleaned)
-    points = distinct_points(rounded).where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    zips = nearest_within(points.select("longitude", "latitude"), zip_areas, radius_miles, k=2, out_dist=None)
-    return rounded.join(zips, ["longitude", "latitude"], "left").select(*GEOCODED_COLUMNS)
+    """Every permit with ``zip1``/``zip2``; each distinct rounded point is matched once.
+
+    Rows and points share integer point keys, so the distinct points, their ranking
+    and the join back to the rows use one partitioning: the point side is shuffled
+    once, and the permit rows once for the join.
+    """
+    rounded = with_point_key(round_coordinates(cleaned))
+    points = (rounded.where(F.col(KEY_X).isNotNull() & F.col(KEY_Y).isNotNull())
+              .groupBy(KEY_X, KEY_Y).agg(F.count(F.lit(1)).alias("_rows")))
+    zips = nearest_by_key(points, zip_areas, radius_miles, k=2, out_dist=None)
+    return rounded.join(zips, [KEY_X, KEY_Y], "left").select(*GEOCODED_COLUMNS)
 
 
 def match_counts(geocoded: DataFrame) -> DataFrame:
@@ -265,8 +271,9 @@ def permit_distinct_coordinates(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def nearest_zip_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nearest_centroids(distinct_coordinates(_cleaned(spark, tables_dir)),
-                             load_table(spark, tables_dir, "zip_areas"))
+    points = distinct_points(_cleaned(spark, tables_dir)).where(F.col(KEY_X).isNotNull() & F.col(KEY_Y).isNotNull())
+    found = nearest_by_key(points.select(KEY_X, KEY_Y), load_table(spark, tables_dir, "zip_areas"), RADIUS_MILES, k=2)
+    return found.select(*key_coordinates(), "zip1", "dist1", "zip2", "dist2")
 
 
 def permits_geocoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,9 +286,7 @@ def geocode_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geocode_expanding_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
     from areametrics.operators.geo import nearest_expanding
-    points = distinct_coordinates(_cleaned(spark, tables_dir)).where(
-        F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    return nearest_expanding(points, load_table(spark, tables_dir, "zip_areas"))
+    return nearest_expanding(_cleaned(spark, tables_dir), load_table(spark, tables_dir, "zip_areas"))
 
 
 def permits_job_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
