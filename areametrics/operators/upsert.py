@@ -1,17 +1,22 @@
 """Keyed upserts into a Parquet state table, without a table format.
 
-A state table is a folder of immutable versions plus a pointer file::
-
-    <table>/v000001/   Parquet
-    <table>/v000002/   Parquet
-    <table>/_current   text: name of the live version
-
-A merge reads the live version, unions the new rows and keeps one winning row per
-key with :func:`areametrics.operators.aggregates.best_per_key` (an order-independent
-aggregate), writes the result as the next version and only then moves the pointer.
-A job stopped mid-write leaves the pointer on the previous complete version, so a
-rerun starts from it; merging the same rows twice changes nothing.  Old versions
-are left in place for readers that still hold them.
+The state table is Parquet partitioned by a hash bucket of the key::
+
+    <table>/_bucket=0/part-*.parquet
+    <table>/_bucket=1/part-*.parquet
+    ...
+
+A merge hashes the incoming keys, reads only the buckets they fall into, keeps one
+winning row per key with :func:`areametrics.operators.aggregates.best_per_key` (an
+order-independent aggregate) and rewrites just those buckets with a dynamic
+partition overwrite.  The work per merge therefore grows with the touched buckets,
+not with the whole table.  The merged rows are staged under the shared folder first,
+because Spark cannot overwrite a path it is reading in the same job.
+
+Merging is idempotent and commutative: re-applying rows changes nothing, and the
+result does not depend on batch boundaries or order.  So if a job stops while
+buckets are being replaced, running the same merge again completes it without
+duplicates.
 """
 
 from __future__ import annotations
@@ -19,42 +24,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areametrics.operators.aggregates import best_per_key
-from areametrics.session import read_text_file, write_text_file
+from areametrics.session import fresh_path, path_exists, read_text_file, write_text_file
 
-POINTER = "_current"
+BUCKET = "_bucket"
+BUCKETS_FILE = "_buckets"
+DEFAULT_BUCKETS = 64
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    name = read_text_file(spark, f"{table.rstrip('/')}/{POINTER}")
-    return name.strip() if name else None
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    """The live version of the state table, or None when it has none yet."""
-    version = current_version(spark, table)
-    if version is None:
+    """The state table without its bucket column, or None when it does not exist yet."""
+    if not path_exists(spark, table):
         return None
-    return spark.read.parquet(f"{table.rstrip('/')}/{version}")
+    return spark.read.parquet(table).drop(BUCKET)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str],
-               rank: Sequence[Column], pick: str = "max") -> DataFrame:
-    """Upsert ``updates`` into the state table at ``table``; returns the new live version.
+               rank: Sequence[Column], pick: str = "max", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Upsert ``updates`` into the state table at ``table``; returns the whole table.
+
+    The returned DataFrame reads the table as it stands after this merge; read the
+    table again after later merges, which replace the files of the buckets they touch.
 
     For each key the row with the greatest (``pick='max'``) or least ``rank`` tuple
-    wins, ties broken by the remaining columns, so the result does not depend on
-    batch boundaries, arrival order or repeats.
+    wins, ties broken by the remaining columns.  ``buckets`` fixes the hash layout of
+    a new table; an existing table keeps the bucket count it was created with.
     """
     table = table.rstrip("/")
     columns = updates.columns
-    existing = read_state(spark, table)
-    merged = updates if existing is None else existing.select(*columns).unionByName(updates)
-    result = best_per_key(merged, keys, rank, pick=pick, columns=columns)
-    version = current_version(spark, table)
-    number = int(version[1:]) + 1 if version else 1
-    name = f"v{number:06d}"
-    result.write.mode("overwrite").parquet(f"{table}/{name}")
-    write_text_file(spark, f"{table}/{POINTER}", name)
-    return spark.read.parquet(f"{table}/{name}")
+    exists = path_exists(spark, table)
+    stored_count = read_text_file(spark, f"{table}/{BUCKETS_FILE}") if exists else None
+    if stored_count:
+        buckets = int(stored_count.strip())
+    incoming = updates.withColumn(BUCKET, _bucket_of(keys, buckets))
+    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    combined = incoming
+    if exists and touched:
+        stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+        combined = stored.unionByName(incoming)
+    merged = best_per_key(combined, [*keys, BUCKET], rank, pick=pick, columns=[*columns, BUCKET])
+    staged = fresh_path(spark, "upsert-stage")
+    merged.write.partitionBy(BUCKET).parquet(staged)
+    (spark.read.parquet(staged).select(*columns, BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
+    _remove(spark, staged)
+    if not stored_count:
+        write_text_file(spark, f"{table}/{BUCKETS_FILE}", str(buckets))
+    return spark.read.parquet(table).select(*columns)

@@ -528,9 +528,9 @@ def run_wide_reports(spark: SparkSession, metrics_dir: str, output_dir: str, mod
 def run_latest_state(spark: SparkSession, requests_path: str, state_table: str, fmt: str | None = None) -> DataFrame:
     """Upsert a batch of raw request versions into the current-state table at ``state_table``.
 
-    A stored row is replaced only by a version with a greater ``loaded_at``.  The new
-    state is written as a new version before the table pointer moves, so a rerun
-    after a stop leaves no duplicates and re-applying the same input changes nothing.
+    A stored row is replaced only by a version with a greater ``loaded_at``.  Only the
+    key-hash buckets the input touches are rewritten; the merge is idempotent, so a
+    rerun after a stop leaves no duplicates and re-applying the same input changes nothing.
     """
     from areametrics.operators.upsert import merge_into
     raw = read_raw(spark, requests_path, SERVICE_REQUESTS_SCHEMA, fmt).select(*RAW_COLUMNS)

@@ -126,3 +126,22 @@ def test_surges_from_stream_equal_batch(spark, sf_small):
             os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
         request_streams.daily_counts_stream(spark, inbox, zips, out, ck).awaitTermination()
     assert _same(request_streams.daily_surges_result(spark, out), requests.daily_surges(requests.clean(raw, zips)))
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf_tiny):
+    work = tempfile.mkdtemp(prefix="buckets-")
+    table = os.path.join(work, "state")
+    raw = load_table(spark, sf_tiny, "service_requests").select(*requests.RAW_COLUMNS)
+    rank = [F.col("loaded_at")]
+    merge_into(spark, table, raw, ["unique_key"], rank)
+
+    def files() -> dict:
+        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("_bucket=")}
+
+    before = files()
+    newer = raw.limit(1).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    state = merge_into(spark, table, newer, ["unique_key"], rank)
+    after = files()
+    changed = [d for d in after if after[d] != before.get(d)]
+    assert len(changed) == 1 and set(after) == set(before)
+    assert state.count() == raw.select("unique_key").distinct().count()

@@ -80,10 +80,11 @@ def test_upsert_jobs_are_idempotent(spark, sf_tiny):
     work = _fresh()
     table = os.path.join(work, "state")
     path = os.path.join(sf_tiny, "service_requests.parquet")
-    first = requests.run_latest_state(spark, path, table)
+    first = sorted(requests.run_latest_state(spark, path, table).collect())
     again = requests.run_latest_state(spark, path, table)
     expected = requests.latest_state(load_table(spark, sf_tiny, "service_requests"))
-    assert again.exceptAll(first).count() == 0 and expected.exceptAll(again).count() == 0
+    assert sorted(again.collect()) == first
+    assert expected.exceptAll(again).count() == 0 and again.exceptAll(expected).count() == 0
     assert again.count() == again.select("unique_key").distinct().count()
     docs = permits.run_current_documents(spark, os.path.join(sf_tiny, "permit_filings.parquet"),
                                          os.path.join(work, "docs"))
