@@ -8,7 +8,7 @@ of the rows is reduced to one row per task before it reaches its reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +24,25 @@ def top_n(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def pivot_periods(df: DataFrame, keys: Sequence[str], period: str, value: Column,
-                  periods: Sequence, name: str = "{p}", fill=None) -> DataFrame:
+def pivot_periods(df: DataFrame, keys: Sequence[str], period: str, value: Column | str,
+                  periods: Sequence, name: str = "{p}", fill=None,
+                  agg: Callable[[Column], Column] = F.sum) -> DataFrame:
     """Long to wide: one row per key, one column per listed period.
 
-    ``value`` is an aggregate expression evaluated per (key, period).  Periods are
-    passed in, so no job is spent discovering them.  Keys whose rows all lie outside
-    ``periods`` still get a row.  Absent cells are NULL, or ``fill`` when given.
+    Each cell is ``agg(value)`` over the key's rows of that period, computed as one
+    conditional aggregate per period in a single grouped aggregate (partial in every
+    task, one shuffle by key).  Periods are passed in, so no job is spent discovering
+    them.  Keys whose rows all lie outside ``periods`` still get a row.  Absent cells
+    are NULL, or ``fill`` when given.
     """
-    wide = df.groupBy(*keys).pivot(period, list(periods)).agg(value)
-    cols = [F.col(k) for k in keys]
+    v = F.col(value) if isinstance(value, str) else value
+    cells = []
     for p in periods:
-        cell = F.col(f"`{p}`")
+        cell = agg(F.when(F.col(period) == F.lit(p), v))
         if fill is not None:
             cell = F.coalesce(cell, F.lit(fill))
-        cols.append(cell.alias(name.format(p=p)))
-    return wide.select(*cols)
+        cells.append(cell.alias(name.format(p=p)))
+    return df.groupBy(*keys).agg(*cells)
 
 
 def period_deltas(df: DataFrame, periods: Sequence[int], name: str = "{p}",
@@ -104,7 +107,7 @@ def align_periods(df: DataFrame, entity: str, period: str, value: str, periods:
 
     One pivot aggregate replaces a chain of full outer joins of per-period slices.
     """
-    return pivot_periods(df, [entity], period, F.max(value), periods, name.replace("{v}", value))
+    return pivot_periods(df, [entity], period, value, periods, name.replace("{v}", value), agg=F.max)
 
 
 def _adjacent(keys: Sequence[str], period: str, value: str):

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, parse_currency
@@ -155,21 +155,21 @@ def job_count_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -
     """Distinct jobs per (zip1, job type) and year, NULL when none, with yearly deltas."""
     cells = (_with_year(geocoded).groupBy("zip1", "job_type", "year")
              .agg(F.count_distinct("job_num").alias("jobs")))
-    wide = pivot_periods(cells, ["zip1", "job_type"], "year", F.sum("jobs"), years)
+    wide = pivot_periods(cells, ["zip1", "job_type"], "year", "jobs", years)
     return period_deltas(wide, years)
 
 
 def cost_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Total cost of every document row per (zip1, job type) and year, with yearly deltas."""
-    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year",
-                         F.sum(_money()).cast("double"), years)
+    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", _money(), years,
+                         agg=lambda c: F.sum(c).cast("double"))
     return period_deltas(wide, years)
 
 
 def avg_cost_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Mean document cost per (zip1, job type) and year, with yearly deltas."""
-    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year",
-                         F.avg(_money()).cast("double"), years)
+    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", _money(), years,
+                         agg=lambda c: F.avg(c).cast("double"))
     return period_deltas(wide, years)
 
 
@@ -194,19 +194,19 @@ def keyword_counts(geocoded: DataFrame, tags: Sequence[str] = REPORT_TAGS,
     """Distinct jobs per zip and year for each tag, for zips having every tag.
 
     The tags of each row are exploded once and all tags are counted in one
-    aggregate, instead of one filter-and-pivot pass per tag.
+    aggregate, instead of one filter-and-pivot pass per tag.  Whether a zip has every
+    tag is a window over its own (tag, year) counts, and the wide table is one
+    conditional aggregate on the same zip partitioning.
     """
     carried = F.filter(F.array(*[F.lit(t) for t in tags]), lambda t: F.col("job_descrip_keyword").contains(t))
     rows = (_with_year(geocoded).where(F.col("year").isin(list(years)))
             .select("zip1", "year", "job_num", F.explode(carried).alias("tag")))
     cells = rows.groupBy("zip1", "tag", "year").agg(F.count_distinct("job_num").alias("jobs"))
-    complete = (cells.groupBy("zip1").agg(F.count_distinct("tag").alias("_tags"))
-                .where(F.col("_tags") == len(tags)).select(F.col("zip1").alias("_zip")))
-    keyed = cells.join(complete, cells["zip1"].eqNullSafe(complete["_zip"]), "left_semi")
-    labels = [f"{y}_{t}" for t in tags for y in years]
-    keyed = keyed.withColumn("_cell", F.concat_ws("_", F.col("year").cast("string"), F.col("tag")))
-    wide = keyed.groupBy("zip1").pivot("_cell", labels).agg(F.sum("jobs"))
-    return wide.select("zip1", *[F.col(f"`{lab}`").alias(f"{lab}_cnt") for lab in labels])
+    tags_of_zip = F.size(F.collect_set("tag").over(Window.partitionBy("zip1")))
+    complete = cells.withColumn("_tags", tags_of_zip).where(F.col("_tags") == len(tags))
+    cols = [F.max(F.when((F.col("tag") == t) & (F.col("year") == y), F.col("jobs"))).alias(f"{y}_{t}_cnt")
+            for t in tags for y in years]
+    return complete.groupBy("zip1").agg(*cols)
 
 
 def tag_year_counts(cleaned: DataFrame) -> DataFrame:

@@ -142,20 +142,20 @@ def slowest_complaints(cleaned: DataFrame, n: int = 5, partition_by: Sequence[st
 
 def wide_complaint_counts(top: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Top complaint counts with one ``<Y>_incident_count`` column per year, 0 when absent."""
-    return pivot_periods(top, ["incident_zip", "complaint_type"], "year", F.sum("incident_count"),
+    return pivot_periods(top, ["incident_zip", "complaint_type"], "year", "incident_count",
                          years, "{p}_incident_count", fill=0)
 
 
 def wide_completion_time(completion: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Mean days to close with one ``<Y>_job_time`` column per year, 0 when absent or NULL."""
-    return pivot_periods(completion, ["incident_zip"], "year", F.max("avg_job_time"),
-                         years, "{p}_job_time", fill=0.0)
+    return pivot_periods(completion, ["incident_zip"], "year", "avg_job_time",
+                         years, "{p}_job_time", fill=0.0, agg=F.max)
 
 
 def wide_slowest_complaints(slowest: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Slowest pairs with one ``<Y>_job_time`` column per year, 0 when absent or NULL."""
-    return pivot_periods(slowest, ["incident_zip", "complaint_type"], "year", F.max("avg_job_time"),
-                         years, "{p}_job_time", fill=0.0)
+    return pivot_periods(slowest, ["incident_zip", "complaint_type"], "year", "avg_job_time",
+                         years, "{p}_job_time", fill=0.0, agg=F.max)
 
 
 def completion_tiers(completion: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
