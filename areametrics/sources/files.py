@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] | None = None) -> None:
-    """Write Parquet.  ``mode='errorifexists'`` refuses to replace an earlier output."""
+    """Write Parquet.
+
+    ``mode='errorifexists'`` refuses to replace an earlier output.  In that mode the
+    data is written to a staging folder beside ``path`` and renamed into place only
+    when complete, so a failed or interrupted run never leaves a partial output that
+    would block the next attempt (a staging folder of a failed run is removed).
+    """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode(mode).parquet(path)
+    if mode != "errorifexists":
+        writer = df.write.mode(mode)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(f"output {path} already exists")
+    staging_name = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = jvm.org.apache.hadoop.fs.Path(staging_name)
+    try:
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staging_name)
+        if fs.exists(target) or not fs.rename(staging, target):
+            raise FileExistsError(f"output {path} appeared while writing; result left in {staging_name}")
+    except Exception:
+        if fs.exists(staging) and not fs.exists(target):
+            fs.delete(staging, True)
+        raise
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",

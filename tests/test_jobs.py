@@ -109,3 +109,19 @@ def test_catalog_names_every_query_function():
     assert len(QUERIES) >= 70
     for name, fn in QUERIES.items():
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"], name
+
+
+def test_failed_write_leaves_no_partial_output(spark):
+    from areametrics.sources.files import write_parquet
+    work = _fresh()
+    target = os.path.join(work, "out")
+    # a made-up row that makes the job fail while writing
+    failing = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id"))
+                                     .alias("id"))
+    with pytest.raises(Exception):
+        write_parquet(failing, target)
+    assert os.listdir(work) == []
+    write_parquet(spark.range(3), target)
+    assert spark.read.parquet(target).count() == 3
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(3), target)
