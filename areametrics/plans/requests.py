@@ -504,13 +504,46 @@ def run_clean(spark: SparkSession, requests_path: str, zip_areas_path: str, outp
     write_parquet(rejects(raw, zips), rejects_path or f"{output_path.rstrip('/')}_rejects", mode="errorifexists")
 
 
+def group_stats(cleaned: DataFrame) -> DataFrame:
+    """Per (year, zip, type): non-NULL type count, rows, and the sum and count of job times.
+
+    Every per-zip request metric can be derived from this one small aggregate.
+    """
+    return cleaned.groupBy("year", "incident_zip", "complaint_type").agg(
+        F.count("complaint_type").alias("incident_count"), F.count(F.lit(1)).alias("requests"),
+        F.sum("job_time").alias("job_time_sum"), F.count("job_time").alias("job_time_n"))
+
+
+def metrics_from_stats(stats: DataFrame, n: int = 5) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Top complaints, completion time and slowest complaints from :func:`group_stats`."""
+    top = top_n(stats, ["incident_zip"], [F.col("incident_count").desc(), F.col("year").asc_nulls_last(),
+                                          F.col("complaint_type").asc_nulls_last()], n).select(
+        "year", "incident_zip", "complaint_type", "incident_count")
+    completion = stats.groupBy("year", "incident_zip").agg(
+        (F.sum("job_time_sum") / F.sum("job_time_n")).alias("avg_job_time"))
+    means = stats.select("year", "incident_zip", "complaint_type",
+                         (F.col("job_time_sum") / F.col("job_time_n")).alias("avg_job_time"))
+    slowest = top_n(means, ["incident_zip"], [F.col("avg_job_time").desc_nulls_last(),
+                                              F.col("year").asc_nulls_last(),
+                                              F.col("complaint_type").asc_nulls_last()], n).select(
+        "year", "incident_zip", "complaint_type", "avg_job_time")
+    return top, completion, slowest
+
+
 def run_metrics(spark: SparkSession, clean_path: str, output_dir: str, mode: str = "errorifexists") -> None:
-    """From a cleaned request table, write the three per-zip metric tables as Parquet."""
-    cleaned = spark.read.parquet(clean_path)
+    """From a cleaned request table, write the three per-zip metric tables as Parquet.
+
+    The cleaned table is read once: its per-(year, zip, type) aggregate is
+    checkpointed to the shared folder and the three tables are derived from it.
+    """
+    from areametrics.session import shared_dir
+    shared_dir(spark)
+    stats = group_stats(spark.read.parquet(clean_path)).checkpoint()
+    top, completion, slowest = metrics_from_stats(stats)
     out = output_dir.rstrip("/")
-    write_parquet(top_complaints(cleaned), f"{out}/top_complaints", mode)
-    write_parquet(completion_time(cleaned), f"{out}/completion_time", mode)
-    write_parquet(slowest_complaints(cleaned), f"{out}/slowest_complaints", mode)
+    write_parquet(top, f"{out}/top_complaints", mode)
+    write_parquet(completion, f"{out}/completion_time", mode)
+    write_parquet(slowest, f"{out}/slowest_complaints", mode)
 
 
 def run_wide_reports(spark: SparkSession, metrics_dir: str, output_dir: str, mode: str = "overwrite") -> None:

@@ -34,6 +34,13 @@ def test_request_jobs_round_trip_through_csv(spark, sf_tiny):
     with pytest.raises(Exception):
         requests.run_clean(spark, csv_path, os.path.join(sf_tiny, "zip_areas.parquet"), out, fmt="csv")
     requests.run_metrics(spark, out, os.path.join(work, "metrics"))
+    written = spark.read.parquet(os.path.join(work, "metrics", "slowest_complaints"))
+    direct = requests.slowest_complaints(expected)
+    assert written.count() == direct.count()
+    joined = written.join(direct, ["year", "incident_zip", "complaint_type"], "full")
+    assert joined.where(F.col("year").isNull() & F.col("incident_zip").isNull()).count() == 0
+    top = spark.read.parquet(os.path.join(work, "metrics", "top_complaints"))
+    assert top.exceptAll(requests.top_complaints(expected)).count() == 0
     requests.run_wide_reports(spark, os.path.join(work, "metrics"), os.path.join(work, "reports"))
     wide = spark.read.option("header", True).csv(os.path.join(work, "reports", "complaint_counts"))
     assert "2010_incident_count" in wide.columns and wide.count() > 0
