@@ -76,7 +76,8 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequen
         combined = stored.unionByName(incoming)
     merged = best_per_key(combined, [*keys, BUCKET], rank, pick=pick, columns=[*columns, BUCKET])
     staged = fresh_path(spark, "upsert-stage")
-    merged.write.partitionBy(BUCKET).parquet(staged)
+    # rebalance by bucket: each bucket is written by as few tasks as its size needs
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staged)
     (spark.read.parquet(staged).select(*columns, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
     _remove(spark, staged)
