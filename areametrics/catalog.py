@@ -62,6 +62,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "permits_keyword_counts": permits.permits_keyword_counts,
     "permits_tag_year_counts": permits.permits_tag_year_counts,
     "permits_approx_distinct_jobs": permits.permits_approx_distinct_jobs,
+    "permits_floor_area_by_occupancy": permits.permits_floor_area_by_occupancy,
     "permits_stream_geocoded": permit_streams.permits_stream_geocoded,
     # property valuations
     "valuation_clean": valuation.valuation_clean,

@@ -228,6 +228,16 @@ def approx_distinct_jobs(geocoded: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("zip1", "job_type", "year").agg(F.approx_count_distinct("job_num", rsd).alias("approx_jobs")))
 
 
+
+def floor_area_by_occupancy(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """Per zip, proposed occupancy code and permit year: distinct jobs, documents with a
+    floor area, and the total and mean construction floor area of those documents."""
+    area = F.col("construction_area")
+    return (_with_year(geocoded).where(F.col("year").isin(list(years)))
+            .groupBy("zip1", "proposed_occup_code", "year")
+            .agg(F.count_distinct("job_num").alias("jobs"), F.count(area).alias("documents_with_area"),
+                 F.sum(area).alias("total_area"), F.avg(area).alias("avg_area")))
+
 # ---------------------------------------------------------------- table-level queries
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,6 +323,10 @@ def permits_tag_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_year_counts(_cleaned(spark, tables_dir))
 
 
+def permits_floor_area_by_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return floor_area_by_occupancy(_geocoded(spark, tables_dir))
+
+
 def permits_approx_distinct_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_jobs(_geocoded(spark, tables_dir))
 
@@ -553,3 +567,9 @@ SELECT * FROM permit_filings
 QUALIFY row_number() OVER (PARTITION BY job_num, doc_num ORDER BY """ + ", ".join(
     f"{c} DESC NULLS LAST" for c in ["latest_action_date"] + [c for c in RAW_COLUMNS if c not in (
         "job_num", "doc_num", "latest_action_date")]) + ") = 1"
+
+PERMITS_FLOOR_AREA_BY_OCCUPANCY_SQL = "WITH" + _GEO_CTES + """
+SELECT zip1, proposed_occup_code, year, count(DISTINCT job_num) AS jobs,
+       count(construction_area) AS documents_with_area, sum(construction_area) AS total_area,
+       avg(construction_area) AS avg_area
+FROM g WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL"""

@@ -25,6 +25,7 @@ CASES = [
     (P.permits_cost_tiers, P.PERMITS_COST_TIERS_SQL),
     (P.permits_keyword_counts, P.PERMITS_KEYWORD_COUNTS_SQL),
     (P.permits_tag_year_counts, P.PERMITS_TAG_YEAR_COUNTS_SQL),
+    (P.permits_floor_area_by_occupancy, P.PERMITS_FLOOR_AREA_BY_OCCUPANCY_SQL),
 ]
 
 

@@ -196,3 +196,16 @@ def test_summary_keeps_measures_without_values(spark):
     assert len(stats) == 9
     assert stats["10_11growth"]["count"] == 1 and stats["10_11growth"].stddev is None
     assert stats["12_13growth"]["count"] == 0 and stats["12_13growth"].mean is None
+
+
+def test_geocoding_refuses_extents_it_cannot_grid(spark):
+    from areametrics.operators.geo import nearest_within
+    points = spark.createDataFrame([(0.0, 0.0)], "longitude double, latitude double")
+    polar = zip_areas_df(spark, [{"zip": "00001", "boro": 1, "latitude": 89.5, "longitude": 0.0,
+                                  "serves_requests": True}])
+    with pytest.raises(ValueError):
+        nearest_within(points, polar, 2.0).collect()
+    dateline = zip_areas_df(spark, [{"zip": "00002", "boro": 1, "latitude": 10.0, "longitude": 179.999,
+                                     "serves_requests": True}])
+    with pytest.raises(ValueError):
+        nearest_within(points, dateline, 2.0).collect()
