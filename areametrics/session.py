@@ -109,3 +109,13 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     reader.close()
     return "\n".join(lines)
 
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]

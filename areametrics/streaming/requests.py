@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from areametrics.functions.times import utc_hour_start
 from areametrics.operators.upsert import merge_into, read_state
 from areametrics.plans import requests
-from areametrics.session import fresh_path
+from areametrics.session import fresh_path, list_folders
 from areametrics.sources.tables import SERVICE_REQUESTS_SCHEMA, load_table
 from areametrics.streaming.sources import stream_parquet
 
@@ -57,10 +57,37 @@ def latest_state_stream(spark: SparkSession, requests_path: str, state_table: st
     return _start(writer, available_now, processing_time).start()
 
 
+COMPACT_EVERY = 20
+
+
+def _snapshot_ids(spark: SparkSession, out: str) -> list[int]:
+    names = list_folders(spark, f"{out}/snapshots")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and n.split("=", 1)[1].isdigit())
+
+
+def _sums(spark: SparkSession, out: str, upto: int | None = None, before: int | None = None) -> DataFrame:
+    """Partial sums per (hour, zip) up to batch ``upto``: the newest snapshot below
+    ``before`` (or any, when None) plus the batch folders after it."""
+    snaps = [s for s in _snapshot_ids(spark, out) if before is None or s < before]
+    base = snaps[-1] if snaps else None
+    parts = spark.read.parquet(f"{out}/partials")
+    cond = F.lit(True)
+    if base is not None:
+        cond = cond & (F.col("batch_id") > base)
+    if upto is not None:
+        cond = cond & (F.col("batch_id") <= upto)
+    frames = parts.where(cond).drop("batch_id")
+    if base is not None:
+        frames = spark.read.parquet(f"{out}/snapshots/upto={base}").unionByName(frames)
+    return frames.groupBy("window_start", "incident_zip").agg(
+        F.sum("closures").alias("closures"), F.sum("job_time_sum").alias("job_time_sum"),
+        F.sum("job_time_n").alias("job_time_n"))
+
+
 def hourly_closures_stream(spark: SparkSession, requests_path: str, zip_areas: DataFrame, output_dir: str,
                            checkpoint: str, late_after_days: int = LATE_AFTER_DAYS, available_now: bool = True,
-                           processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Closures per UTC hour and zip from the request stream, with late rows set aside.
 
     A row is late when it was loaded more than ``late_after_days`` after the end of
@@ -68,8 +95,12 @@ def hourly_closures_stream(spark: SparkSession, requests_path: str, zip_areas: D
     else has arrived, so the result is the same for any batching or arrival order.
     Each micro-batch writes its late rows to ``<output_dir>/late`` and its per
     (hour, zip) partial sums to ``<output_dir>/partials``, in folders named by the
-    batch id (a replayed batch overwrites its own folder).
-    :func:`hourly_closures_result` merges the partial sums.
+    batch id (a replayed batch overwrites its own folder).  Every ``compact_every``
+    batches the window state is folded into ``<output_dir>/snapshots/upto=<batch>``
+    (the previous snapshot plus the newer batch folders), so reading the totals
+    never has to merge more than ``compact_every`` batch folders.  Snapshots are
+    derived from immutable folders, so a replayed batch rebuilds the same one.
+    :func:`hourly_closures_result` returns the totals.
     """
     raw = stream_parquet(spark, requests_path, SERVICE_REQUESTS_SCHEMA, max_files_per_trigger)
     cleaned = requests.clean(raw, zip_areas)
@@ -84,17 +115,20 @@ def hourly_closures_stream(spark: SparkSession, requests_path: str, zip_areas: D
          .agg(F.count(F.lit(1)).alias("closures"), F.sum("job_time").alias("job_time_sum"),
               F.count("job_time").alias("job_time_n"))
          .write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            session = batch.sparkSession
+            (_sums(session, out, upto=batch_id, before=batch_id)
+             .write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}"))
 
     writer = cleaned.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time).start()
 
 
 def hourly_closures_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Merge the per-batch partial sums into closures and mean days to close per (hour, zip)."""
-    partials = spark.read.parquet(f"{output_dir.rstrip('/')}/partials")
-    return (partials.groupBy("window_start", "incident_zip")
-            .agg(F.sum("closures").alias("closures"),
-                 (F.sum("job_time_sum") / F.sum("job_time_n")).alias("avg_job_time")))
+    """Closures and mean days to close per (hour, zip): the newest snapshot plus later batches."""
+    return (_sums(spark, output_dir.rstrip("/"))
+            .select("window_start", "incident_zip", "closures",
+                    (F.col("job_time_sum") / F.col("job_time_n")).alias("avg_job_time")))
 
 
 def hourly_closures_late(spark: SparkSession, output_dir: str) -> DataFrame:

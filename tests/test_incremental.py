@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from areametrics.functions.times import utc_hour_start
 from areametrics.operators.upsert import merge_into, read_state
 from areametrics.plans import permits, requests, valuation
 from areametrics.sources.tables import load_table
@@ -83,15 +84,25 @@ def test_hourly_closures_stream_matches_rule(spark, sf_tiny):
     work = tempfile.mkdtemp(prefix="stream-hourly-")
     raw = load_table(spark, sf_tiny, "service_requests")
     zips = load_table(spark, sf_tiny, "zip_areas")
-    parts = _split(spark, raw, work, 2, "unique_key")
+    parts = _split(spark, raw, work, 5, "unique_key")
     inbox = os.path.join(work, "inbox")
     os.makedirs(inbox)
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     for i, part in enumerate(parts):
         for f in _files(part):
             os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
-        request_streams.hourly_closures_stream(spark, inbox, zips, out, ck).awaitTermination()
+        request_streams.hourly_closures_stream(spark, inbox, zips, out, ck, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=1", "upto=3"]
     got = request_streams.hourly_closures_result(spark, out)
+    whole = requests.clean(raw, zips)
+    on_time = whole.where(requests.hours_late(F.col("closed_date"), F.col("loaded_at")) <= 0)
+    expected = on_time.groupBy(utc_hour_start(F.col("closed_date")).alias("window_start"), "incident_zip").agg(
+        F.count(F.lit(1)).alias("closures"), F.avg("job_time").alias("avg_job_time"))
+    key = ["window_start", "incident_zip"]
+    assert got.count() == expected.count()
+    assert got.join(expected, key).where(
+        (got["closures"] != expected["closures"])
+        | (F.abs(got["avg_job_time"] - expected["avg_job_time"]) > 1e-9)).count() == 0
     late = request_streams.hourly_closures_late(spark, out)
     cleaned = requests.clean(raw, zips)
     assert got.agg(F.sum("closures")).first()[0] + late.count() == cleaned.count()
