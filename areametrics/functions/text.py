@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from areametrics.functions.columns import as_col
 
+# Patterns end in \z (the very end of the text); a plain $ would also accept a
+# trailing line break.
+
 # Substring rules for permit job descriptions, in match order, with the tag each
 # produces.  The three RENVOA* spellings are kept as the source data dictionary
 # has them, so correctly spelt "RENOVATION" gets no tag.
@@ -41,8 +44,8 @@ def canonical_text(c: Column | str) -> Column:
 
 def lenient_int(c: Column | str) -> Column:
     """Text to int after removing one trailing ``.digits`` fraction; NULL unless only digits remain."""
-    stripped = F.regexp_replace(as_col(c), r"\.\d+$", "")
-    return F.when(stripped.rlike(r"^\d+$"), stripped.try_cast("int"))
+    stripped = F.regexp_replace(as_col(c), r"\.\d+\z", "")
+    return F.when(stripped.rlike(r"^\d+\z"), stripped.try_cast("int"))
 
 
 def parse_currency(c: Column | str, symbol: str = "$") -> Column:
@@ -51,7 +54,7 @@ def parse_currency(c: Column | str, symbol: str = "$") -> Column:
     ``$$5$`` gives 5.0; ``$1,200.00``, ``-$5`` and NULL give NULL.
     """
     stripped = F.btrim(as_col(c), F.lit(symbol))
-    return F.when(stripped.rlike(r"^-?\d+(\.\d+)?$"), stripped.try_cast("double"))
+    return F.when(stripped.rlike(r"^-?\d+(\.\d+)?\z"), stripped.try_cast("double"))
 
 
 def keyword_tags(c: Column | str, rules: Sequence[tuple[str, str]] = DEFAULT_KEYWORD_RULES) -> Column:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from areametrics.functions.columns import as_col
 
-US_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
-US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
+# Exact patterns; \z is the very end of the text (a plain $ would also accept a
+# trailing line break).
+US_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)\z"
+US_DATE = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 
 def _substring_int(c: Column, pos: int, length: int) -> Column:

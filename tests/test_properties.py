@@ -54,3 +54,64 @@ def test_average_percent_rank_matches_definition(spark, values):
         ties = sum(1 for x in present if x == v)
         expected = (below + (ties + 1) / 2) / len(present)
         assert math.isclose(got[i], expected, rel_tol=1e-12)
+
+
+def _py_timestamp(text):
+    import datetime as dt
+    import re
+    if text is None or not re.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)", text, flags=re.ASCII):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p")
+    except ValueError:
+        return None
+
+
+timestamp_text = st.builds(
+    lambda mo, d, y, h, mi, s, ap, pad: (f"{mo:02d}" if pad else str(mo)) + f"/{d:02d}/{y} {h:02d}:{mi:02d}:{s:02d} {ap}",
+    st.integers(0, 13), st.integers(0, 32), st.integers(1999, 2021), st.integers(0, 13), st.integers(0, 60),
+    st.integers(0, 60), st.sampled_from(["AM", "PM", "am", "XM"]), st.booleans())
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(timestamp_text, timestamp_text.map(lambda t: t + "\n"), st.text(max_size=12),
+                                st.none()), min_size=1, max_size=30))
+def test_timestamp_parsing_matches_strict_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from areametrics.functions.times import parse_us_timestamp, us_timestamp_year
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    rows = df.select("id", F.unix_seconds(parse_us_timestamp("t")).alias("s"),
+                     us_timestamp_year("t").alias("y")).collect()
+    import calendar
+    for r in rows:
+        expected = _py_timestamp(texts[r.id])
+        if expected is None:
+            assert r.s is None and r.y is None, texts[r.id]
+        else:
+            assert r.s == calendar.timegm(expected.timetuple()) and r.y == expected.year, texts[r.id]
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.from_regex(r"\$*-?\$?[0-9,]{0,6}(\.[0-9]{0,3})?\$*", fullmatch=True),
+                                st.from_regex(r"[0-9]{1,6}(\.[0-9])?\n", fullmatch=True),
+                                st.text(max_size=8), st.none()), min_size=1, max_size=30))
+def test_currency_and_zip_parsing_match_python(spark, texts):
+    import re
+
+    from areametrics.functions.text import lenient_int, parse_currency
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    rows = df.select("id", parse_currency("t").alias("c"), lenient_int("t").alias("z")).collect()
+    for r in rows:
+        text = texts[r.id]
+        money = None
+        if text is not None:
+            core = text.strip("$")
+            if re.fullmatch(r"-?\d+(\.\d+)?", core, flags=re.ASCII):
+                money = float(core)
+        zip_value = None
+        if text is not None:
+            stripped = re.sub(r"\.\d+\Z", "", text, flags=re.ASCII)
+            if re.fullmatch(r"\d+", stripped, flags=re.ASCII) and int(stripped) <= 2**31 - 1:
+                zip_value = int(stripped)
+        assert r.c == money and r.z == zip_value, text
