@@ -25,6 +25,7 @@ from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, pars
 from areametrics.functions.times import parse_us_date
 from areametrics.operators.aggregates import best_per_key, counts_per_column, period_deltas, pivot_periods
 from areametrics.operators.filters import first_failure
+from areametrics.operators.joins import join_splitting_hot_keys
 from areametrics.operators.geo import (KEY_X, KEY_Y, distinct_points, key_coordinates, nearest_by_key,
                                       nearest_within, round_coordinates, with_point_key)
 from areametrics.operators.tiers import TIER_LABELS, tier_by_rank
@@ -99,15 +100,16 @@ def nearest_centroids(points: DataFrame, zip_areas: DataFrame, radius_miles: flo
 def geocode(cleaned: DataFrame, zip_areas: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
     """Every permit with ``zip1``/``zip2``; each distinct rounded point is matched once.
 
-    Rows and points share integer point keys, so the distinct points, their ranking
-    and the join back to the rows use one partitioning: the point side is shuffled
-    once, and the permit rows once for the join.
+    Rows and points share integer point keys, so the distinct points and their
+    ranking use one partitioning.  The join back to the rows splits points that hold
+    a large share of the permits (a busy building) over several tasks.
     """
     rounded = with_point_key(round_coordinates(cleaned))
     points = (rounded.where(F.col(KEY_X).isNotNull() & F.col(KEY_Y).isNotNull())
               .groupBy(KEY_X, KEY_Y).agg(F.count(F.lit(1)).alias("_rows")))
     zips = nearest_by_key(points, zip_areas, radius_miles, k=2, out_dist=None)
-    return rounded.join(zips, [KEY_X, KEY_Y], "left").select(*GEOCODED_COLUMNS)
+    joined = join_splitting_hot_keys(rounded, zips, [KEY_X, KEY_Y], points, "_rows")
+    return joined.select(*GEOCODED_COLUMNS)
 
 
 def match_counts(geocoded: DataFrame) -> DataFrame:

@@ -57,3 +57,23 @@ def test_hot_zip_cleans_and_ranks_the_same(spark, sf_small):
         return (sorted(requests.top_complaints(cleaned).collect(), key=repr),
                 sorted(requests.latest_state(skewed).collect(), key=repr))
     assert run() == _with_conf(spark, SKEW_CONF, run)
+
+
+def test_hot_key_rows_are_spread_over_tasks(spark):
+    from areametrics.operators.joins import join_splitting_hot_keys
+    # made-up rows: key 1 holds most of them
+    rows = spark.createDataFrame([(1, i) for i in range(2000)] + [(k, 0) for k in range(2, 12)], "k int, v int")
+    lookup = spark.createDataFrame([(k, f"z{k}") for k in range(1, 12)], "k int, zip string")
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+
+    def run():
+        joined = join_splitting_hot_keys(rows, lookup, ["k"], counts, "n", salts=8)
+        tagged = joined.withColumn("_task", F.spark_partition_id())
+        spread = tagged.where(F.col("k") == 1).select("_task").distinct().count()
+        return spread, sorted(joined.collect(), key=repr)
+    spread, result = _with_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                                        "spark.sql.autoBroadcastJoinThreshold": "-1",
+                                        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}, run)
+    assert spread > 1
+    plain = sorted(rows.join(lookup, "k", "left").collect(), key=repr)
+    assert result == plain
