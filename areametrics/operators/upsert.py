@@ -70,8 +70,12 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequen
         buckets = int(stored_count.strip())
     incoming = updates.withColumn(BUCKET, _bucket_of(keys, buckets))
     touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        # nothing to merge: the table stays as it is
+        current = read_state(spark, table)
+        return current.select(*columns) if current is not None else updates.limit(0)
     combined = incoming
-    if exists and touched:
+    if exists:
         stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         combined = stored.unionByName(incoming)
     merged = best_per_key(combined, [*keys, BUCKET], rank, pick=pick, columns=[*columns, BUCKET])

@@ -156,3 +156,13 @@ def test_merge_rewrites_only_touched_buckets(spark, sf_tiny):
     changed = [d for d in after if after[d] != before.get(d)]
     assert len(changed) == 1 and set(after) == set(before)
     assert state.count() == raw.select("unique_key").distinct().count()
+
+
+def test_empty_merge_leaves_table_unchanged(spark, sf_tiny):
+    work = tempfile.mkdtemp(prefix="empty-merge-")
+    table = os.path.join(work, "state")
+    raw = load_table(spark, sf_tiny, "service_requests").select(*requests.RAW_COLUMNS)
+    rank = [F.col("loaded_at")]
+    assert merge_into(spark, table, raw.limit(0), ["unique_key"], rank).count() == 0
+    first = merge_into(spark, table, raw, ["unique_key"], rank).count()
+    assert merge_into(spark, table, raw.limit(0), ["unique_key"], rank).count() == first
