@@ -115,3 +115,41 @@ def test_currency_and_zip_parsing_match_python(spark, texts):
             if re.fullmatch(r"\d+", stripped, flags=re.ASCII) and int(stripped) <= 2**31 - 1:
                 zip_value = int(stripped)
         assert r.c == money and r.z == zip_value, text
+
+
+value_row = st.fixed_dictionaries({
+    "bble": st.sampled_from(["1000010001", "1000010001E", "100001000", None]),
+    "taxclass": st.sampled_from(["1", "2A", "4", "3", "null", "R4", "B2", None]),
+    "fullval": st.one_of(st.none(), st.sampled_from([0, 9_999, 10_000, 500_000, 1_000_000_000, 1_000_000_001])),
+    "year": st.sampled_from(["2010/11", "2018/19", "FINAL", "null", None, "2019/20"]),
+    "postcode": st.sampled_from(["10001", "1 ELM ST", "0", None, "10001-0001"]),
+})
+
+
+@SETTINGS
+@given(rows=st.lists(value_row, min_size=1, max_size=25))
+def test_valuation_clean_and_rejects_partition_the_input(spark, rows):
+    from areametrics.plans import valuation
+    from tests.builders import values_df
+    raw = values_df(spark, rows)
+    kept = valuation.clean(raw).count()
+    reasons = [r.reason for r in valuation.rejects(raw).collect()]
+    assert kept + len(reasons) == len(rows)
+    excluded = {"null", "R4", "B1", "B2", "S1", "S2", "3", "4"}
+
+    def first_reason(r):
+        if r["bble"] is None or len(r["bble"]) != 10:
+            return "key_length"
+        if r["taxclass"] is None or r["taxclass"] in excluded:
+            return "taxclass"
+        if r["fullval"] is None or not 10_000 <= r["fullval"] <= 1_000_000_000:
+            return "value_range"
+        if r["year"] is None or r["year"] in ("FINAL", "null"):
+            return "year_label"
+        if r["postcode"] is None or len(r["postcode"]) != 5:
+            return "postcode_length"
+        return None
+    expected = sorted(x for x in (first_reason({**{"bble": "1000010001", "taxclass": "1", "fullval": 100_000,
+                                                    "postcode": "10001", "year": "2010/11"}, **r}) for r in rows)
+                      if x is not None)
+    assert sorted(reasons) == expected
