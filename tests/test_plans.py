@@ -52,3 +52,14 @@ def test_filters_reach_the_scans(spark, sf_tiny):
     assert "IsNotNull(closed_date)" in plan and "IsNotNull(incident_zip)" in plan
     plan = _plan(valuation.valuation_growth_by_zip(spark, sf_tiny))
     assert "GreaterThanOrEqual(fullval,10000)" in plan and "IsNotNull(taxclass)" in plan
+
+
+def test_geocoding_shuffles_points_once_and_salts_the_join_back(spark, sf_tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(permits.nearest_zip_centroids(spark, sf_tiny))
+        assert plan.count("Exchange hashpartitioning") == 1
+        plan = _plan(permits.permits_geocoded(spark, sf_tiny))
+        assert "_salt" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
