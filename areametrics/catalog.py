@@ -43,6 +43,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "requests_stream_clean": request_streams.requests_stream_clean,
     "requests_stream_latest_state": request_streams.requests_stream_latest_state,
     "requests_stream_hourly_closures": request_streams.requests_stream_hourly_closures,
+    "requests_stream_daily_surges": request_streams.requests_stream_daily_surges,
     # building permits
     "permits_load": permits.permits_load,
     "permits_clean": permits.permits_clean,

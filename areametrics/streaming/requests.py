@@ -160,6 +160,14 @@ def requests_stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFr
     return state.select(*requests.RAW_COLUMNS)
 
 
+def requests_stream_daily_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily-count stream over the request table to completion; return the surging zip-days."""
+    out, ck = fresh_path(spark, "requests-daily"), fresh_path(spark, "requests-daily-ck")
+    daily_counts_stream(spark, _requests_path(tables_dir), load_table(spark, tables_dir, "zip_areas"), out, ck
+                        ).awaitTermination()
+    return daily_surges_result(spark, out)
+
+
 def requests_stream_hourly_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly-closures stream over the request table to completion; return the totals."""
     out, ck = fresh_path(spark, "requests-hourly"), fresh_path(spark, "requests-hourly-ck")
@@ -173,6 +181,7 @@ def requests_stream_hourly_closures(spark: SparkSession, tables_dir: str) -> Dat
 
 REQUESTS_STREAM_CLEAN_SQL = requests.REQUESTS_CLEAN_SQL
 REQUESTS_STREAM_LATEST_STATE_SQL = requests.REQUESTS_LATEST_STATE_SQL
+REQUESTS_STREAM_DAILY_SURGES_SQL = requests.REQUESTS_DAILY_SURGES_SQL
 REQUESTS_STREAM_HOURLY_CLOSURES_SQL = "WITH" + requests._CLEAN_CTES + f""",
 hours AS (SELECT *, date_trunc('hour', closed_date) AS window_start FROM clean)
 SELECT window_start, incident_zip, count(*) AS closures, avg(job_time) AS avg_job_time FROM hours
