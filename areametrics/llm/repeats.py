@@ -29,8 +29,8 @@ LENGTH = 200
 GRAM = 32
 #: A shard sorts about this many spans; an anchor with more is split.
 SHARD_SPANS = 3000
-#: Spans are broadcast to the documents up to this many rows, and joined by a shuffle beyond.
-MOST_BROADCAST_ROWS = 3_000_000
+#: Spans are broadcast to the documents up to this many, and joined by a shuffle beyond.
+MOST_BROADCAST_SPANS = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -154,6 +154,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     all_anchors = written(texts.select(*of, find("text").alias("a")).select(
         *of, F.inline(F.arrays_zip("a.anchor", "a.span", "a.lo", "a.hi"))), "anchors")
     again = all_anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    again = written(again, "repeated-anchors")  # a join of two plain tables can split the rows of a frequent anchor
     shared = written(all_anchors.join(again, "anchor", "left_semi"), "shared-anchors")
     spans = written(shared.groupBy("anchor", "span").agg(
         F.count("*").alias("times"), F.min(F.struct(*of, "lo", "hi")).alias("at")), "spans")
@@ -170,7 +171,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = F.transform(F.array(F.col("text").cast("binary")), lambda b: F.transform("edges", lambda e: F.struct(
         e["lo"].alias("lo"), e["shard"].alias("shard"), e["split"].alias("split"),
         F.substring(b, e["lo"] + 1, e["hi"] - e["lo"] + length).alias("bytes"))))[0]
-    dealt = texts.join(_small(written(edges, "edges")), of).select(*of, F.explode(cut).alias("e")).select(*of, "e.*")
+    dealt = texts.join(_small(written(edges, "edges"), "edges"), of).select(*of, F.explode(cut).alias("e")).select(*of, "e.*")
     found = written(dealt.groupBy("shard", "split").applyInPandas(_repeats_in_shard(length), REPEATED), "repeats")
     inside = found.where("shard = -1").select(*of, "lo", (F.col("hi") + length).alias("hi"))
     merged = found.where("shard != -1").groupBy(F.pmod("fingerprint", F.lit(16 * shards))).applyInPandas(
@@ -178,9 +179,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.union(inside).union(merged)
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast if it has few rows."""
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table
+def _small(table: DataFrame, spans: str) -> DataFrame:
+    """A written table, marked for broadcast if it has few spans in its arrays ``spans``."""
+    total = table.agg(F.sum(F.size(spans))).first()[0] or 0
+    return F.broadcast(table) if total <= MOST_BROADCAST_SPANS else table
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -211,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_set(F.struct("lo", "hi")).alias("spans")), "removed")
     texts = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc"))
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return texts.join(_small(spans), of, "left").select(
+    return texts.join(_small(spans, "spans"), of, "left").select(
         "doc_id", F.pandas_udf(_cut, result)("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
