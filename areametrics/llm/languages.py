@@ -76,6 +76,8 @@ class LanguageModel:
         return sums.argmax(axis=1), 1 / (1 + np.exp(-(order[:, -1] - order[:, -2])))
 
     def predict(self, run: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not self.langs:
+            return np.full(len(run), UNKNOWN, dtype=object), np.zeros(len(run))
         grams, text = sequences(run, table)
         total = np.bincount(text, minlength=len(run))
         sums = np.column_stack([np.bincount(text, w[grams], minlength=len(run)) for w in self.weights.T]

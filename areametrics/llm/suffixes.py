@@ -22,6 +22,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     first = packed(data)
     order = np.argsort(first, kind="stable")
+    if len(data) and not data[-1]:  # the end sorts before a zero byte
+        order = np.lexsort((np.minimum(len(data) - np.arange(len(data)), 8), first))
     rank = np.empty(len(data), dtype=np.int64)
 
     def settle(places: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +35,9 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         several = np.bincount(group)[group] > 1
         return places[several], slots[several]
 
-    places, slots = settle(order, np.arange(len(data)), first[order])
+    short, start = np.minimum(len(data) - order, 8), first[order]
+    new = (start[1:] != start[:-1]) | (short[1:] != short[:-1])
+    places, slots = settle(order, np.arange(len(data)), np.concatenate((np.zeros(min(1, len(data)), int), np.cumsum(new))))
     sorted_bytes = 8
     while len(places):
         follow = places + sorted_bytes
@@ -70,8 +74,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, cou
         for table, stride in ((eight, 8), (padded, 1)):
             going = np.flatnonzero((there >= 0) & (n < most))
             while len(going):
-                same = table[here[going] + n[going]] == table[there[going] + n[going]]
-                going = going[same]
+                x, y = here[going] + n[going], there[going] + n[going]
+                going = going[(table[x] == table[y]) & (np.maximum(x, y) + stride <= len(data))]
                 n[going] += stride
                 going = going[n[going] < most]
         n = np.minimum(n, most)

@@ -20,8 +20,9 @@ from areametrics.llm.tables import is_held_out, read
 #: At most so many labelled rows of each class are learned from, chosen by a hash of the id.
 SAMPLE_ROWS = 3000
 SHORTEST, LONGEST = 4, 12
-#: Terms of at least one of these lengths may have one edit: the first at which hardly a clean text has such a word.
-FUZZY_LENGTHS, MOST_CHANCE_HITS = (5, 7, 9), 0.002
+#: Terms of at least one of these lengths may have one edit: the first at which hardly a clean text has such a
+#: word.  The last is longer than any term.
+FUZZY_LENGTHS, MOST_CHANCE_HITS = (5, 7, 9, LONGEST + 1), 0.002
 #: A misspelled hit counts for a little less than an exact one.
 FUZZY_WEIGHT = 0.8
 #: A hit with quotation marks within so many characters on either side is a quotation, and weighs less.
@@ -169,7 +170,7 @@ def learn_terms(sample: DataFrame, most_candidates: int = 5000) -> list[str]:
     if not bad or not good:
         return []
     seen = sample.select("doc_id", "toxic", F.explode(_stems(F.col("text"))).alias("stem"))
-    rare = F.col("bad") / bad >= 20 * (F.col("good") + 0.5) / good
+    rare = F.col("bad") / bad >= 100 * (F.col("good") + 0.5) / good
     candidates = seen.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where(
         (F.col("bad") >= 6) & rare).orderBy(F.desc("bad"), "stem").limit(most_candidates)
     rows = seen.where("toxic = 1").join(F.broadcast(candidates), "stem").groupBy("stem", "good").agg(
@@ -207,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
         sample.unpersist()
     n, y = np.array([r["n"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float)
     chance = (n[y == 0, :, 2] > 0).mean(axis=0)
-    use = int(np.flatnonzero(chance <= MOST_CHANCE_HITS)[0]) if (chance <= MOST_CHANCE_HITS).any() else len(automata) - 1
+    use = int(np.flatnonzero(chance <= MOST_CHANCE_HITS)[0])
     x = np.log1p(n[:, use] @ np.array([1, QUOTE_WEIGHT, FUZZY_WEIGHT]))
     return ToxicityModel(automata[use], tuple(terms), tuple(_logistic(np.column_stack((np.ones(len(y)), x)), y)))
 
