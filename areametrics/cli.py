@@ -17,6 +17,7 @@ import json
 import sys
 
 from areametrics.session import build_session
+from areametrics.sources.files import write_csv
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,7 +106,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "permits-load":
         profile = permits.run_load(spark, args.filings, args.output)
         print(json.dumps(profile["ranges"], default=str))
-        profile["category_counts"].orderBy("column", "value").show(1000, truncate=False)
+        counts = f"{args.output.rstrip('/')}_category_counts"
+        write_csv(profile["category_counts"], counts, order_by=["column", "value"])
+        print(f"category counts: {counts}")
     elif args.job == "permits-clean":
         permits.run_clean(spark, args.loaded, args.output, args.coordinates, args.rejects)
     elif args.job == "permits-geocode":

@@ -38,10 +38,13 @@ def round_coordinates(df: DataFrame, lon: str = "longitude", lat: str = "latitud
 
 
 def with_point_key(df: DataFrame, lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> DataFrame:
-    """Add integer point keys: coordinates (already rounded to ``scale`` decimals) times 10^scale."""
+    """Add integer point keys: coordinates (already rounded to ``scale`` decimals) times 10^scale.
+
+    NaN, infinite and far too large coordinates have no key, as NULL has none.
+    """
     factor = float(10 ** scale)
-    return df.withColumns({KEY_X: F.round(F.col(lon) * factor).cast("long"),
-                           KEY_Y: F.round(F.col(lat) * factor).cast("long")})
+    return df.withColumns({KEY_X: F.round(F.col(lon) * factor).try_cast("long"),
+                           KEY_Y: F.round(F.col(lat) * factor).try_cast("long")})
 
 
 def key_coordinates(lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> list[Column]:

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areametrics.operators.lookups import broadcast_if_small
 
 TIER_LABELS: tuple[str, str, str, str] = ("poor", "fair", "good", "excellent")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -77,7 +76,7 @@ def _tier_with_cuts(df: DataFrame, value: str, cuts: DataFrame, by: Sequence[str
                     labels: Sequence[str], null_label) -> DataFrame:
     v = F.col(value)
     if by:
-        joined = df.join(broadcast_if_small(cuts), list(by), "left")
+        joined = df.join(cuts, list(by), "left")
         conds = [v < F.col(f"c{int(q * 100)}") for q in QUARTILES]
         return joined.withColumn(name, _label(conds, labels, null_label, v)).drop("c25", "c50", "c75")
     # One scalar subquery returning all cuts as a struct: it is planned once and

@@ -1,90 +1,79 @@
 """Keyed upserts into a Parquet state table, without a table format.
 
-The state table is Parquet partitioned by a hash bucket of the key::
-
-    <table>/_bucket=0/part-*.parquet
-    <table>/_bucket=1/part-*.parquet
-    ...
-
-A merge hashes the incoming keys, reads only the buckets they fall into, keeps one
-winning row per key with :func:`areametrics.operators.aggregates.best_per_key` (an
-order-independent aggregate) and rewrites just those buckets with a dynamic
-partition overwrite.  The work per merge therefore grows with the touched buckets,
-not with the whole table.  The merged rows are staged under the shared folder first,
-because Spark cannot overwrite a path it is reading in the same job.
-
-Merging is idempotent and commutative: re-applying rows changes nothing, and the
-result does not depend on batch boundaries or order.  So if a job stops while
-buckets are being replaced, running the same merge again completes it without
-duplicates.
+A state table is a folder of immutable parts.  A merge adds one small part with the winning row of
+each incoming key; reading the table picks the winners over all parts.  Picking is idempotent and
+does not depend on order, so parts may overlap, and a merge that is run again changes nothing.
+
+A part counts once Spark has completed it with its ``_SUCCESS`` marker.  A job that stops halfway leaves an
+uncounted folder and every stored row where it was.  When enough parts of one level have come
+together they are folded into a single part of the next level, so each row is rewritten a few times
+at most.  A small file then names the parts that the new one stands for; they are no longer
+read, and :func:`superseded_parts` lists them for removal once no reader needs them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areametrics.operators.aggregates import best_per_key
-from areametrics.session import fresh_path, path_exists, read_text_file, write_text_file
+from areametrics.session import list_folders, path_exists, read_text_file, write_text_file
 
-BUCKET = "_bucket"
-BUCKETS_FILE = "_buckets"
-DEFAULT_BUCKETS = 64
+#: So many parts of one level are folded into one of the next.
+FOLD_PARTS = 8
 
 
-def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _parts(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
+    """Names of the parts to read, and of complete parts that others stand for."""
+    complete = [p for p in sorted(list_folders(spark, table))
+                if p.startswith("level") and path_exists(spark, f"{table}/{p}/_SUCCESS")]
+    replaced = {old for p in complete if not p.startswith("level0-")
+                for old in (read_text_file(spark, f"{table}/_{p}.replaces") or "").split()}
+    return [p for p in complete if p not in replaced], [p for p in complete if p in replaced]
 
 
-def read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    """The state table without its bucket column, or None when it does not exist yet."""
-    if not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table).drop(BUCKET)
+def superseded_parts(spark: SparkSession, table: str) -> list[str]:
+    """Paths of parts that are no longer read."""
+    table = table.rstrip("/")
+    return [f"{table}/{p}" for p in _parts(spark, table)[1]]
+
 
+def read_state(spark: SparkSession, table: str, keys: Sequence[str], rank: Sequence[Column],
+               pick: str = "max") -> DataFrame | None:
+    """The winning row of each key, or None when the table does not exist yet."""
+    table = table.rstrip("/")
+    parts, _ = _parts(spark, table)
+    return _winners(spark, table, parts, keys, rank, pick) if parts else None
 
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+def _winners(spark: SparkSession, table: str, parts: list[str], keys: Sequence[str], rank: Sequence[Column],
+             pick: str) -> DataFrame:
+    rows = spark.read.parquet(*[f"{table}/{p}" for p in parts])
+    return best_per_key(rows, keys, rank, pick=pick, columns=rows.columns)
 
 
 def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str],
-               rank: Sequence[Column], pick: str = "max", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               rank: Sequence[Column], pick: str = "max", fold_parts: int = FOLD_PARTS) -> DataFrame:
     """Upsert ``updates`` into the state table at ``table``; returns the whole table.
 
-    The returned DataFrame reads the table as it stands after this merge; read the
-    table again after later merges, which replace the files of the buckets they touch.
-
-    For each key the row with the greatest (``pick='max'``) or least ``rank`` tuple
-    wins, ties broken by the remaining columns.  ``buckets`` fixes the hash layout of
-    a new table; an existing table keeps the bucket count it was created with.
+    For each key the row with the greatest (``pick='max'``) or least ``rank`` tuple wins, ties broken
+    by the remaining columns.  Every merge into a table must use the same keys, rank and pick.
     """
     table = table.rstrip("/")
-    columns = updates.columns
-    exists = path_exists(spark, table)
-    stored_count = read_text_file(spark, f"{table}/{BUCKETS_FILE}") if exists else None
-    if stored_count:
-        buckets = int(stored_count.strip())
-    incoming = updates.withColumn(BUCKET, _bucket_of(keys, buckets))
-    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        # nothing to merge: the table stays as it is
-        current = read_state(spark, table)
-        return current.select(*columns) if current is not None else updates.limit(0)
-    combined = incoming
-    if exists:
-        stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-        combined = stored.unionByName(incoming)
-    merged = best_per_key(combined, [*keys, BUCKET], rank, pick=pick, columns=[*columns, BUCKET])
-    staged = fresh_path(spark, "upsert-stage")
-    # rebalance by bucket: each bucket is written by as few tasks as its size needs
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staged)
-    (spark.read.parquet(staged).select(*columns, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
-    _remove(spark, staged)
-    if not stored_count:
-        write_text_file(spark, f"{table}/{BUCKETS_FILE}", str(buckets))
-    return spark.read.parquet(table).select(*columns)
+    best_per_key(updates, keys, rank, pick=pick, columns=updates.columns).write.parquet(_new_part(table, 0))
+    parts, _ = _parts(spark, table)
+    level = 0
+    while len(full := [p for p in parts if p.startswith(f"level{level}-")]) >= fold_parts:
+        level += 1
+        folded = _new_part(table, level)
+        _winners(spark, table, full, keys, rank, pick).write.parquet(folded)
+        name = folded.rpartition("/")[2]
+        write_text_file(spark, f"{table}/_{name}.replaces", "\n".join(full))
+        parts = [p for p in parts if p not in full] + [name]
+    return _winners(spark, table, parts, keys, rank, pick).select(*updates.columns)
+
+
+def _new_part(table: str, level: int) -> str:
+    return f"{table}/level{level}-{uuid.uuid4().hex}"

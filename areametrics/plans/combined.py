@@ -38,7 +38,7 @@ def permit_activity(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) ->
     return (geocoded.withColumn("year", F.year("permitted_date")).where(F.col("year").isin(list(years)))
             .groupBy(F.col("zip1").alias("zip"), "year")
             .agg(F.count_distinct("job_num").alias("permit_jobs"),
-                 F.sum(F.col("initial_cost").cast("decimal(38,6)")).cast("double").alias("permit_cost")))
+                 permits.total_money(F.col("initial_cost")).alias("permit_cost")))
 
 
 def value_activity(measures: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -69,10 +69,10 @@ def borough_year_summary(zip_areas: DataFrame, cleaned_requests: DataFrame, geoc
            .groupBy("boro", "year").agg(F.sum("requests").alias("requests")))
     jobs = (geocoded.withColumn("year", F.year("permitted_date")).where(F.col("year").isin(list(years)))
             .groupBy(F.col("zip1").alias("zip"), "year", "job_num")
-            .agg(F.sum(F.col("initial_cost").cast("decimal(38,6)")).alias("cost"))
+            .agg(permits.total_money(F.col("initial_cost")).alias("cost"))
             .join(zip_boro, "zip")
             .groupBy("boro", "year").agg(F.count_distinct("job_num").alias("permit_jobs"),
-                                         F.sum("cost").cast("double").alias("permit_cost")))
+                                         permits.total_money(F.col("cost")).alias("permit_cost")))
     vals = (merged_values.where(F.col("fiscal_year").isin(list(years)))
             .groupBy("boro", F.col("fiscal_year").alias("year"))
             .agg(F.count(F.lit(1)).alias("parcels"), F.sum("fullval").alias("market_value")))

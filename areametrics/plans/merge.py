@@ -50,7 +50,7 @@ def permits_zip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return permit_zip_summary(geocoded)
 
 
-def zip_profile_report(spark: SparkSession, tables_dir: str, match_borough: bool = False) -> DataFrame:
+def zip_profile_report(spark: SparkSession, tables_dir: str, match_borough: bool = True) -> DataFrame:
     zip_areas = load_table(spark, tables_dir, "zip_areas")
     measures = valuation.parcel_measures(valuation.panel(valuation.clean(
         load_table(spark, tables_dir, "property_values"))))
@@ -102,6 +102,6 @@ SELECT b.boro, b.boro_name, b.postcode, b.avg_growth, b.categorization, """
                    + ", ".join(f's."{c}"' for c in _SUMMARY_COLS) + ", "
                    + ", ".join(f'w."{y}_job_time"' for y in requests.REPORT_YEARS) + """
 FROM by_zip b
-LEFT JOIN yearly y ON y.postcode = b.postcode
+LEFT JOIN yearly y ON y.postcode = b.postcode AND y.boro = b.boro
 LEFT JOIN summary s ON s.zip1 = b.postcode
 LEFT JOIN wide_completion w ON w.zip = b.postcode""")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, parse_currency
@@ -149,8 +149,15 @@ def _with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("permitted_date"))
 
 
-def _money(c: str = "initial_cost"):
-    return F.col(c).cast("decimal(38,6)")
+#: Amounts from here on are summed as doubles: so many digits would overflow an exact sum.
+EXACT_BELOW = 1e15
+
+
+def total_money(c: Column) -> Column:
+    """Sum of ``c`` as a double, exact and independent of the rows' order for amounts below 1e15."""
+    exact = F.sum(F.when(F.abs(c) < EXACT_BELOW, c).try_cast("decimal(38,6)")).cast("double")
+    large = F.sum(F.when(F.abs(c) >= EXACT_BELOW, c))
+    return F.coalesce(exact + large, exact, large)
 
 
 def job_count_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -163,15 +170,15 @@ def job_count_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -
 
 def cost_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Total cost of every document row per (zip1, job type) and year, with yearly deltas."""
-    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", _money(), years,
-                         agg=lambda c: F.sum(c).cast("double"))
+    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", F.col("initial_cost"), years,
+                         agg=total_money)
     return period_deltas(wide, years)
 
 
 def avg_cost_deltas(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Mean document cost per (zip1, job type) and year, with yearly deltas."""
-    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", _money(), years,
-                         agg=lambda c: F.avg(c).cast("double"))
+    wide = pivot_periods(_with_year(geocoded), ["zip1", "job_type"], "year", F.col("initial_cost"), years,
+                         agg=lambda c: F.try_divide(total_money(c), F.count(c)))
     return period_deltas(wide, years)
 
 
@@ -182,7 +189,7 @@ def cost_tiers(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS, null_la
     is built last, so a cell that exists only after the pivot still gets its tier.
     """
     cells = (_with_year(geocoded).groupBy("zip1", "year")
-             .agg(F.sum(_money()).cast("double").alias("cost")))
+             .agg(total_money(F.col("initial_cost")).alias("cost")))
     tiered = tier_by_rank(cells, "cost", by=["year"], labels=TIER_LABELS)
     per_year = tiered.groupBy("zip1").agg(
         *[F.max(F.when(F.col("year") == y, F.col("cost"))).alias(str(y)) for y in years],
@@ -233,9 +240,14 @@ def approx_distinct_jobs(geocoded: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def floor_area_by_occupancy(geocoded: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Per zip, proposed occupancy code and permit year: distinct jobs, documents with a
-    floor area, and the total and mean construction floor area of those documents."""
+    floor area, and the total and mean construction floor area of those documents.
+
+    Rows with the same job and document number are copies of one document; the one with the
+    largest area, then the latest date, counts."""
     area = F.col("construction_area")
-    return (_with_year(geocoded).where(F.col("year").isin(list(years)))
+    fields = F.struct("construction_area", "permitted_date", "zip1", "proposed_occup_code")
+    documents = geocoded.groupBy("job_num", "doc_num").agg(F.max(fields).alias("d")).select("job_num", "d.*")
+    return (_with_year(documents).where(F.col("year").isin(list(years)))
             .groupBy("zip1", "proposed_occup_code", "year")
             .agg(F.count_distinct("job_num").alias("jobs"), F.count(area).alias("documents_with_area"),
                  F.sum(area).alias("total_area"), F.avg(area).alias("avg_area")))
@@ -383,8 +395,7 @@ def run_current_documents(spark: SparkSession, filings_path: str, table: str, fm
     """Upsert re-exported filings into the permit document table at ``table``.
 
     One row per (job_num, doc_num): the version with the latest action date wins.  Only
-    the key-hash buckets the input touches are rewritten, and the merge is idempotent,
-    so reruns and repeated inputs change nothing.
+    the incoming rows are written, and the merge is idempotent, so reruns and repeated inputs change nothing.
     """
     from areametrics.operators.upsert import merge_into
     raw = read_raw(spark, filings_path, PERMIT_FILINGS_SCHEMA, fmt).select(*RAW_COLUMNS)
@@ -574,4 +585,7 @@ PERMITS_FLOOR_AREA_BY_OCCUPANCY_SQL = "WITH" + _GEO_CTES + """
 SELECT zip1, proposed_occup_code, year, count(DISTINCT job_num) AS jobs,
        count(construction_area) AS documents_with_area, sum(construction_area) AS total_area,
        avg(construction_area) AS avg_area
-FROM g WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL"""
+FROM (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY job_num, doc_num ORDER BY
+        construction_area DESC NULLS LAST, permitted_date DESC NULLS LAST, zip1 DESC NULLS LAST,
+        proposed_occup_code DESC NULLS LAST) = 1)
+WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL"""

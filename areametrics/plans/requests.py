@@ -370,9 +370,12 @@ def repeat_locations(cleaned: DataFrame, within_days: int = 30, scale: int = 4,
     secs = F.unix_seconds(F.col("created_date"))
     located = (cleaned.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                              & F.col("created_date").isNotNull())
-               .select("incident_zip", "complaint_type", F.round("latitude", scale).alias("_lat"),
-                       F.round("longitude", scale).alias("_lon"), secs.alias("_t"),
-                       F.floor(secs / F.lit(86400)).alias("_day")))
+               .select("unique_key", F.struct(
+                   secs.alias("_t"), "incident_zip", "complaint_type", F.round("latitude", scale).alias("_lat"),
+                   F.round("longitude", scale).alias("_lon")).alias("r")))
+    # copies of a request are no repeats of it
+    located = located.groupBy("unique_key").agg(F.min("r").alias("r")).select(
+        "r.*", F.floor(F.col("r._t") / F.lit(86400)).alias("_day"))
     days = located.groupBy(*key, "_day").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     w = (Window.partitionBy(*[F.col(k) for k in key]).orderBy("_day")
@@ -749,7 +752,9 @@ located AS (
          CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(24,12)), 4) AS DOUBLE) AS lat,
          CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(24,12)), 4) AS DOUBLE) AS lon,
          epoch(created_date) AS t FROM clean
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND created_date IS NOT NULL),
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND created_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY epoch(created_date), incident_zip,
+                             complaint_type NULLS FIRST, 3, 4) = 1),
 flagged AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY incident_zip, lat, lon, complaint_type ORDER BY t)
                       <= 30 * 86400 THEN 1 ELSE 0 END AS repeat

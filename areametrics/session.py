@@ -41,14 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for intermediate tables, stream checkpoints and state tables.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir`` (or set
-    with ``setCheckpointDir``).  Only when the session names none, as in local
-    runs and tests, a fresh local folder is created and registered.
+    with ``setCheckpointDir``).  Only a local session may name none; a fresh
+    local folder is then created and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="areametrics-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

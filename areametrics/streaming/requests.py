@@ -147,14 +147,16 @@ def requests_stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = fresh_path(spark, "requests-stream-clean"), fresh_path(spark, "requests-stream-clean-ck")
     clean_stream(spark, _requests_path(tables_dir), load_table(spark, tables_dir, "zip_areas"), out, ck
                  ).awaitTermination()
-    return spark.read.parquet(out).select(*requests.CLEAN_COLUMNS)
+    # with its schema given, a stream that let no row pass reads as an empty table
+    schema = requests.clean(load_table(spark, tables_dir, "service_requests"), load_table(spark, tables_dir, "zip_areas")).schema
+    return spark.read.schema(schema).parquet(out).select(*requests.CLEAN_COLUMNS)
 
 
 def requests_stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the state stream over the request table to completion; return the state table."""
     table, ck = fresh_path(spark, "requests-state"), fresh_path(spark, "requests-state-ck")
     latest_state_stream(spark, _requests_path(tables_dir), table, ck).awaitTermination()
-    state = read_state(spark, table)
+    state = read_state(spark, table, ["unique_key"], [F.col("loaded_at")])
     if state is None:
         return spark.createDataFrame([], SERVICE_REQUESTS_SCHEMA)
     return state.select(*requests.RAW_COLUMNS)

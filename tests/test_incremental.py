@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from areametrics.functions.times import utc_hour_start
-from areametrics.operators.upsert import merge_into, read_state
+from areametrics.operators.upsert import merge_into, read_state, superseded_parts
 from areametrics.plans import permits, requests, valuation
 from areametrics.sources.tables import load_table
 from areametrics.streaming import permits as permit_streams
@@ -63,7 +63,7 @@ def test_state_stream_is_independent_of_order_and_restarts(spark, sf_tiny):
         for f in _files(part):
             os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
         request_streams.latest_state_stream(spark, inbox, table, ck).awaitTermination()
-    assert _same(read_state(spark, table), requests.latest_state(raw))
+    assert _same(read_state(spark, table, ["unique_key"], [F.col("loaded_at")]), requests.latest_state(raw))
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf_tiny):
@@ -139,23 +139,35 @@ def test_surges_from_stream_equal_batch(spark, sf_small):
     assert _same(request_streams.daily_surges_result(spark, out), requests.daily_surges(requests.clean(raw, zips)))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, sf_tiny):
-    work = tempfile.mkdtemp(prefix="buckets-")
-    table = os.path.join(work, "state")
+def test_merge_writes_only_incoming_rows_and_survives_stops(spark, sf_tiny):
+    table = os.path.join(tempfile.mkdtemp(prefix="parts-"), "state")
     raw = load_table(spark, sf_tiny, "service_requests").select(*requests.RAW_COLUMNS)
-    rank = [F.col("loaded_at")]
-    merge_into(spark, table, raw, ["unique_key"], rank)
-
-    def files() -> dict:
-        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("_bucket=")}
-
-    before = files()
-    newer = raw.limit(1).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
-    state = merge_into(spark, table, newer, ["unique_key"], rank)
-    after = files()
-    changed = [d for d in after if after[d] != before.get(d)]
-    assert len(changed) == 1 and set(after) == set(before)
-    assert state.count() == raw.select("unique_key").distinct().count()
+    rule = (["unique_key"], [F.col("loaded_at")])
+    want = {r["unique_key"]: r["loaded_at"] for r in merge_into(spark, table, raw, *rule, fold_parts=3).collect()}
+
+    def state() -> dict:
+        return {r["unique_key"]: r["loaded_at"] for r in read_state(spark, table, *rule).collect()}
+
+    for step in range(1, 8):
+        newer = raw.orderBy("unique_key", "loaded_at").limit(step).withColumn(
+            "loaded_at", F.col("loaded_at") + F.expr(f"INTERVAL {step} YEAR")).localCheckpoint()
+        before = set(os.listdir(table))
+        merge_into(spark, table, newer, *rule, fold_parts=3)
+        for r in newer.collect():
+            want[r["unique_key"]] = max(want[r["unique_key"]], r["loaded_at"])
+        assert state() == want
+        added = [p for p in set(os.listdir(table)) - before if p.startswith("level0-")]
+        assert spark.read.parquet(*[f"{table}/{p}" for p in added]).count() <= step
+        # a stop while a part is written, or before the list of folded parts, loses nothing
+        os.makedirs(os.path.join(table, f"level0-stopped{step}"))
+        lists = [p for p in os.listdir(table) if p.endswith(".replaces")]
+        if lists:
+            hidden = os.path.join(table, lists[0])
+            text = open(hidden).read()
+            open(hidden, "w").close()
+            assert state() == want
+            open(hidden, "w").write(text)
+    assert superseded_parts(spark, table)
 
 
 def test_empty_merge_leaves_table_unchanged(spark, sf_tiny):

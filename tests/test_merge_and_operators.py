@@ -19,7 +19,7 @@ def test_zip_profile_matches_its_parts(spark, sf_small):
     expected = {f"{r.incident_zip:05d}": r["2015_job_time"] for r in completion.collect()}
     rows = profile.select("postcode", "2015_job_time").collect()
     assert rows and all(r["2015_job_time"] == expected.get(r.postcode) for r in rows)
-    loose = merge.zip_profile_report(spark, sf_small)
+    loose = merge.zip_profile_report(spark, sf_small, match_borough=False)
     assert loose.count() >= profile.count()
 
 
