@@ -9,6 +9,8 @@ extra export columns out of the plan, so Parquet scans read only what is used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,17 +83,27 @@ SCHEMAS = {
 }
 
 
+#: Publishers' headings whose words differ from the column names.
+HEADINGS = {"job": "job_num", "doc": "doc_num"}
+
+
+def column_name(heading: str) -> str:
+    """The column that a heading stands for: ``Created Date`` -> ``created_date``, ``Job #`` -> ``job_num``."""
+    name = re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
+    return HEADINGS.get(name, name)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto ``schema`` by column name (case-insensitive), converting types.
+    """Project ``df`` onto ``schema`` by column name or heading (see :func:`column_name`), converting types.
 
     Columns already of the declared type pass untouched; text columns are converted
     with ``try_cast`` so junk becomes NULL.  A declared column that is missing raises.
     """
-    by_lower = {name.lower(): name for name in df.columns}
+    by_name = {column_name(name): name for name in df.columns}
     current = dict(df.dtypes)
     cols = []
     for field in schema.fields:
-        source = by_lower.get(field.name.lower())
+        source = by_name.get(field.name)
         if source is None:
             raise ValueError(f"input has no column {field.name!r}; found {df.columns}")
         column = F.col(f"`{source}`")
@@ -121,13 +133,15 @@ def detect_format(spark: SparkSession, path: str) -> str:
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read a raw export at ``path`` and bind it by name to ``schema``.
 
-    ``fmt`` is ``"parquet"`` or ``"csv"``; when omitted it is detected from the path.
+    ``fmt`` is ``"parquet"``, ``"csv"`` or ``"csv-lines"``; when omitted it is detected from the path.
+    Records of ``csv`` may hold line breaks within quotes, so each file is read by one task; use
+    ``csv-lines`` for large files that have one record on each line, which are split over tasks.
     CSV is read with a header, every column as text, and doubled quotes as the
     escape so quoted commas never shift fields.
     """
     fmt = fmt or detect_format(spark, path)
-    if fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    if fmt in ("csv", "csv-lines"):
+        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", fmt == "csv").csv(path)
     else:
         raw = spark.read.parquet(path)
     return conform(raw, schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areametrics.plans import permits, requests, valuation
-from areametrics.sources.tables import load_table
+from areametrics.sources.tables import PERMIT_FILINGS_SCHEMA, load_table, read_raw
 
 
 def _fresh() -> str:
@@ -83,6 +83,18 @@ def test_valuation_jobs_round_trip_through_csv(spark, sf_tiny):
         valuation.parcel_measures(valuation.panel(valuation.clean(raw)))).count()
 
 
+def test_publishers_headings_and_line_breaks_in_text(spark, sf_tiny, tmp_path):
+    raw = load_table(spark, sf_tiny, "permit_filings")
+    # made-up text with the characters that CSV has to quote
+    odd = raw.withColumn("job_description", F.concat("job_description", F.lit('",\nx')))
+    named = odd.withColumnsRenamed({c: c.replace("_", " ").title() for c in odd.columns}).withColumnsRenamed(
+        {"Job Num": "Job #", "Doc Num": "DOC #"})
+    path = str(tmp_path / "permits.csv")
+    named.write.option("header", True).option("escape", '"').csv(path)
+    read = read_raw(spark, path, PERMIT_FILINGS_SCHEMA)
+    assert read.exceptAll(odd.select(read.columns)).count() == 0 and read.count() == raw.count()
+
+
 def test_upsert_jobs_are_idempotent(spark, sf_tiny):
     work = _fresh()
     table = os.path.join(work, "state")
