@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areametrics.llm.tables import written
+
 #: Headers that describe the stored body: a "not modified" answer must not change them.
 BODY_HEADERS = ("content-encoding", "content-length", "content-md5", "content-range", "content-type", "etag",
                 "transfer-encoding")
@@ -66,6 +68,7 @@ def resolve(captures: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFram
     rows = captures.where(F.col("status").isin(200, 304)).select(
         "capture_id", canonical_url(F.col("url")).alias("page"), "captured_at", at.alias("at"), "status",
         entries.alias("sent"), F.floor(at / (block_seconds * 1_000_000)).alias("block"))
+    rows = written(rows, "captures")
     usable = F.col("page").isNotNull() & F.col("at").isNotNull()
     known = rows.where(usable).withColumn("response", F.when(
         F.col("status") == 200, F.struct("at", "capture_id", "captured_at", "sent")))
