@@ -127,7 +127,8 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= sample_rows)
     rows = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "lang", counted("text").alias("grams")).where(F.size("grams") > 0).collect()
+        "lang", counted("text").alias("grams")).collect()
+    rows = [r for r in rows if r["grams"]]  # a filter in the plan would count every document before the join
     if not rows:
         return LanguageModel((), (), np.zeros((BASE**3, 0), dtype=np.float32), np.zeros(0))
     overall = np.zeros(BASE**3)
