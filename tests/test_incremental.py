@@ -150,7 +150,7 @@ def test_merge_writes_only_incoming_rows_and_survives_stops(spark, sf_tiny):
 
     for step in range(1, 8):
         newer = raw.orderBy("unique_key", "loaded_at").limit(step).withColumn(
-            "loaded_at", F.col("loaded_at") + F.expr(f"INTERVAL {step} YEAR")).localCheckpoint()
+            "loaded_at", F.col("loaded_at") + F.expr(f"INTERVAL {step} YEAR")).checkpoint()
         before = set(os.listdir(table))
         merge_into(spark, table, newer, *rule, fold_parts=3)
         for r in newer.collect():
