@@ -31,6 +31,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "requests_date_anomalies": requests.requests_date_anomalies,
     "requests_profile_ranges": requests.requests_profile_ranges,
     "requests_latest_state": requests.requests_latest_state,
+    "requests_version_history": requests.requests_version_history,
+    "requests_zip_recovered": requests.requests_zip_recovered,
     "requests_daily_surges": requests.requests_daily_surges,
     "requests_daily_open_backlog": requests.requests_daily_open_backlog,
     "requests_approx_job_time_quantiles": requests.requests_approx_job_time_quantiles,
@@ -40,6 +42,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "requests_repeat_locations": requests.requests_repeat_locations,
     "requests_agency_completion": requests.requests_agency_completion,
     "request_duration_model": models.request_duration_model,
+    "requests_predicted_closure": models.requests_predicted_closure,
     "requests_stream_clean": request_streams.requests_stream_clean,
     "requests_stream_latest_state": request_streams.requests_stream_latest_state,
     "requests_stream_hourly_closures": request_streams.requests_stream_hourly_closures,
@@ -54,6 +57,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "permit_distinct_coordinates": permits.permit_distinct_coordinates,
     "nearest_zip_centroids": permits.nearest_zip_centroids,
     "permits_geocoded": permits.permits_geocoded,
+    "permits_area_geocoded": permits.permits_area_geocoded,
     "geocode_match_counts": permits.geocode_match_counts,
     "geocode_expanding_radius": permits.geocode_expanding_radius,
     "permits_job_count_deltas": permits.permits_job_count_deltas,
@@ -79,6 +83,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "valuation_summary_statistics": valuation.valuation_summary_statistics,
     "valuation_approx_parcel_tiers": valuation.valuation_approx_parcel_tiers,
     "valuation_growth_forecast": valuation.valuation_growth_forecast,
+    "valuation_comparables": valuation.valuation_comparables,
     "valuation_taxclass_value_share": valuation.valuation_taxclass_value_share,
     "valuation_value_bands": valuation.valuation_value_bands,
     "valuation_value_counts": valuation.valuation_value_counts,

@@ -55,24 +55,23 @@ def inner_merge(frames: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame,
-                            count_col: str, how: str = "left", salts: int = 16) -> DataFrame:
+                            count_col: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that is unique on ``keys``, splitting keys that are hot.
 
     ``counts`` holds the row count of each key (``count_col``).  A key is hot when it
     holds more than one shuffle partition's fair share of the rows; there can be at
     most as many hot keys as shuffle partitions, so that list is broadcast.  Rows of a
-    hot key are spread over ``salts`` random salts and the key's lookup row is copied
-    to every salt, so no single task receives all of a hot key's rows.  Any salt
-    assignment gives the same result, because every salt holds the lookup row.
+    hot key are dealt over as many salts as it holds fair shares, and the key's lookup row is copied
+    to each of them.  Rows with a NULL key match nothing and are spread over all tasks.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = counts.agg(F.sum(count_col)).scalar()
-    hot = F.broadcast(counts.where(F.col(count_col) * F.lit(partitions) > total)
-                      .select(*keys, F.lit(True).alias("_hot")))
-    salted_rows = (rows.join(hot, list(keys), "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), F.floor(F.rand(17) * salts).cast("int"))
-                               .otherwise(F.lit(0))).drop("_hot"))
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    shares = F.ceil(F.col(count_col) * F.lit(partitions) / total).cast("int")
+    hot = F.broadcast(counts.where(F.col(count_col) * F.lit(partitions) > total).select(*keys, shares.alias("_salts")))
+    without_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    dealt = F.floor(F.rand(17) * F.when(without_key, F.lit(16 * partitions)).otherwise(F.coalesce("_salts", F.lit(1))))
+    salted_rows = rows.join(hot, list(keys), "left").withColumn("_salt", dealt.cast("int")).drop("_salts")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    salted_lookup = lookup.join(hot, list(keys), "left").withColumn("_salt", copies).drop("_salts")
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from areametrics.functions.text import DEFAULT_KEYWORD_RULES, keyword_tags, parse_currency
 from areametrics.functions.times import parse_us_date
+from areametrics.operators.areas import enclosing_area
 from areametrics.operators.aggregates import best_per_key, counts_per_column, period_deltas, pivot_periods
 from areametrics.operators.filters import first_failure
 from areametrics.operators.joins import join_splitting_hot_keys
@@ -112,6 +113,11 @@ def geocode(cleaned: DataFrame, zip_areas: DataFrame, radius_miles: float = RADI
     return joined.select(*GEOCODED_COLUMNS)
 
 
+def geocode_by_area(cleaned: DataFrame, zip_boundaries: DataFrame) -> DataFrame:
+    """Every permit with the ``zip`` whose outline encloses its location, rounded to 6 decimals."""
+    return enclosing_area(round_coordinates(cleaned), zip_boundaries).select(*CLEAN_COLUMNS, "zip")
+
+
 def match_counts(geocoded: DataFrame) -> DataFrame:
     """Rows, and rows lacking coordinates, a first zip or a second zip."""
     return geocoded.agg(
@@ -227,14 +233,15 @@ def tag_year_counts(cleaned: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("rows")))
 
 
-def approx_distinct_jobs(geocoded: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct jobs per (zip1, job type, year).
+def approx_distinct_jobs(geocoded: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct jobs per (zip1, job type, year), within about 1% (2^14 buckets).
 
-    Each task keeps one small sketch per group and only sketches are shuffled, so
-    a group holding a large share of the rows costs no more than any other.
+    Only sketches are shuffled, so a group holding a large share of the rows costs no more than any
+    other, and the sketch of a small group stays small.
     """
     return (_with_year(geocoded).where(F.col("year").isNotNull())
-            .groupBy("zip1", "job_type", "year").agg(F.approx_count_distinct("job_num", rsd).alias("approx_jobs")))
+            .groupBy("zip1", "job_type", "year").agg(
+                F.hll_sketch_estimate(F.hll_sketch_agg("job_num", log_buckets)).alias("approx_jobs")))
 
 
 
@@ -304,6 +311,11 @@ def permits_geocoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _geocoded(spark, tables_dir)
 
 
+def permits_area_geocoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned permits with the postal area that encloses them."""
+    return geocode_by_area(_cleaned(spark, tables_dir), load_table(spark, tables_dir, "zip_boundaries"))
+
+
 def geocode_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_counts(_geocoded(spark, tables_dir))
 
@@ -589,3 +601,19 @@ FROM (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY job_num, doc_num O
         construction_area DESC NULLS LAST, permitted_date DESC NULLS LAST, zip1 DESC NULLS LAST,
         proposed_occup_code DESC NULLS LAST) = 1)
 WHERE year BETWEEN 2010 AND 2019 GROUP BY ALL"""
+
+PERMITS_AREA_GEOCODED_SQL = f"""
+WITH cleaned AS ({PERMITS_CLEAN_SQL}),
+rounded AS (SELECT * REPLACE (round(latitude, 6) AS latitude, round(longitude, 6) AS longitude) FROM cleaned),
+outlines AS (
+  SELECT DISTINCT zip, boundary FROM zip_boundaries WHERE len(boundary) = len(list_filter(boundary,
+    lambda c: coalesce(isfinite(c.longitude) AND isfinite(c.latitude), false)))),
+edges AS (
+  SELECT zip, boundary, unnest(boundary) AS a, unnest(list_concat(boundary[2:], boundary[1:1])) AS b FROM outlines),
+points AS (SELECT DISTINCT latitude AS y, longitude AS x FROM rounded WHERE isfinite(latitude) AND isfinite(longitude)),
+inside AS (
+  SELECT y, x, zip FROM points JOIN edges ON (a.latitude > y) <> (b.latitude > y)
+    AND x < a.longitude + (b.longitude - a.longitude) * (y - a.latitude) / (b.latitude - a.latitude)
+  GROUP BY y, x, zip, boundary HAVING count(*) % 2 = 1),
+found AS (SELECT y, x, min(zip) AS zip FROM inside GROUP BY y, x)
+SELECT rounded.*, found.zip FROM rounded LEFT JOIN found ON latitude = y AND longitude = x"""

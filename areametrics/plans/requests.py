@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from areametrics.functions.text import canonical_text, lenient_int, squash_text, zip_text
 from areametrics.functions.times import (elapsed_days, parse_us_timestamp, us_timestamp_date,
                                          us_timestamp_year)
+from areametrics.operators.areas import enclosing_area
 from areametrics.operators.aggregates import best_per_key, pivot_periods, top_n
 from areametrics.operators.filters import first_failure
 from areametrics.operators.lookups import broadcast_if_small
@@ -206,6 +207,40 @@ def latest_state(raw: DataFrame) -> DataFrame:
     return best_per_key(raw.select(*RAW_COLUMNS), ["unique_key"], [F.col("loaded_at")], pick="max")
 
 
+def version_history(raw: DataFrame) -> DataFrame:
+    """Every exported version of a request with the period in which it was the current one.
+
+    Copies of a version count once.  A late version takes its place among the others, whatever the
+    order of the input.  The versions of one request are sorted in one task.
+    """
+    versions = best_per_key(raw.select(*RAW_COLUMNS), ["unique_key", "loaded_at"], [])
+    w = Window.partitionBy("unique_key").orderBy("loaded_at")
+    return versions.select(
+        *[c for c in RAW_COLUMNS if c != "loaded_at"], F.row_number().over(w).alias("version"),
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"))
+
+
+def recovered_zips(raw: DataFrame, zip_areas: DataFrame, zip_boundaries: DataFrame,
+                   min_closed_year: int = MIN_CLOSED_YEAR) -> DataFrame:
+    """Closed requests without a usable zip whose zip can be told from its first digits or their location.
+
+    ``zip_from`` says which: ``text`` for a nine-digit zip of a known area, else ``location``.  Requests
+    of a known area that is not served stay out.
+    """
+    areas = broadcast_if_small(zip_areas.groupBy(F.col("zip").try_cast("int").alias("_area")).agg(
+        F.bool_or("serves_requests").alias("_served")).where("_area is not null"))
+    lost = (typed(raw).where(F.col("closed_year") >= min_closed_year)
+            .join(areas, F.col("incident_zip") == F.col("_area"), "left_anti"))
+    nine_digits = F.col("_raw_incident_zip").rlike(r"^[0-9]{5}-[0-9]{4}\z")
+    lost = lost.withColumn("_text", F.when(nine_digits, F.substring("_raw_incident_zip", 1, 5).try_cast("int")))
+    lost = lost.join(areas.select(F.col("_area").alias("_text_area")), F.col("_text") == F.col("_text_area"), "left")
+    placed = enclosing_area(lost, zip_boundaries, name="_location")
+    found = placed.withColumn("incident_zip", F.coalesce("_text_area", F.col("_location").try_cast("int"))).withColumn(
+        "zip_from", F.when(F.col("_text_area").isNotNull(), "text").otherwise("location"))
+    served = areas.where("_served")
+    return found.join(served, F.col("incident_zip") == F.col("_area"), "left_semi").select(*CLEAN_COLUMNS, "zip_from")
+
+
 def utc_day(ts) -> F.Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
@@ -407,6 +442,17 @@ def requests_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(_raw(spark, tables_dir), load_table(spark, tables_dir, "zip_areas"))
 
 
+def requests_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of every request with their periods."""
+    return version_history(_raw(spark, tables_dir))
+
+
+def requests_zip_recovered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that cleaning drops for their zip, with the zip found otherwise."""
+    return recovered_zips(_raw(spark, tables_dir), load_table(spark, tables_dir, "zip_areas"),
+                          load_table(spark, tables_dir, "zip_boundaries"))
+
+
 def requests_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_counts(_clean(spark, tables_dir))
 
@@ -762,3 +808,10 @@ flagged AS (
 SELECT incident_zip, CAST(year(to_timestamp(t)) AS INTEGER) AS year, count(*) AS requests,
        sum(repeat) AS repeats, sum(repeat) / count(*) AS repeat_share
 FROM flagged WHERE year(to_timestamp(t)) BETWEEN 2010 AND 2019 GROUP BY 1, 2"""
+
+REQUESTS_VERSION_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT * FROM service_requests
+  QUALIFY row_number() OVER (PARTITION BY unique_key, loaded_at ORDER BY {_LATEST_ORDER}) = 1)
+SELECT * EXCLUDE (loaded_at), row_number() OVER w AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY unique_key ORDER BY loaded_at NULLS FIRST)"""

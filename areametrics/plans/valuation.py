@@ -317,6 +317,37 @@ def malformed_keys(raw: DataFrame, length: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- table-level queries
 
+def comparables(cleaned: DataFrame, year: str = "2018/19", nearest: int = 5) -> DataFrame:
+    """Each parcel's value beside an estimate from the ``nearest`` parcels of its postcode and tax class by lot area.
+
+    Lots of equal area form a block, and many lots can have the same one.  A block keeps its few smallest
+    parcel keys, and takes those of the blocks next to it, so no parcel meets a whole postcode.
+    """
+    area = F.col("ltfront") * F.col("ltdepth")
+    rows = cleaned.where(F.col("year") == year).withColumn("lot_area", area).where(
+        (F.col("lot_area") > 0) & (F.col("lot_area") < float("inf")))
+    parcels = best_per_key(rows, ["bble"], [-F.col("fullval"), F.col("postcode"), F.col("boro"), F.col("taxclass"),
+                                            -F.col("lot_area")], pick="min",
+                           columns=["bble", "postcode", "taxclass", "fullval", "lot_area"])
+    group = ["postcode", "taxclass"]
+    first = F.row_number().over(Window.partitionBy(*group, "lot_area").orderBy("bble"))
+    blocks = (parcels.withColumn("_n", first).where(F.col("_n") <= nearest + 1)
+              .groupBy(*group, "lot_area").agg(F.collect_list(F.struct("bble", "lot_area", "fullval")).alias("_lots")))
+    beside = Window.partitionBy(*group).orderBy("lot_area").rowsBetween(-nearest, nearest)
+    near = blocks.select(*group, "lot_area", F.flatten(F.collect_list("_lots").over(beside)).alias("_near"))
+    others = F.transform(F.filter("_near", lambda p: p["bble"] != F.col("bble")), lambda p: F.struct(
+        F.abs(p["lot_area"] - F.col("lot_area")).alias("apart"), p["bble"].alias("bble"),
+        (p["fullval"] / p["lot_area"]).alias("price")))
+    prices = F.array_sort(F.transform(F.slice(F.array_sort(others), 1, nearest), lambda p: p["price"]))
+    count = F.size("_prices")
+    middle = (F.try_element_at("_prices", F.floor((count + 1) / 2).cast("int"))
+              + F.try_element_at("_prices", (F.floor(count / 2) + 1).cast("int"))) / 2
+    return (parcels.join(near, [*group, "lot_area"]).withColumn("_prices", prices)
+            .withColumn("estimate", F.when(count > 0, middle * F.col("lot_area")))
+            .select("bble", *group, "fullval", "lot_area", count.alias("comparables"), "estimate",
+                    F.try_divide(F.col("fullval").cast("double"), "estimate").alias("ratio")))
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "property_values")
 
@@ -374,6 +405,11 @@ def valuation_approx_parcel_tiers(spark: SparkSession, tables_dir: str) -> DataF
     return approx_parcel_tiers(_measures(spark, tables_dir))
 
 
+def valuation_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parcel's value and what its most similar neighbours suggest."""
+    return comparables(clean(_raw(spark, tables_dir)))
+
+
 def valuation_growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth_forecast(parcel_year_merge(clean(_raw(spark, tables_dir))))
 
@@ -607,3 +643,18 @@ VALUATION_TAXCLASS_VALUE_SHARE_SQL = "WITH" + _VAL_CTES + """,
 cells AS (SELECT boro, fiscal_year, taxclass, count(*) AS parcels, sum(fullval) AS market_value
           FROM merged GROUP BY ALL)
 SELECT *, market_value / sum(market_value) OVER (PARTITION BY boro, fiscal_year) AS value_share FROM cells"""
+
+VALUATION_COMPARABLES_SQL = f"""
+WITH parcels AS (
+  SELECT *, ltfront * ltdepth AS lot_area FROM ({VALUATION_CLEAN_SQL})
+  WHERE year = '2018/19' AND ltfront * ltdepth > 0 AND isfinite(ltfront * ltdepth)
+  QUALIFY row_number() OVER (
+    PARTITION BY bble ORDER BY fullval DESC, postcode, boro NULLS FIRST, taxclass, lot_area DESC) = 1),
+near AS (
+  SELECT p.bble, o.fullval / o.lot_area AS price
+  FROM parcels p JOIN parcels o ON p.postcode = o.postcode AND p.taxclass = o.taxclass AND p.bble <> o.bble
+  QUALIFY row_number() OVER (PARTITION BY p.bble ORDER BY abs(o.lot_area - p.lot_area), o.bble) <= 5),
+estimates AS (SELECT bble, count(*) AS comparables, median(price) AS price FROM near GROUP BY bble)
+SELECT bble, postcode, taxclass, fullval, lot_area, coalesce(comparables, 0) AS comparables,
+       price * lot_area AS estimate, fullval / (price * lot_area) AS ratio
+FROM parcels LEFT JOIN estimates USING (bble)"""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("service_requests", "permit_filings", "property_values", "zip_areas")
+TABLES = ("service_requests", "permit_filings", "property_values", "zip_areas", "zip_boundaries")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,6 +17,7 @@ CASES = [
     (P.permit_distinct_coordinates, P.PERMIT_DISTINCT_COORDINATES_SQL),
     (P.nearest_zip_centroids, P.NEAREST_ZIP_CENTROIDS_SQL),
     (P.permits_geocoded, P.PERMITS_GEOCODED_SQL),
+    (P.permits_area_geocoded, P.PERMITS_AREA_GEOCODED_SQL),
     (P.geocode_match_counts, P.GEOCODE_MATCH_COUNTS_SQL),
     (P.geocode_expanding_radius, P.GEOCODE_EXPANDING_RADIUS_SQL),
     (P.permits_job_count_deltas, P.PERMITS_JOB_COUNT_DELTAS_SQL),

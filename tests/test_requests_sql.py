@@ -26,6 +26,7 @@ CASES = [
     (R.requests_zip_centroid_refit, R.REQUESTS_ZIP_CENTROID_REFIT_SQL),
     (R.requests_daily_open_backlog, R.REQUESTS_DAILY_OPEN_BACKLOG_SQL),
     (R.requests_latest_state, R.REQUESTS_LATEST_STATE_SQL),
+    (R.requests_version_history, R.REQUESTS_VERSION_HISTORY_SQL),
     (R.requests_late_closures, R.REQUESTS_LATE_CLOSURES_SQL),
     (R.requests_repeat_locations, R.REQUESTS_REPEAT_LOCATIONS_SQL),
 ]

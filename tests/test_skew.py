@@ -67,7 +67,7 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
     counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
 
     def run():
-        joined = join_splitting_hot_keys(rows, lookup, ["k"], counts, "n", salts=8)
+        joined = join_splitting_hot_keys(rows, lookup, ["k"], counts, "n")
         tagged = joined.withColumn("_task", F.spark_partition_id())
         spread = tagged.where(F.col("k") == 1).select("_task").distinct().count()
         return spread, sorted(joined.collect(), key=repr)

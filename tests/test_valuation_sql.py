@@ -26,6 +26,7 @@ CASES = [
     (V.valuation_malformed_keys, V.VALUATION_MALFORMED_KEYS_SQL),
     (V.valuation_growth_forecast, V.VALUATION_GROWTH_FORECAST_SQL),
     (V.valuation_taxclass_value_share, V.VALUATION_TAXCLASS_VALUE_SHARE_SQL),
+    (V.valuation_comparables, V.VALUATION_COMPARABLES_SQL),
 ]
 
 
