@@ -23,6 +23,8 @@ SHORTEST, LONGEST = 4, 12
 #: Terms of at least one of these lengths may have one edit: the first at which hardly a clean text has such a
 #: word.  The last is longer than any term.
 FUZZY_LENGTHS, MOST_CHANCE_HITS = (5, 7, 9, LONGEST + 1), 0.002
+#: A term is so many times as common in toxic texts as in clean ones.
+TELLING = 10
 #: A misspelled hit counts for a little less than an exact one.
 FUZZY_WEIGHT = 0.8
 #: A hit with quotation marks within so many characters on either side is a quotation, and weighs less.
@@ -92,6 +94,15 @@ def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTHS[0]) -> Aut
     return Automaton(letters, moves)
 
 
+def in_quotations(codes: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Whether the places ``found`` have quotation marks of their own text near them on both sides."""
+    quotes = np.concatenate(([0], np.cumsum(np.isin(codes, [ord(q) for q in QUOTES]))))
+    text = np.searchsorted(starts, found, side="right") - 1
+    ends = np.append(starts[1:], len(codes))
+    left, right = np.maximum(found - QUOTE_WINDOW, starts[text]), np.minimum(found + QUOTE_WINDOW, ends[text])
+    return (quotes[found] > quotes[left]) & (quotes[right] > quotes[found])
+
+
 def hits(automaton: Automaton, run: list[str], table: np.ndarray) -> np.ndarray:
     """For each text: exact hits outside quotations, exact hits inside, misspelled hits."""
     codes, starts = code_points([t.lower() for t in run])
@@ -113,11 +124,8 @@ def hits(automaton: Automaton, run: list[str], table: np.ndarray) -> np.ndarray:
     found, how = np.concatenate(found or [words]), np.concatenate(how or [words])
     out = np.zeros((len(run), 3))
     if len(found):
-        quotes = np.concatenate(([0], np.cumsum(np.isin(codes, [ord(q) for q in QUOTES]))))
         text = np.searchsorted(starts, found, side="right") - 1
-        ends = np.append(starts[1:], len(codes))
-        left, right = np.maximum(found - QUOTE_WINDOW, starts[text]), np.minimum(found + QUOTE_WINDOW, ends[text])
-        quoted = (quotes[found] > quotes[left]) & (quotes[right] > quotes[found])
+        quoted = in_quotations(codes, starts, found)
         np.add.at(out, (text, np.where(how == FUZZY, 2, quoted.astype(int))), 1)
     return out
 
@@ -149,34 +157,76 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-bias - slope * F.log1p(n[0] + QUOTE_WEIGHT * n[1] + FUZZY_WEIGHT * n[2])))
 
 
-def _stems(text: Column) -> Column:
-    """The distinct beginnings, 4 to 12 letters long, of a text's words."""
-    words = F.array_distinct(F.split(F.lower(text), "[^\\p{L}]+"))
-    return F.array_distinct(F.flatten(F.transform(
-        F.filter(words, lambda w: F.length(w) >= SHORTEST),
-        lambda w: F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))),
-                              lambda n: F.substring(w, 1, n)))))
+def _words(texts: pd.Series) -> pd.DataFrame:
+    """The distinct words of each text, 4 letters and longer: those used outside quotations, and those used inside."""
+    table, out = letter_classes(""), []
+    for _, run in pieces(texts):
+        run = [t.lower() for t in run]
+        codes, starts = code_points(run)
+        edges = np.flatnonzero(np.diff((classify(codes, table) > 0).astype(np.int8), prepend=0))
+        first, end = edges[::2], edges[1::2]  # a line feed ends the last word
+        first, end = first[end - first >= SHORTEST], end[end - first >= SHORTEST]
+        text, joined = np.searchsorted(starts, first, side="right") - 1, "\n".join(run)
+        found: list[tuple[set, set]] = [(set(), set()) for _ in run]
+        for t, quoted, lo, hi in zip(text.tolist(), in_quotations(codes, starts, first).tolist(), first.tolist(), end.tolist()):
+            found[t][quoted].add(joined[lo:hi])
+        out += [(sorted(plain), sorted(quoted)) for plain, quoted in found]
+    return pd.DataFrame(out, columns=["plain", "quoted"])
+
+
+def _stems(words: Column) -> Column:
+    """The distinct beginnings, 4 to 12 letters long, of words."""
+    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.substring(w, 1, n)))))
+
 
+def _evidence(bad: Column, good: Column, all_bad: int, all_good: int) -> Column:
+    """The log-likelihood ratio of a stem in ``bad`` toxic and ``good`` clean texts; 0 if it doesn't tell toxic ones."""
+    total = all_bad + all_good
 
-def learn_terms(sample: DataFrame, most_candidates: int = 5000) -> list[str]:
-    """Stems that mark toxic documents: the fewest that cover nearly all of them.
+    def part(n: Column, of: int, among: Column) -> Column:
+        return F.when(n > 0, n * (F.log(n) - F.log(among) + float(np.log(total / of)))).otherwise(0.0)
 
-    Candidates occur in toxic documents far more often than chance allows.  The one that covers most
-    documents not yet covered, and fewest clean ones, is taken again and again; at the end, only stems
-    that are common in toxic documents are worth a place for one or two of them.
+    have, lack = bad + good, total - bad - good
+    ratio = 2 * (part(bad, all_bad, have) + part(good, all_good, have)
+                 + part(all_bad - bad, all_bad, lack) + part(all_good - good, all_good, lack))
+    return F.when(bad * all_good >= TELLING * good * all_bad, ratio).otherwise(0.0)
+
+
+def learn_terms(words: DataFrame, bad: int, good: int, most_candidates: int = 5000) -> list[str]:
+    """Stems that mark toxic documents: few that cover nearly all of them, and all very common ones.
+
+    ``words`` has the ``plain`` and ``quoted`` words of ``bad`` toxic and ``good`` clean documents.
+    Candidates tell toxic documents better than the best of as many stems would by chance, either by
+    all of their uses or by those outside quotations.  The one that covers most documents not yet
+    covered, and fewest clean ones, is taken again and again; at the end, only stems that are common
+    in toxic documents are worth a place for one or two of them.  Stems of a tenth of the toxic documents
+    that clean ones only quote are all taken: elsewhere they may stand alone.
     """
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    if not bad or not good:
-        return []
-    seen = sample.select("doc_id", "toxic", F.explode(_stems(F.col("text"))).alias("stem"))
-    rare = F.col("bad") / bad >= 100 * (F.col("good") + 0.5) / good
-    candidates = seen.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).where(
-        (F.col("bad") >= 6) & rare).orderBy(F.desc("bad"), "stem").limit(most_candidates)
-    rows = seen.where("toxic = 1").join(F.broadcast(candidates), "stem").groupBy("stem", "good").agg(
-        F.collect_set("doc_id").alias("docs")).collect()
+    plain = _stems(F.col("plain"))
+    only_quoted = F.array_except(_stems(F.col("quoted")), plain)
+    seen = words.select("doc_id", "toxic", F.inline(F.concat(
+        F.transform(plain, lambda s: F.struct(s.alias("stem"), F.lit(0).alias("quoted"))),
+        F.transform(only_quoted, lambda s: F.struct(s.alias("stem"), F.lit(1).alias("quoted"))))))
+    toxic, outside = F.col("toxic"), 1 - F.col("quoted")
+    counts = seen.groupBy("stem").agg(
+        F.sum(toxic).alias("bad"), F.sum(1 - toxic).alias("good"),
+        F.sum(toxic * outside).alias("plain_bad"), F.sum((1 - toxic) * outside).alias("plain_good")).persist()
+    try:
+        sizes = counts.groupBy((F.col("bad") + F.col("good")).alias("texts")).count().collect()
+        evidence = F.greatest(*[_evidence(F.col(b), F.col(g), bad, good) for b, g in (("bad", "good"), ("plain_bad", "plain_good"))])
+        best = counts.withColumn("evidence", evidence).where("evidence > 0 and bad > 1").orderBy(
+            F.desc("evidence"), "stem").limit(most_candidates).collect()
+    finally:
+        counts.unpersist()
+    as_common = np.zeros(bad + good + 2)
+    for r in sizes:
+        as_common[r["texts"]] = r["count"]
+    as_common = np.cumsum(as_common[::-1])[::-1]  # stems in so many texts or more
+    wrong = {r["stem"]: r["plain_good"] for r in best if r["evidence"] > 2 * np.log(as_common[r["bad"] + r["good"]])}
+    rows = seen.where((toxic == 1) & F.col("stem").isin(list(wrong))).groupBy("stem").agg(F.collect_set("doc_id").alias("docs")).collect()
     left = {r["stem"]: set(r["docs"]) for r in rows}
-    total, wrong = {s: len(d) for s, d in left.items()}, {r["stem"]: r["good"] for r in rows}
+    total = {s: len(d) for s, d in left.items()}
     terms: list[str] = []
     while left:
         best = max(left, key=lambda s: (len(left[s]) - 3 * wrong[s], total[s], len(s), s))
@@ -185,6 +235,9 @@ def learn_terms(sample: DataFrame, most_candidates: int = 5000) -> list[str]:
         covered = set(left[best])
         terms.append(best)
         left = {s: d - covered for s, d in left.items() if s != best}
+    for s in sorted(total, key=lambda s: (-total[s], -len(s), s)):
+        if 10 * total[s] >= bad and not wrong[s] and not any(s.startswith(t) or t.startswith(s) for t in terms):
+            terms.append(s)
     return [t for t in terms if not any(t != o and t.startswith(o) for o in terms)]
 
 
@@ -199,9 +252,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     sample = docs.where("text is not null").select("doc_id", "text").join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id").persist()
     try:
-        terms = learn_terms(sample)
-        if not terms:
+        sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+        bad, good = sizes.get(1, 0), sizes.get(0, 0)
+        if not bad or not good:
             return ToxicityModel(None)
+        words = sample.select("doc_id", "toxic", F.pandas_udf(_words, "plain array<string>, quoted array<string>")("text").alias("w")).select(
+            "doc_id", "toxic", "w.*").persist()
+        try:
+            terms = learn_terms(words, bad, good)
+            if not terms:
+                return ToxicityModel(None)
+        finally:
+            words.unpersist()
         automata = [compile_terms(terms, n) for n in FUZZY_LENGTHS]
         rows = sample.select("toxic", F.array(*[count_hits(F.col("text"), a) for a in automata]).alias("n")).collect()
     finally:

@@ -37,6 +37,27 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert {r["score"] for r in toxicity.score(odd, toxicity.fit(docs, labels.where("false"))).collect()} == {0.0}
 
 
+def test_toxicity_learned_from_few_labels(spark, sf_tiny):
+    docs, labels = (spark.read.parquet(f"{sf_tiny}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.fit(docs, labels)
+    rows = toxicity.score(docs, model).join(labels, "doc_id").collect()
+    assert sum(r["predicted"] for r in rows if r["toxic"]) >= 5
+    assert not any(r["predicted"] for r in rows if not r["toxic"])
+
+
+def made_up_model(spark):
+    """Learned from made-up texts: clean ones often quote a term, and often hold a word that is like another one."""
+    rows = [(i, f"some text {'dreadful' if i % 3 else 'nasty'} number", 1) for i in range(200)]
+    rows += [(i, f"some text {'nast' if i % 9 == 0 else 'plain'} number" + ' he said "dreadful" then' * (i % 11 == 0), 0)
+             for i in range(200, 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit(docs.drop("toxic"), docs.drop("text"))
+
+
+def test_terms_that_clean_texts_quote(spark):
+    assert {"dreadful", "nasty"} <= set(made_up_model(spark).terms)
+
+
 def test_misspelled_and_quoted_terms():
     automaton = toxicity.compile_terms(["dreadful", "mean"], 5)  # made-up terms
     table = toxicity.letter_classes(automaton.letters)
