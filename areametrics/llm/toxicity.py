@@ -7,6 +7,7 @@ words of a batch at once.  Hits between quotation marks count for less than hits
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +21,12 @@ from areametrics.llm.tables import is_held_out, read
 #: At most so many labelled rows of each class are learned from, chosen by a hash of the id.
 SAMPLE_ROWS = 3000
 SHORTEST, LONGEST = 4, 12
-#: Terms of at least one of these lengths may have one edit: the first at which hardly a clean text has such a
-#: word.  The last is longer than any term.
-FUZZY_LENGTHS, MOST_CHANCE_HITS = (5, 7, 9, LONGEST + 1), 0.002
-#: A term is so many times as common in toxic texts as in clean ones.
+#: Terms of at least so many letters may have one edit; a shorter one is an edit away from too many words.
+FUZZY_LENGTH = 5
+#: A term, or a misspelled one, is so many times as common in toxic texts as in clean ones.
 TELLING = 10
+#: A log-likelihood ratio that chance reaches once in a hundred thousand words.
+SURE = 20
 #: A misspelled hit counts for a little less than an exact one.
 FUZZY_WEIGHT = 0.8
 #: A hit with quotation marks within so many characters on either side is a quotation, and weighs less.
@@ -42,10 +44,11 @@ class Automaton:
     moves: np.ndarray
 
 
-def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTHS[0]) -> Automaton:
+def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTH, ordinary: Collection[str] = ()) -> Automaton:
     """An automaton that takes words beginning with a term, and words one edit away from a term
-    of ``fuzzy_length`` letters or more."""
-    letters = "".join(sorted(set("".join(terms))))
+    of ``fuzzy_length`` letters or more, but for the ``ordinary`` ones."""
+    letters = "".join(sorted(set("".join([*terms, *ordinary]))))
+    beginnings = {w[:n] for w in ordinary for n in range(len(w) + 1)}
     ends, children = {}, [{}]
     for term in terms:
         node = 0
@@ -75,18 +78,21 @@ def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTHS[0]) -> Aut
             return EXACT
         return closed(out) if out else DEAD
 
-    start = closed({(0, 0)})
+    start = (closed({(0, 0)}), "" if ordinary else None)
     numbers, queue, rows = {start: START}, [start], {}
-    for state in queue:
-        near = any(ends.get(n, 0) >= fuzzy_length for n, _ in state)
+    for state, read_so_far in queue:  # the letters are only kept while an ordinary word begins with them
+        near = any(ends.get(n, 0) >= fuzzy_length for n, _ in state) and read_so_far not in ordinary
         row = [FUZZY if near else DEAD]
         for c in [None, *letters]:
             to = step(state, c)
-            if isinstance(to, frozenset) and to not in numbers:
-                numbers[to] = START + len(numbers)
-                queue.append(to)
-            row.append(numbers[to] if isinstance(to, frozenset) else to)
-        rows[numbers[state]] = row
+            if isinstance(to, frozenset):
+                letters_read = None if c is None or read_so_far is None else read_so_far + c
+                to = (to, letters_read if letters_read in beginnings else None)
+                if to not in numbers:
+                    numbers[to] = START + len(numbers)
+                    queue.append(to)
+            row.append(numbers[to] if isinstance(to, tuple) else to)
+        rows[numbers[state, read_so_far]] = row
     moves = np.zeros((START + len(numbers), len(letters) + 2), dtype=np.int32)
     moves[EXACT], moves[FUZZY] = EXACT, FUZZY
     for n, row in rows.items():
@@ -241,6 +247,15 @@ def learn_terms(words: DataFrame, bad: int, good: int, most_candidates: int = 50
     return [t for t in terms if not any(t != o and t.startswith(o) for o in terms)]
 
 
+def ordinary_words(words: DataFrame, terms: list[str], bad: int, good: int) -> list[str]:
+    """Words one edit away from a term that clean texts use as well, outside quotations, and that don't surely tell toxic ones."""
+    toxic = F.col("toxic")
+    counts = words.select("toxic", F.explode("plain").alias("word")).groupBy("word").agg(
+        F.sum(toxic).alias("bad"), F.sum(1 - toxic).alias("good"))
+    common = counts.where((F.col("good") > 0) & (_evidence(F.col("bad"), F.col("good"), bad, good) < SURE))
+    return sorted(r["word"] for r in common.where(count_hits(F.col("word"), compile_terms(terms))[2] > 0).collect())
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of documents that are not held out.
 
@@ -262,17 +277,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
             terms = learn_terms(words, bad, good)
             if not terms:
                 return ToxicityModel(None)
+            automaton = compile_terms(terms, ordinary=ordinary_words(words, terms, bad, good))
         finally:
             words.unpersist()
-        automata = [compile_terms(terms, n) for n in FUZZY_LENGTHS]
-        rows = sample.select("toxic", F.array(*[count_hits(F.col("text"), a) for a in automata]).alias("n")).collect()
+        rows = sample.select("toxic", count_hits(F.col("text"), automaton).alias("n")).collect()
     finally:
         sample.unpersist()
     n, y = np.array([r["n"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float)
-    chance = (n[y == 0, :, 2] > 0).mean(axis=0)
-    use = int(np.flatnonzero(chance <= MOST_CHANCE_HITS)[0])
-    x = np.log1p(n[:, use] @ np.array([1, QUOTE_WEIGHT, FUZZY_WEIGHT]))
-    return ToxicityModel(automata[use], tuple(terms), tuple(_logistic(np.column_stack((np.ones(len(y)), x)), y)))
+    x = np.log1p(n @ np.array([1, QUOTE_WEIGHT, FUZZY_WEIGHT]))
+    return ToxicityModel(automaton, tuple(terms), tuple(_logistic(np.column_stack((np.ones(len(y)), x)), y)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 50) -> list[float]:

@@ -58,11 +58,20 @@ def test_terms_that_clean_texts_quote(spark):
     assert {"dreadful", "nasty"} <= set(made_up_model(spark).terms)
 
 
+def test_ordinary_words_near_a_term(spark):
+    texts = ["nast", "nastyy", "nazty", "dredful", "plain"]  # misspelled on purpose
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score(docs, made_up_model(spark)).collect()}
+    assert [got[i] for i in range(5)] == [0, 1, 1, 1, 0]
+
+
 def test_misspelled_and_quoted_terms():
     automaton = toxicity.compile_terms(["dreadful", "mean"], 5)  # made-up terms
     table = toxicity.letter_classes(automaton.letters)
     texts = ["dreadful", "Dreadfully mean!", "dreadfull dredful dreadfil xdreadful", "ddredful mea men", 'they said "dreadful" then', ""]
     assert toxicity.hits(automaton, texts, table).tolist() == [[1, 0, 0], [2, 0, 0], [1, 0, 3], [0, 0, 0], [0, 1, 0], [0, 0, 0]]
+    automaton = toxicity.compile_terms(["dreadful", "mean"], 5, ["dredful"])
+    assert toxicity.hits(automaton, ["dredful dreadfil"], toxicity.letter_classes(automaton.letters)).tolist() == [[0, 0, 1]]
 
 
 def test_extraction_of_unseen_pages(spark):
