@@ -1,14 +1,13 @@
 """Finding passages of a benchmark in training documents.
 
-Windows as long as an item slide over the places of a text that share shingles with it.  Their
-SimHash fingerprints are looked up in an index of the items' fingerprints that is cut into blocks: two
+Windows as long as an item slide over a text that shares shingles with it, and a running count tells how
+many each window shares.  The SimHash fingerprints of those with enough are looked up in an index of the items' fingerprints that is cut into blocks: two
 fingerprints within the radius must be close in one block at least, so none is missed.  What the index
 finds is confirmed by the exact similarity of shingles, weighted by how often they occur.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,11 +37,19 @@ def simhashes(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
     return ((sums[starts + size] - sums[starts] > 0) * _BIT).sum(axis=1, dtype=np.uint64)
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity: each shingle weighs as often as it occurs."""
-    x, y = Counter(a.tolist()), Counter(b.tolist())
-    common = sum((x & y).values())
-    return common / max(len(a) + len(b) - common, 1)
+def shared_counts(places: np.ndarray, shingles: np.ndarray, times: np.ndarray, size: int, windows: int) -> np.ndarray:
+    """How many shingles each of the first ``windows`` windows of ``size`` shingles shares with an item.
+
+    ``shingles`` are those at ``places`` of the text that the item holds ``times`` times; a window's
+    further ones don't count.
+    """
+    order = np.lexsort((places, shingles))
+    places, shingles, times = places[order], shingles[order], times[order]
+    back = np.arange(len(places)) - times
+    full = np.where((back >= 0) & (shingles[back] == shingles), places[back], -1)  # windows with this one have enough
+    end = np.minimum(places + 1, windows)
+    begin = np.minimum(np.maximum(full, places - size) + 1, end)
+    return np.cumsum(np.bincount(begin, minlength=windows + 1) - np.bincount(end, minlength=windows + 1))[:windows]
 
 
 class BenchmarkIndex:
@@ -56,7 +63,6 @@ class BenchmarkIndex:
         self.items = [shingles[e - n:e] for e, n in zip(ends, sizes)]
         order = np.argsort(shingles, kind="stable")
         self.shingles, self.item = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
-        self.place = (np.arange(len(shingles)) - np.repeat(ends - sizes, sizes))[order]
         self.prints = np.array([simhashes(s, np.array([0]), len(s))[0] if len(s) else 0 for s in self.items], dtype=np.uint64)
         self.blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
         self.near = [[np.flatnonzero(_ONES[self.blocks[:, b] ^ v] <= radius // BLOCKS) for v in range(256)]
@@ -83,23 +89,21 @@ class BenchmarkIndex:
         # a similar window shares so many shingles with its item; fewer hits in the text can't do
         pair, back, hits = np.unique(text * len(self.ids) + item, return_inverse=True, return_counts=True)
         enough = 100 * hits >= percent * self.sizes[pair % len(self.ids)]
-        shift = at - self.place[entry] - (ends - sizes)[text]
         order = np.argsort(back, kind="stable")
         bounds = np.append(np.cumsum(hits) - hits, len(order))
         for p in np.flatnonzero(enough):
             t, i = divmod(int(pair[p]), len(self.ids))
             own, size = shingles[ends[t] - sizes[t]:ends[t]], min(int(self.sizes[i]), int(sizes[t]))
-            slack = np.arange(-(size // 4), size // 4 + 1)
-            starts = np.unique(np.clip(np.unique(shift[order[bounds[p]:bounds[p + 1]]])[:, None] + slack, 0, len(own) - size))
-            base = int(starts[0])
-            best = (0.0, 0, 0)
-            for start, print_ in zip(starts, simhashes(own[base:int(starts[-1]) + size], starts - base, size)):
+            places, times = np.unique(at[order[bounds[p]:bounds[p + 1]]] - (ends[t] - sizes[t]), return_counts=True)
+            common = shared_counts(places, own[places], times, size, len(own) - size + 1)
+            score = common / (size + self.sizes[i] - common)
+            starts = np.flatnonzero(100 * score >= percent)
+            for start in starts[np.argsort(-common[starts], kind="stable")]:
+                print_ = simhashes(own[start:start + size], np.array([0]), size)[0]
                 if i in self.within_radius(print_):
-                    score = similarity(own[start:start + size], self.items[i])
-                    if score > best[0]:
-                        best = (score, int(start), int(_ONES[np.array([print_ ^ self.prints[i]]).view(np.uint8)].sum()))
-            if 100 * best[0] >= percent:
-                yield t, int(self.ids[i]), best[1], size + WIDTH - 1, best[0], best[2]
+                    distance = int(_ONES[np.array([print_ ^ self.prints[i]]).view(np.uint8)].sum())
+                    yield t, int(self.ids[i]), int(start), size + WIDTH - 1, float(score[start]), distance
+                    break
 
 
 def _blocks(benchmark: DataFrame, most_words: int) -> Iterator[tuple[list[int], list[str]]]:
@@ -116,6 +120,7 @@ def _blocks(benchmark: DataFrame, most_words: int) -> Iterator[tuple[list[int],
 
 
 LEAK = "item_id long, first_word int, words int, similarity double, distance int"
+LEAKS = "array<struct<" + LEAK.replace(", ", ",").replace(" ", ":") + ">>"
 
 
 def _searching(index: BenchmarkIndex, percent: int):
@@ -141,11 +146,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, ra
     fewer than five words match only texts of exactly these words.  NULL and empty texts, and rows
     without an item id, match nothing.  Repeated documents each have their rows.
     """
-    schema = "array<struct<" + LEAK.replace(", ", ",").replace(" ", ":") + ">>"
     found = docs.select("doc_id").where("false").selectExpr("doc_id", *[
         f"cast(null as {kind}) {name}" for name, kind in (x.split() for x in LEAK.split(", "))])
     for ids, texts in _blocks(benchmark, block_words):
-        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius), percent), schema)
+        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius), percent), LEAKS)
         found = found.union(docs.select("doc_id", F.inline(leaks("text"))))
     return found
 

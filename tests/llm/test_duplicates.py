@@ -117,3 +117,22 @@ def test_leaks_are_found_with_edits_and_nowhere_else(spark):
             near = print_ ^ np.uint64(sum(1 << b for b in rng.sample(range(64), decontamination.RADIUS)))
             want = [i for i, p in enumerate(index.prints) if bin(int(near ^ p)).count("1") <= decontamination.RADIUS]
             assert index.within_radius(near).tolist() == want
+
+
+def test_leaks_with_swapped_halves_in_long_texts(spark):
+    rng = random.Random(5)
+    item = words(rng, 54)
+    texts = [" ".join(words(rng, 200) + item[27:] + item[:27] + words(rng, 200))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    row, = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert (row["first_word"], round(row["similarity"], 2)) == (200, 0.85)
+
+
+def test_shared_shingles_of_all_windows():
+    rng = random.Random(6)
+    for _ in range(200):
+        text, item = (np.array(rng.choices(range(6), k=n)) for n in (rng.randrange(8, 40), 8))
+        places = np.flatnonzero(np.isin(text, item))
+        times = np.array([(item == x).sum() for x in text[places]], dtype=int)
+        want = [sum((Counter(text[i:i + 8].tolist()) & Counter(item.tolist())).values()) for i in range(len(text) - 7)]
+        assert decontamination.shared_counts(places, text[places], times, 8, len(text) - 7).tolist() == want
