@@ -154,6 +154,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, ra
     return found
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, radius: int = RADIUS,
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item; each is judged by its text alone."""
+    for ids, texts in _blocks(benchmark, block_words):
+        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius), percent), LEAKS)
+        docs = docs.where(F.size(leaks("text")) == 0)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from areametrics.llm.shingles import fixed_numbers, mixed
 from areametrics.llm.suffixes import common_prefixes, suffix_array
-from areametrics.llm.tables import read, written
+from areametrics.llm.tables import keyed, read, written
 
 LENGTH = 200
 GRAM = 32
@@ -92,7 +92,7 @@ def _runs(row: np.ndarray, start: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-REPEATED = "doc_id long, crc long, lo long, hi long, fingerprint long, shard long"
+REPEATED = "row long, lo long, hi long, fingerprint long, shard long"
 
 
 def _repeats_in_shard(length: int):
@@ -115,8 +115,8 @@ def _repeats_in_shard(length: int):
         def add(places: np.ndarray, until: np.ndarray, fingerprint: np.ndarray | int, shard: np.ndarray | int) -> None:
             row = row_of[places]
             first = rows["lo"].to_numpy()[row] - starts[row]
-            out.append(pd.DataFrame({"doc_id": rows["doc_id"].array[row], "crc": rows["crc"].to_numpy()[row],
-                                     "lo": places + first, "hi": until + first, "fingerprint": fingerprint, "shard": shard}))
+            out.append(pd.DataFrame({"row": rows["row"].to_numpy()[row], "lo": places + first, "hi": until + first,
+                                     "fingerprint": fingerprint, "shard": shard}))
 
         found = np.sort(order[twice])
         if len(found):
@@ -140,42 +140,41 @@ def _merge_shards(rows: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(prints, kind="stable")
     among = prints[order]
     elsewhere = np.searchsorted(among, prints, "right") - np.searchsorted(among, prints, "left") > 1
-    return rows[elsewhere & (rows["hi"] >= rows["lo"]).to_numpy()][["doc_id", "crc", "lo", "hi"]]
+    return rows[elsewhere & (rows["hi"] >= rows["lo"]).to_numpy()][["row", "lo", "hi"]]
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges ``lo`` to ``hi`` (exclusive) of ``docs`` whose every ``length``-byte window occurs elsewhere too.
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Byte ranges ``lo`` to ``hi`` (exclusive) of ``texts`` whose every ``length``-byte window occurs elsewhere too.
 
-    Ranges may overlap.  They are named by ``doc_id`` and ``crc``, the checksum of the text.
+    ``texts`` has ``text`` and ``row``, a number that no other row has.  Ranges may overlap.
     """
-    of = ["doc_id", "crc"]
-    texts = docs.select("doc_id", F.crc32(F.col("text").cast("binary")).alias("crc"), "text").where("text is not null")
+    texts = texts.select("row", "text").where("text is not null")
     find = F.pandas_udf(_anchor_rows(length), "anchor array<long>, span array<long>, lo array<long>, hi array<long>")
-    all_anchors = written(texts.select(*of, find("text").alias("a")).select(
-        *of, F.inline(F.arrays_zip("a.anchor", "a.span", "a.lo", "a.hi"))), "anchors")
+    all_anchors = written(texts.select("row", find("text").alias("a")).select(
+        "row", F.inline(F.arrays_zip("a.anchor", "a.span", "a.lo", "a.hi"))), "anchors")
     again = all_anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     again = written(again, "repeated-anchors")  # a join of two plain tables can split the rows of a frequent anchor
     shared = written(all_anchors.join(again, "anchor", "left_semi"), "shared-anchors")
     spans = written(shared.groupBy("anchor", "span").agg(
-        F.count("*").alias("times"), F.min(F.struct(*of, "lo", "hi")).alias("at")), "spans")
+        F.count("*").alias("times"), F.min(F.struct("row", "lo", "hi")).alias("at")), "spans")
     whole = shared.join(spans.where("times > 1").select("anchor", "span"), ["anchor", "span"], "left_semi").select(
-        *of, "lo", (F.col("hi") + length).alias("hi"))
+        "row", "lo", (F.col("hi") + length).alias("hi"))
 
     frayed = spans.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1")
     shards = max(1, int(spans.count() // SHARD_SPANS))
     parts = F.ceil(F.col("spans") / SHARD_SPANS)
     edges = spans.join(frayed, "anchor").withColumn("split", parts > 1).withColumn("shard", F.when(
         F.col("split"), F.xxhash64("anchor", F.pmod(F.col("span"), parts))).otherwise(F.pmod("anchor", F.lit(shards))))
-    edges = edges.groupBy("at.doc_id", "at.crc").agg(F.collect_list(F.struct(
+    edges = edges.groupBy("at.row").agg(F.collect_list(F.struct(
         F.col("at.lo").alias("lo"), F.col("at.hi").alias("hi"), "shard", "split")).alias("edges"))
     cut = F.transform(F.array(F.col("text").cast("binary")), lambda b: F.transform("edges", lambda e: F.struct(
         e["lo"].alias("lo"), e["shard"].alias("shard"), e["split"].alias("split"),
         F.substring(b, e["lo"] + 1, e["hi"] - e["lo"] + length).alias("bytes"))))[0]
-    dealt = texts.join(_small(written(edges, "edges"), "edges"), of).select(*of, F.explode(cut).alias("e")).select(*of, "e.*")
+    dealt = texts.join(_small(written(edges, "edges"), "edges"), "row").select("row", F.explode(cut).alias("e")).select("row", "e.*")
     found = written(dealt.groupBy("shard", "split").applyInPandas(_repeats_in_shard(length), REPEATED), "repeats")
-    inside = found.where("shard = -1").select(*of, "lo", (F.col("hi") + length).alias("hi"))
+    inside = found.where("shard = -1").select("row", "lo", (F.col("hi") + length).alias("hi"))
     merged = found.where("shard != -1").groupBy(F.pmod("fingerprint", F.lit(16 * shards))).applyInPandas(
-        _merge_shards, "doc_id long, crc long, lo long, hi long").select(*of, "lo", (F.col("hi") + length).alias("hi"))
+        _merge_shards, "row long, lo long, hi long").select("row", "lo", (F.col("hi") + length).alias("hi"))
     return whole.union(inside).union(merged)
 
 
@@ -206,14 +205,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Strings are compared as UTF-8 bytes over all rows, the same text included, and judged on the
     input: every occurrence goes.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs), ``kept_sha256`` and ``kept_text``, where a character cut in two becomes a replacement mark.
-    NULL texts count as empty.  Other columns are ignored.
+    NULL texts count as empty; ids may be NULL or occur again.  Other columns are ignored.
     """
-    of = ["doc_id", "crc"]
-    spans = written(repeated_spans(docs, length).groupBy(*of).agg(
+    texts = keyed(docs.select("doc_id", "text"), "row")
+    spans = written(repeated_spans(texts, length).groupBy("row").agg(
         F.collect_set(F.struct("lo", "hi")).alias("spans")), "removed")
-    texts = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc"))
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return texts.join(_small(spans, "spans"), of, "left").select(
+    return texts.join(_small(spans, "spans"), "row", "left").select(
         "doc_id", F.pandas_udf(_cut, result)("text", "spans").alias("r")).select("doc_id", "r.*")
 
 

@@ -22,6 +22,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written once with a number of its own for each row, in ``key``: ids may be NULL or occur again."""
+    return written(df.withColumn(key, F.monotonically_increasing_id()), "rows")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order; an empty array for NULL."""
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES)), " "), "")

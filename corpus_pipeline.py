@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areametrics.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from areametrics.llm.tables import read, written
+from areametrics.llm.tables import keyed, read, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -18,15 +18,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies, whatever its id."""
+    rows = keyed(docs, "__row")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that contain an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(written(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_leaks(docs, read(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_repeated_bytes_are_removed_exactly(spark, monkeypatch, shard_spans):
         assert got[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats_of_rows_without_an_id(spark):
+    rng = random.Random(7)
+    shared = " ".join(words(rng, 60))
+    texts = [" ".join([*words(rng, 40), shared, *words(rng, 40)]) for _ in range(3)]
+    ids = (None, 1, 1)
+    named = {r["kept_sha256"] for r in repeats.remove_repeats(table(spark, texts)).collect()}
+    rows = repeats.remove_repeats(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    assert {r["kept_sha256"] for r in rows} == named and all(r["n_removed"] >= len(shared) for r in rows)
+    assert sorted(r["doc_id"] or 0 for r in rows) == [0, 1, 1]
+
+
 def shingles(text):
     w = (text or "").lower().split()
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())

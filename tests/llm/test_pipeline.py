@@ -9,3 +9,14 @@ def test_pipeline_keeps_clean_documents(spark, sf_small):
         before, docs = docs, stage(spark, docs, sf_small)
         assert docs.columns == before.columns
     assert corpus_pipeline.run(spark, sf_small).count() > 500
+
+
+def test_stages_keep_one_row_whatever_its_id(spark, sf_tiny):
+    leak = spark.read.parquet(f"{sf_tiny}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    rows = [(None, "one text without an id and without a copy"), (1, "a row that occurs again"), (1, "a row that occurs again"),
+            (1, "another text of the same id"), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = corpus_pipeline.drop_near_duplicates(spark, docs, sf_tiny)
+    assert sorted(r["text"] for r in alone.collect()) == sorted({text for _, text in rows})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, alone, sf_tiny)
+    assert sorted(r["text"] for r in clean.collect()) == sorted({text for _, text in rows} - {leak})
