@@ -11,11 +11,10 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -53,17 +52,34 @@ def byte_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoder(vocabulary: str) -> Callable[[Batches], Batches]:
+    encoding = byte_vocabulary(vocabulary)
+
+    def encode(batches: Batches) -> Batches:
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
+            ids = [encoding.encode_to_numpy(t or "", allowed_special="all") for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([len(x) + 1 for x in ids])
+            values = np.full(ends[-1], END, dtype=np.int32)
+            for x, end in zip(ids, ends):
+                values[end - 1 - len(x):end - 1] = x
+            bounds = pa.array(np.append(0, ends), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(bounds, values), pa.array(np.zeros(len(ids), np.int64))],
+                names=["doc_id", "ids", "prompt_tokens"])
+
+    return encode
+
+
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` of each text, closed by id 0; a NULL text is empty.
 
     ``vocabulary`` is a file that the driver reads and sends to the tasks.
     """
-    encoding = byte_vocabulary(vocabulary)
-
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), END).astype(np.int32) for t in texts])
-
-    return docs.select("doc_id", F.pandas_udf(encode, "array<int>")("text").alias("ids"))
+    return docs.select("doc_id", "text").mapInArrow(
+        _encoder(vocabulary), "doc_id long, ids array<int>, prompt_tokens long").drop("prompt_tokens")
 
 
 def fill(sizes: np.ndarray, prompts: np.ndarray, limits: Limits, cut: bool) -> list[tuple[int, int, int, int]]:
@@ -73,41 +89,41 @@ def fill(sizes: np.ndarray, prompts: np.ndarray, limits: Limits, cut: bool) -> l
     filled with the head of the shortest one that fills it, and a sequence that can't be filled ends at a
     power of two.  Without it, an example beyond the limits gets a sequence of its own.
     """
-    most = np.array(limits, dtype=float)
     start, left = np.zeros_like(sizes), sizes.copy()
+    loss = np.maximum(sizes - prompts, 0)
     pieces, sequence = [], 0
-    while len(open_ := np.flatnonzero(left)):
-        room, inside = np.array(limits), []
-        while len(open_) and room[1]:
-            silent = np.maximum(prompts[open_] - start[open_], 0)
-            need = np.stack((left[open_], np.ones_like(open_), np.maximum(left[open_] - silent, 0)), axis=1)
-            fits = (need <= room).all(axis=1)
-            if fits.any():
-                best = np.argmax(np.where(fits, (need / most) @ (room / most), -1.0))
-                length = left[open_[best]]
-            elif cut:
-                heads = np.minimum(np.minimum(left[open_], room[0]), silent + room[2])
-                length = heads.max()
-                best = np.argmin(np.where(heads == length, left[open_], np.iinfo(np.int64).max))
-            elif inside:
-                break
-            else:
-                best, length = 0, left[open_[0]]
+    while left.any():
+        (tokens, segments, losing), inside = limits, []
+        while segments and tokens:
+            fits = (left <= tokens) & (loss <= losing) & (left > 0)
+            # the dot product of needs and room, each as a share of its limit; the one segment is the same for all
+            match = left * (tokens / limits.tokens**2) + loss * (losing / limits.loss_tokens**2)
+            item = int(np.argmax(np.where(fits, match, -1.0)))
+            length = int(left[item])
+            if not fits[item]:
+                if cut:
+                    heads = np.minimum(np.minimum(left, tokens), left - loss + losing)
+                    length = int(heads.max())
+                    item = int(np.argmin(np.where((heads == length) & (left > 0), left, np.iinfo(np.int64).max)))
+                elif inside or not left.any():
+                    break
+                else:
+                    item = int(np.argmax(left > 0))
+                    length = int(left[item])
             if not length:
                 break
-            item = open_[best]
-            inside.append((item, start[item], length))
-            room = np.maximum(room - (length, 1, max(length - silent[best], 0)), 0)
+            inside.append((item, int(start[item]), length))
             start[item] += length
             left[item] -= length
-            if not left[item]:
-                open_ = np.delete(open_, best)
+            before, loss[item] = int(loss[item]), min(loss[item], left[item])
+            tokens, segments, losing = max(tokens - length, 0), segments - 1, max(losing - before + int(loss[item]), 0)
         used = int(sum(piece[2] for piece in inside))
         surplus = used - 2 ** (used.bit_length() - 1) if cut and used < limits.tokens else 0
         while surplus:  # back to the examples, the last piece first
             item, begin, length = inside.pop()
             back = min(surplus, length)
             surplus, start[item], left[item] = surplus - back, start[item] - back, left[item] + back
+            loss[item] = min(left[item], sizes[item] - prompts[item]) if prompts[item] < sizes[item] else 0
             if length > back:
                 inside.append((item, begin, length - back))
         pieces += [(*piece, sequence) for piece in inside]
@@ -115,14 +131,8 @@ def fill(sizes: np.ndarray, prompts: np.ndarray, limits: Limits, cut: bool) -> l
     return pieces
 
 
-def pack(examples: DataFrame, limits: Limits = Limits(), cut: bool = False) -> DataFrame:
-    """Pieces of ``examples`` (``doc_id``, ``ids``, and ``prompt_tokens`` if some bear no loss), placed in sequences.
-
-    Returns for each piece ``doc_id``, ``start`` and ``length`` within its example, ``doc_tokens``, ``sequence_id``, ``offset``
-    within the sequence, and its ``ids``.  With ``cut`` examples may be divided, so that sequences are full or end at a
-    power of two; see :func:`fill`.  Examples without ids have no pieces.  Ids of documents may be NULL or occur again.
-    """
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packer(limits: Limits, cut: bool) -> Callable[[Batches], Batches]:
+    def packed(batches: Batches) -> Batches:
         sequence = TaskContext.get().partitionId() << 33
         for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
             ids = batch.column("ids")
@@ -138,26 +148,42 @@ def pack(examples: DataFrame, limits: Limits = Limits(), cut: bool = False) -> D
             bounds = pa.array(np.concatenate(([0], np.cumsum(length[order]))), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(item[order])), pa.array(start[order]), pa.array(length[order]),
-                 pa.array(sizes[item[order]], pa.int64()), pa.array(sequence + place[order]), pa.array(offset[order]),
+                 pa.array(sizes[item[order]]), pa.array(sequence + place[order]), pa.array(offset[order]),
                  pa.ListArray.from_arrays(bounds, ids.flatten())],
                 names=[column.split()[0] for column in PIECES.split(", ")])
             sequence += int(place[-1]) + 1
 
+    return packed
+
+
+def pack(examples: DataFrame, limits: Limits = Limits(), cut: bool = False) -> DataFrame:
+    """Pieces of ``examples`` (``doc_id``, ``ids``, and ``prompt_tokens`` if some bear no loss), placed in sequences.
+
+    Returns for each piece ``doc_id``, ``start`` and ``length`` within its example, ``doc_tokens``, ``sequence_id``, ``offset``
+    within the sequence, and its ``ids``.  With ``cut`` examples may be divided, so that sequences are full or end at a
+    power of two; see :func:`fill`.  Examples without ids have no pieces.  Ids of documents may be NULL or occur again.
+    """
     prompt = F.col("prompt_tokens") if "prompt_tokens" in examples.columns else F.lit(0)
-    return examples.select("doc_id", "ids", prompt.cast("long").alias("prompt_tokens")).mapInArrow(packed, PIECES)
+    return examples.select("doc_id", "ids", prompt.cast("long").alias("prompt_tokens")).mapInArrow(_packer(limits, cut), PIECES)
 
 
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Checksum of ids as little-endian unsigned 32-bit numbers."""
-    return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
+def with_checksums(batches: Batches) -> Batches:
+    """``ids_crc32`` in place of ``ids``: the checksum of a piece's ids as little-endian unsigned 32-bit numbers."""
+    for batch in batches:
+        ids = batch.column("ids")
+        data, bounds = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes()), 4 * (ids.offsets.to_numpy() - ids.offsets[0].as_py())
+        sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", sums)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens.
 
-    ``vocabulary`` is a byte-level BPE file; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
+    ``vocabulary`` is a byte-level BPE file; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.  Texts are tokenized
+    and packed in one pass, so their ids never leave the task.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(tokenized(read(spark, tables_dir, "documents"), vocabulary), cut=True)
-    return pieces.select("doc_id", "start", "length", F.pandas_udf(ids_crc32, "long")("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    encode = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = _packer(Limits(), cut=True)
+    pieces = read(spark, tables_dir, "documents").select("doc_id", "text").mapInArrow(
+        lambda batches: with_checksums(packed(encode(batches))), PIECES.replace("ids array<int>", "ids_crc32 long"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -83,4 +84,6 @@ def test_opposite_needs_share_a_sequence():
 
 
 def test_checksum_reads_ids_as_little_endian():
-    assert packing.ids_crc32([[1, 50256]])[0] == zlib.crc32(b"\x01\x00\x00\x00\x50\xc4\x00\x00")
+    ids = pa.array([[9], [1, 50256], []], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([ids.slice(1)], names=["ids"])
+    assert next(packing.with_checksums([batch]))["ids_crc32"].to_pylist() == [zlib.crc32(b"\x01\x00\x00\x00\x50\xc4\x00\x00"), 0]
