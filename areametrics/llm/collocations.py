@@ -28,7 +28,7 @@ TAKEN = 50
 BEST = 2000
 
 #: Texts counted at once in a task, and bytes of text whose stripes one bucket merges.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 BUCKET_BYTES = 8_000_000
 
 _BLANK, _BREAK = 1, 2
