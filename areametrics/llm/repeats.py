@@ -29,8 +29,8 @@ LENGTH = 200
 GRAM = 32
 #: A shard sorts about this many spans; an anchor with more is split.
 SHARD_SPANS = 3000
-#: Spans are broadcast to the documents up to this many, and joined by a shuffle beyond.
-MOST_BROADCAST_SPANS = 500_000
+#: Places of the bit table that says which texts may have spans; it is broadcast, and never has more.
+PLACES = 2**27
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -170,7 +170,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = F.transform(F.array(F.col("text").cast("binary")), lambda b: F.transform("edges", lambda e: F.struct(
         e["lo"].alias("lo"), e["shard"].alias("shard"), e["split"].alias("split"),
         F.substring(b, e["lo"] + 1, e["hi"] - e["lo"] + length).alias("bytes"))))[0]
-    dealt = texts.join(_small(written(edges, "edges"), "edges"), "row").select("row", F.explode(cut).alias("e")).select("row", "e.*")
+    edges = written(edges, "edges")
+    dealt = _among(texts, edges)[0].join(edges, "row").select("row", F.explode(cut).alias("e")).select("row", "e.*")
     found = written(dealt.groupBy("shard", "split").applyInPandas(_repeats_in_shard(length), REPEATED), "repeats")
     inside = found.where("shard = -1").select("row", "lo", (F.col("hi") + length).alias("hi"))
     merged = found.where("shard != -1").groupBy(F.pmod("fingerprint", F.lit(16 * shards))).applyInPandas(
@@ -178,10 +179,26 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.union(inside).union(merged)
 
 
-def _small(table: DataFrame, spans: str) -> DataFrame:
-    """A written table, marked for broadcast if it has few spans in its arrays ``spans``."""
-    total = table.agg(F.sum(F.size(spans))).first()[0] or 0
-    return F.broadcast(table) if total <= MOST_BROADCAST_SPANS else table
+def _among(texts: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts whose ``row`` may be in ``found``, and those whose row is not, told apart without a shuffle.
+
+    Every row of ``found`` sets one bit of a table of fixed size.  A few other texts share a bit by chance.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(PLACES))
+    bits = found.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
+    marked = texts.withColumn("place", place).withColumn("word", F.shiftright("place", 6)).join(F.broadcast(bits), "word", "left")
+    may = F.coalesce(F.getbit("bits", F.col("place") % 64), F.lit(0)) == 1
+    return marked.where(may).select(*texts.columns), marked.where(~may).select(*texts.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a number for each row: the id where ids are whole numbers, each occurring once."""
+    if dict(docs.dtypes)["doc_id"] in ("int", "bigint"):
+        rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        if rows == ids:
+            return docs.select("doc_id", "text", F.col("doc_id").cast("long").alias("row"))
+    return keyed(docs.select("doc_id", "text"), "row")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -205,14 +222,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Strings are compared as UTF-8 bytes over all rows, the same text included, and judged on the
     input: every occurrence goes.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs), ``kept_sha256`` and ``kept_text``, where a character cut in two becomes a replacement mark.
-    NULL texts count as empty; ids may be NULL or occur again.  Other columns are ignored.
+    NULL texts count as empty; ids may be NULL or occur again.  Other columns are ignored.  ``docs`` is read
+    several times, so write it first if it is costly or differs between readings.
     """
-    texts = keyed(docs.select("doc_id", "text"), "row")
+    texts = _numbered(docs)
     spans = written(repeated_spans(texts, length).groupBy("row").agg(
         F.collect_set(F.struct("lo", "hi")).alias("spans")), "removed")
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return texts.join(_small(spans, "spans"), "row", "left").select(
-        "doc_id", F.pandas_udf(_cut, result)("text", "spans").alias("r")).select("doc_id", "r.*")
+    some, none = _among(texts, spans)
+    both = some.join(spans, "row", "left").select("doc_id", "text", "spans").union(
+        none.select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return both.select("doc_id", F.pandas_udf(_cut, result)("text", "spans").alias("r")).select("doc_id", "r.*")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
