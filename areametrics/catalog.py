@@ -1,4 +1,4 @@
-"""Named queries of the library: each maps a name to a function of ``(spark, tables_dir)``.
+"""Named queries of the library: every function of ``(spark, tables_dir)`` in the modules of plans and streams.
 
 ``tables_dir`` is a folder holding ``<table>.parquet`` for the raw tables it reads.
 The command line (``python -m areametrics query NAME``) looks names up here.
@@ -6,94 +6,19 @@ The command line (``python -m areametrics query NAME``) looks names up here.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areametrics.plans import combined, merge, models, permits, requests, valuation
+from areametrics.plans import combined, merge, models, nearby, permits, requests, trends, valuation
 from areametrics.streaming import permits as permit_streams
 from areametrics.streaming import requests as request_streams
 
+MODULES = (requests, nearby, trends, models, request_streams, permits, permit_streams, valuation, combined, merge)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    # service requests
-    "requests_clean": requests.requests_clean,
-    "requests_rejects": requests.requests_rejects,
-    "requests_type_counts": requests.requests_type_counts,
-    "requests_top_complaints": requests.requests_top_complaints,
-    "requests_completion_time": requests.requests_completion_time,
-    "requests_slowest_complaints": requests.requests_slowest_complaints,
-    "requests_wide_complaint_counts": requests.requests_wide_complaint_counts,
-    "requests_wide_completion_time": requests.requests_wide_completion_time,
-    "requests_wide_slowest_complaints": requests.requests_wide_slowest_complaints,
-    "requests_completion_tiers": requests.requests_completion_tiers,
-    "requests_city_counts": requests.requests_city_counts,
-    "requests_complaint_type_variants": requests.requests_complaint_type_variants,
-    "requests_date_anomalies": requests.requests_date_anomalies,
-    "requests_profile_ranges": requests.requests_profile_ranges,
-    "requests_latest_state": requests.requests_latest_state,
-    "requests_version_history": requests.requests_version_history,
-    "requests_zip_recovered": requests.requests_zip_recovered,
-    "requests_daily_surges": requests.requests_daily_surges,
-    "requests_daily_open_backlog": requests.requests_daily_open_backlog,
-    "requests_approx_job_time_quantiles": requests.requests_approx_job_time_quantiles,
-    "requests_approx_top_complaint_types": requests.requests_approx_top_complaint_types,
-    "zip_centroid_refit": requests.requests_zip_centroid_refit,
-    "requests_late_closures": requests.requests_late_closures,
-    "requests_repeat_locations": requests.requests_repeat_locations,
-    "requests_agency_completion": requests.requests_agency_completion,
-    "request_duration_model": models.request_duration_model,
-    "requests_predicted_closure": models.requests_predicted_closure,
-    "requests_stream_clean": request_streams.requests_stream_clean,
-    "requests_stream_latest_state": request_streams.requests_stream_latest_state,
-    "requests_stream_hourly_closures": request_streams.requests_stream_hourly_closures,
-    "requests_stream_daily_surges": request_streams.requests_stream_daily_surges,
-    # building permits
-    "permits_load": permits.permits_load,
-    "permits_clean": permits.permits_clean,
-    "permits_rejects": permits.permits_rejects,
-    "permits_profile_ranges": permits.permits_profile_ranges,
-    "permits_category_counts": permits.permits_category_counts,
-    "permits_current_documents": permits.permits_current_documents,
-    "permit_distinct_coordinates": permits.permit_distinct_coordinates,
-    "nearest_zip_centroids": permits.nearest_zip_centroids,
-    "permits_geocoded": permits.permits_geocoded,
-    "permits_area_geocoded": permits.permits_area_geocoded,
-    "geocode_match_counts": permits.geocode_match_counts,
-    "geocode_expanding_radius": permits.geocode_expanding_radius,
-    "permits_job_count_deltas": permits.permits_job_count_deltas,
-    "permits_cost_deltas": permits.permits_cost_deltas,
-    "permits_avg_cost_deltas": permits.permits_avg_cost_deltas,
-    "permits_cost_tiers": permits.permits_cost_tiers,
-    "permits_keyword_counts": permits.permits_keyword_counts,
-    "permits_tag_year_counts": permits.permits_tag_year_counts,
-    "permits_approx_distinct_jobs": permits.permits_approx_distinct_jobs,
-    "permits_floor_area_by_occupancy": permits.permits_floor_area_by_occupancy,
-    "permits_stream_geocoded": permit_streams.permits_stream_geocoded,
-    # property valuations
-    "valuation_clean": valuation.valuation_clean,
-    "valuation_rejects": valuation.valuation_rejects,
-    "valuation_parcel_year_merge": valuation.valuation_parcel_year_merge,
-    "valuation_aligned_years": valuation.valuation_aligned_years,
-    "valuation_parcel_growth": valuation.valuation_parcel_growth,
-    "valuation_parcel_mean_growth": valuation.valuation_parcel_mean_growth,
-    "valuation_latest_location": valuation.valuation_latest_location,
-    "valuation_growth_by_zip": valuation.valuation_growth_by_zip,
-    "valuation_yearly_growth_by_zip": valuation.valuation_yearly_growth_by_zip,
-    "valuation_sigma_tiers": valuation.valuation_sigma_tiers,
-    "valuation_summary_statistics": valuation.valuation_summary_statistics,
-    "valuation_approx_parcel_tiers": valuation.valuation_approx_parcel_tiers,
-    "valuation_growth_forecast": valuation.valuation_growth_forecast,
-    "valuation_comparables": valuation.valuation_comparables,
-    "valuation_taxclass_value_share": valuation.valuation_taxclass_value_share,
-    "valuation_value_bands": valuation.valuation_value_bands,
-    "valuation_value_counts": valuation.valuation_value_counts,
-    "valuation_value_extremes": valuation.valuation_value_extremes,
-    "valuation_length_counts": valuation.valuation_length_counts,
-    "valuation_malformed_keys": valuation.valuation_malformed_keys,
-    # across tracks
-    "zip_year_activity": combined.zip_year_activity_report,
-    "borough_year_summary": combined.borough_year_summary_report,
-    "zip_metric_correlations": combined.zip_metric_correlations_report,
-    "zip_profile": merge.zip_profile_report,
-    "permits_zip_summary": merge.permits_zip_summary,
-}
+    name.removesuffix("_report"): function
+    for module in MODULES for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]}

@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areametrics.operators.lookups import broadcast_if_small
@@ -131,6 +131,37 @@ def nearest_by_key(points: DataFrame, centroids: DataFrame, radius_miles: float
     return ranked.select(KEY_X, KEY_Y, *outs)
 
 
+def with_nearest(df: DataFrame, centroids: DataFrame, radius_miles: float = 2.0, k: int = 2, scale: int = 6,
+                 c_key: str = "zip", out_key: str = "zip{i}") -> DataFrame:
+    """``df``, which has point keys, with the ``k`` nearest centroids within ``radius_miles`` of each row.
+
+    The centroids that can be among the nearest of any point in a small grid cell are listed once for each cell.
+    These short lists are broadcast, so every row looks up its own cell and nothing is shuffled, however many rows share
+    a point.  Results equal those of :func:`nearest_by_key`; rows without a location have no centroids.
+    """
+    height, width = (size / 4 for size in _grid(centroids, radius_miles, "latitude", "longitude"))
+    around = F.explode(F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in range(-5, 6) for x in range(-5, 6)]))
+    cells = centroids.select(F.col(c_key).alias("key"), "latitude", "longitude", around.alias("o")).select(
+        "key", "latitude", "longitude", (F.floor(F.col("latitude") / height) + F.col("o.y")).alias("_gy"),
+        (F.floor(F.col("longitude") / width) + F.col("o.x")).alias("_gx"))
+    middle = ((F.col("_gy") + 0.5) * height, (F.col("_gx") + 0.5) * width)
+    edge = F.greatest(*[haversine_miles(*middle, (F.col("_gy") + y) * height, F.col("_gx") * width) for y in (0, 1)]) * 1.001
+    away = haversine_miles(*middle, F.col("latitude"), F.col("longitude"))
+    cells = cells.withColumns({"least": away - edge, "most": away + edge}).where(F.col("least") <= radius_miles)
+    bound = F.get(F.array_sort(F.collect_list("most").over(Window.partitionBy("_gy", "_gx"))), F.lit(k - 1))
+    cells = cells.withColumn("bound", bound).where("bound is null or least <= bound").groupBy("_gy", "_gx").agg(
+        F.collect_list(F.struct("key", "latitude", "longitude")).alias("_near"))
+
+    latitude, longitude = F.col(KEY_Y) / float(10 ** scale), F.col(KEY_X) / float(10 ** scale)
+    met = df.withColumns({"_gy": F.floor(latitude / height), "_gx": F.floor(longitude / width)}).join(
+        broadcast_if_small(cells), ["_gy", "_gx"], "left")
+    measured = F.transform("_near", lambda c: F.struct(
+        haversine_miles(latitude, longitude, c["latitude"], c["longitude"]).alias("d"), c["key"].alias("key")))
+    nearest = F.array_sort(F.filter(measured, lambda c: c["d"] <= float(radius_miles)))
+    return met.withColumn("_near", nearest).select(
+        *df.columns, *[F.get(F.col("_near"), F.lit(i))["key"].alias(out_key.format(i=i + 1)) for i in range(k)])
+
+
 def nearest_within(points: DataFrame, centroids: DataFrame, radius_miles: float = 2.0, k: int = 2,
                    lon: str = "longitude", lat: str = "latitude", c_key: str = "zip",
                    c_lat: str = "latitude", c_lon: str = "longitude",

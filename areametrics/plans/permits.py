@@ -4,9 +4,8 @@
   ``$12.50`` and ``MM/dd/yyyy`` dates are parsed with built-in expressions.
 * ``clean``    - permits issued strictly inside the study window, tagged by keyword
   substrings of their job description.
-* ``geocode``  - coordinates rounded to 6 decimals, each distinct point matched once
-  to its two nearest zip centroids within two miles (grid-cell join, see
-  :mod:`areametrics.operators.geo`), then joined back to every permit row.
+* ``geocode``  - coordinates rounded to 6 decimals, each matched to its two nearest zip
+  centroids within two miles (grid cells, see :mod:`areametrics.operators.geo`).
 * metrics     - distinct jobs, total and mean cost per zip, job type and year, pivoted
   to one column per year with year-over-year deltas, rank tiers and keyword counts.
 
@@ -26,9 +25,9 @@ from areametrics.functions.times import parse_us_date
 from areametrics.operators.areas import enclosing_area
 from areametrics.operators.aggregates import best_per_key, counts_per_column, period_deltas, pivot_periods
 from areametrics.operators.filters import first_failure
-from areametrics.operators.joins import join_splitting_hot_keys
-from areametrics.operators.geo import (KEY_X, KEY_Y, distinct_points, key_coordinates, nearest_by_key,
-                                      nearest_within, round_coordinates, with_point_key)
+from areametrics.operators.geo import (KEY_X, KEY_Y, distinct_points, key_coordinates, nearest_by_key, nearest_within,
+                                       round_coordinates, with_nearest, with_point_key)
+from areametrics.operators.lookups import broadcast_if_small
 from areametrics.operators.tiers import TIER_LABELS, tier_by_rank
 from areametrics.sources.files import write_csv, write_parquet
 from areametrics.sources.tables import PERMIT_FILINGS_SCHEMA, ZIP_AREAS_SCHEMA, load_table, read_raw
@@ -99,18 +98,12 @@ def nearest_centroids(points: DataFrame, zip_areas: DataFrame, radius_miles: flo
 
 
 def geocode(cleaned: DataFrame, zip_areas: DataFrame, radius_miles: float = RADIUS_MILES) -> DataFrame:
-    """Every permit with ``zip1``/``zip2``; each distinct rounded point is matched once.
+    """Every permit with ``zip1``/``zip2``, its two nearest zip centroids.
 
-    Rows and points share integer point keys, so the distinct points and their
-    ranking use one partitioning.  The join back to the rows splits points that hold
-    a large share of the permits (a busy building) over several tasks.
+    Zips are looked up row by row in broadcast lists of near centroids, so the permits are read once and not
+    shuffled, and a busy building costs no more than any other.
     """
-    rounded = with_point_key(round_coordinates(cleaned))
-    points = (rounded.where(F.col(KEY_X).isNotNull() & F.col(KEY_Y).isNotNull())
-              .groupBy(KEY_X, KEY_Y).agg(F.count(F.lit(1)).alias("_rows")))
-    zips = nearest_by_key(points, zip_areas, radius_miles, k=2, out_dist=None)
-    joined = join_splitting_hot_keys(rounded, zips, [KEY_X, KEY_Y], points, "_rows")
-    return joined.select(*GEOCODED_COLUMNS)
+    return with_nearest(with_point_key(round_coordinates(cleaned)), zip_areas, radius_miles, k=2).select(*GEOCODED_COLUMNS)
 
 
 def geocode_by_area(cleaned: DataFrame, zip_boundaries: DataFrame) -> DataFrame:
@@ -233,6 +226,24 @@ def tag_year_counts(cleaned: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("rows")))
 
 
+#: Columns of each level of :func:`subtotals`, and the bits that ``grouping_id`` sets for the columns left out.
+LEVELS = {"type": 0b000, "zip": 0b001, "boro": 0b011, "city": 0b111}
+
+
+def subtotals(geocoded: DataFrame, zip_areas: DataFrame) -> DataFrame:
+    """Distinct jobs and total cost by borough, zip and job type, with subtotals by zip, by borough and for the city.
+
+    All four levels come from one pass.  ``level`` tells a subtotal from a group whose own zip or type is NULL.
+    """
+    areas = zip_areas.select(F.col("zip").alias("zip1"), "boro")
+    placed = geocoded.select("zip1", "job_type", "job_num", "initial_cost").join(broadcast_if_small(areas), "zip1", "left")
+    groups = placed.groupingSets([["boro", "zip1", "job_type"], ["boro", "zip1"], ["boro"], []], "boro", "zip1", "job_type").agg(
+        F.grouping_id().alias("left_out"), F.count_distinct("job_num").alias("jobs"),
+        total_money(F.col("initial_cost")).alias("permit_cost"))
+    level = F.coalesce(*[F.when(F.col("left_out") == bits, name) for name, bits in LEVELS.items()])
+    return groups.select(level.alias("level"), "boro", "zip1", "job_type", "jobs", "permit_cost")
+
+
 def approx_distinct_jobs(geocoded: DataFrame, log_buckets: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct jobs per (zip1, job type, year), within about 1% (2^14 buckets).
 
@@ -357,6 +368,10 @@ def permits_approx_distinct_jobs(spark: SparkSession, tables_dir: str) -> DataFr
     return approx_distinct_jobs(_geocoded(spark, tables_dir))
 
 
+def permits_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subtotals(_geocoded(spark, tables_dir), load_table(spark, tables_dir, "zip_areas"))
+
+
 # ---------------------------------------------------------------- jobs that write
 
 def run_load(spark: SparkSession, filings_path: str, output_path: str, fmt: str | None = None) -> dict:
@@ -617,3 +632,12 @@ inside AS (
   GROUP BY y, x, zip, boundary HAVING count(*) % 2 = 1),
 found AS (SELECT y, x, min(zip) AS zip FROM inside GROUP BY y, x)
 SELECT rounded.*, found.zip FROM rounded LEFT JOIN found ON latitude = y AND longitude = x"""
+
+PERMITS_SUBTOTALS_SQL = "WITH" + _GEO_CTES + """,
+placed AS (SELECT g.*, a.boro FROM geocoded g LEFT JOIN zip_areas a ON g.zip1 = a.zip),
+jobs AS (SELECT boro, zip1, job_type, count(DISTINCT job_num) AS jobs, sum(initial_cost) AS permit_cost
+         FROM placed GROUP BY ALL)
+SELECT 'type' AS level, * FROM jobs
+UNION ALL SELECT 'zip', boro, zip1, NULL, count(DISTINCT job_num), sum(initial_cost) FROM placed GROUP BY boro, zip1
+UNION ALL SELECT 'boro', boro, NULL, NULL, count(DISTINCT job_num), sum(initial_cost) FROM placed GROUP BY boro
+UNION ALL SELECT 'city', NULL, NULL, NULL, count(DISTINCT job_num), sum(initial_cost) FROM placed"""

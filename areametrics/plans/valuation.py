@@ -212,6 +212,31 @@ def yearly_growth_by_zip(measures: DataFrame, exclude_postcodes: Sequence[str] =
                        *[c for p in PAIRS for c in (f"{p}growth", f"{p}_cat")])
 
 
+def neighbouring_zips(zip_boundaries: DataFrame) -> DataFrame:
+    """``zip`` and ``neighbour`` for every two areas whose outlines share an edge, in both directions.
+
+    An edge joins two consecutive corners, the last and the first included, and is the same either way round.
+    """
+    corners = F.col("boundary")
+    following = F.get(corners, (F.col("i") + 1) % F.size(corners))
+    edges = zip_boundaries.select("zip", "boundary", F.posexplode("boundary").alias("i", "corner")).select(
+        "zip", "corner", following.alias("next"))
+    whole = [F.col(f"{corner}.{axis}").isNotNull() for corner in ("corner", "next") for axis in ("longitude", "latitude")]
+    edges = edges.where(all_pass(list(enumerate(whole)))).where("corner != next").select(
+        "zip", F.least("corner", "next").alias("start"), F.greatest("corner", "next").alias("end")).distinct()
+    others = edges.withColumnRenamed("zip", "neighbour")
+    return edges.join(others, ["start", "end"]).where("zip != neighbour").select("zip", "neighbour").distinct()
+
+
+def neighbour_growth(by_zip: DataFrame, zip_boundaries: DataFrame) -> DataFrame:
+    """Each postcode's mean value growth beside that of the areas that border on it."""
+    grown = by_zip.select("boro", "postcode", "avg_growth")
+    around = neighbouring_zips(zip_boundaries).join(grown, F.col("neighbour") == F.col("postcode")).groupBy(
+        F.col("zip").alias("postcode")).agg(F.count("*").alias("neighbours"), F.avg("avg_growth").alias("neighbour_growth"))
+    return grown.join(around, "postcode", "left").select(
+        "boro", "postcode", "avg_growth", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_growth")
+
+
 def sigma_tiers(by_zip: DataFrame, k: float = 2.0) -> DataFrame:
     """Zips graded by distance of their growth from the mean, in population sigmas."""
     return tier_by_sigma(by_zip.select("boro", "postcode", "avg_growth"), "avg_growth", k=k).select(
@@ -392,6 +417,10 @@ def valuation_yearly_growth_by_zip(spark: SparkSession, tables_dir: str) -> Data
     return yearly_growth_by_zip(_measures(spark, tables_dir))
 
 
+def valuation_neighbour_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbour_growth(valuation_growth_by_zip(spark, tables_dir), load_table(spark, tables_dir, "zip_boundaries"))
+
+
 def valuation_sigma_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sigma_tiers(growth_by_zip(_measures(spark, tables_dir)))
 
@@ -658,3 +687,15 @@ estimates AS (SELECT bble, count(*) AS comparables, median(price) AS price FROM
 SELECT bble, postcode, taxclass, fullval, lot_area, coalesce(comparables, 0) AS comparables,
        price * lot_area AS estimate, fullval / (price * lot_area) AS ratio
 FROM parcels LEFT JOIN estimates USING (bble)"""
+
+VALUATION_NEIGHBOUR_GROWTH_SQL = "WITH" + _BY_ZIP_CTES + """,
+corners AS (SELECT zip, boundary, unnest(range(1, len(boundary) + 1)) AS i FROM zip_boundaries),
+edges AS (SELECT zip, boundary[i] AS a, boundary[i % len(boundary) + 1] AS b FROM corners),
+pairs AS (
+  SELECT DISTINCT x.zip, y.zip AS neighbour FROM edges x JOIN edges y
+  ON x.zip <> y.zip AND (x.a = y.a AND x.b = y.b OR x.a = y.b AND x.b = y.a)
+  WHERE x.a <> x.b AND x.a.longitude IS NOT NULL AND x.a.latitude IS NOT NULL
+    AND x.b.longitude IS NOT NULL AND x.b.latitude IS NOT NULL)
+SELECT g.boro, g.postcode, g.avg_growth, count(n.postcode) AS neighbours, avg(n.avg_growth) AS neighbour_growth
+FROM by_zip g LEFT JOIN (SELECT p.zip, o.* FROM pairs p JOIN by_zip o ON o.postcode = p.neighbour) n ON n.zip = g.postcode
+GROUP BY g.boro, g.postcode, g.avg_growth"""

@@ -27,6 +27,7 @@ CASES = [
     (P.permits_keyword_counts, P.PERMITS_KEYWORD_COUNTS_SQL),
     (P.permits_tag_year_counts, P.PERMITS_TAG_YEAR_COUNTS_SQL),
     (P.permits_floor_area_by_occupancy, P.PERMITS_FLOOR_AREA_BY_OCCUPANCY_SQL),
+    (P.permits_subtotals, P.PERMITS_SUBTOTALS_SQL),
 ]
 
 

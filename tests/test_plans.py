@@ -54,12 +54,16 @@ def test_filters_reach_the_scans(spark, sf_tiny):
     assert "GreaterThanOrEqual(fullval,10000)" in plan and "IsNotNull(taxclass)" in plan
 
 
-def test_geocoding_shuffles_points_once_and_salts_the_join_back(spark, sf_tiny):
+def test_geocoding_reads_permits_once_and_shuffles_points_only_to_make_them_distinct(spark, sf_tiny):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(permits.nearest_zip_centroids(spark, sf_tiny))
         assert plan.count("Exchange hashpartitioning") == 1
         plan = _plan(permits.permits_geocoded(spark, sf_tiny))
-        assert "_salt" in plan
+        assert plan.count("permit_filings") == 1
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert all("_gy" in line for line in shuffled)  # the lists of near centroids, which are broadcast
+        for query in (permits.permits_cost_tiers, permits.permits_keyword_counts):
+            assert _plan(query(spark, sf_tiny)).count("permit_filings") <= 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

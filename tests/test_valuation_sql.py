@@ -18,6 +18,7 @@ CASES = [
     (V.valuation_growth_by_zip, V.VALUATION_GROWTH_BY_ZIP_SQL),
     (V.valuation_yearly_growth_by_zip, V.VALUATION_YEARLY_GROWTH_BY_ZIP_SQL),
     (V.valuation_sigma_tiers, V.VALUATION_SIGMA_TIERS_SQL),
+    (V.valuation_neighbour_growth, V.VALUATION_NEIGHBOUR_GROWTH_SQL),
     (V.valuation_summary_statistics, V.VALUATION_SUMMARY_STATISTICS_SQL),
     (V.valuation_value_bands, V.VALUATION_VALUE_BANDS_SQL),
     (V.valuation_value_counts, V.VALUATION_VALUE_COUNTS_SQL),
