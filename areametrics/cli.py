@@ -79,6 +79,29 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--clean", required=True)
     s.add_argument("--output", required=True)
 
+    s = sub.add_parser("permits-summary", help="keyword job counts, cost and cost tiers of each zip as one CSV file")
+    s.add_argument("--geocoded", required=True)
+    s.add_argument("--output", required=True)
+
+    s = sub.add_parser("zip-profile", help="merge the reports of all three tracks into one CSV file")
+    s.add_argument("--growth", required=True, help="growth_by_zip of valuation-reports")
+    s.add_argument("--yearly", required=True, help="yearly_growth_by_zip of valuation-reports")
+    s.add_argument("--permits", required=True, help="output of permits-summary")
+    s.add_argument("--requests", required=True, help="completion_time of requests-reports")
+    s.add_argument("--output", required=True)
+    s.add_argument("--match-borough", action="store_true", help="match yearly growth by borough and postcode")
+
+    s = sub.add_parser("requests-history", help="merge request versions into the history table")
+    s.add_argument("--requests", required=True)
+    s.add_argument("--table", required=True)
+
+    s = sub.add_parser("load-exports", help="clean all three raw exports, with a quarantine and counts for each")
+    s.add_argument("--requests", required=True)
+    s.add_argument("--filings", required=True)
+    s.add_argument("--roll", required=True)
+    s.add_argument("--zips", required=True)
+    s.add_argument("--output", required=True)
+
     s = sub.add_parser("query", help="run a named query over a folder of <table>.parquet files")
     s.add_argument("name")
     s.add_argument("--tables", required=True)
@@ -90,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
-    from areametrics.plans import permits, requests, valuation
+    from areametrics.plans import exports, merge, permits, requests, valuation
     if args.job == "requests-clean":
         requests.run_clean(spark, args.requests, args.zips, args.output, args.rejects)
     elif args.job == "requests-state":
@@ -119,6 +142,16 @@ def main(argv: list[str] | None = None) -> int:
         valuation.run_clean(spark, args.roll, args.output, args.rejects)
     elif args.job == "valuation-reports":
         valuation.run_growth_reports(spark, args.clean, args.output)
+    elif args.job == "permits-summary":
+        merge.run_permit_summary(spark, args.geocoded, args.output)
+    elif args.job == "zip-profile":
+        merge.run_merge(spark, args.growth, args.yearly, args.permits, args.requests, args.output, args.match_borough)
+    elif args.job == "requests-history":
+        requests.run_version_history(spark, args.requests, args.table)
+    elif args.job == "load-exports":
+        paths = {"service_requests": args.requests, "permit_filings": args.filings, "property_values": args.roll}
+        for row in exports.load_exports(spark, paths, args.zips, args.output).collect():
+            print(json.dumps(row.asDict()))
     elif args.job == "query":
         from areametrics.catalog import QUERIES as registry
         if args.name not in registry:

@@ -1,79 +1,52 @@
-"""Keyed upserts into a Parquet state table, without a table format.
+"""Tables that are kept current by whole snapshots, without a table format.
 
-A state table is a folder of immutable parts.  A merge adds one small part with the winning row of
-each incoming key; reading the table picks the winners over all parts.  Picking is idempotent and
-does not depend on order, so parts may overlap, and a merge that is run again changes nothing.
-
-A part counts once Spark has completed it with its ``_SUCCESS`` marker.  A job that stops halfway leaves an
-uncounted folder and every stored row where it was.  When enough parts of one level have come
-together they are folded into a single part of the next level, so each row is rewritten a few times
-at most.  A small file then names the parts that the new one stands for; they are no longer
-read, and :func:`superseded_parts` lists them for removal once no reader needs them.
+Each merge reads the newest complete snapshot, adds the incoming rows and writes the next one beside it.
+A snapshot counts once Spark has completed it with its ``_SUCCESS`` marker, so a job that stops halfway changes
+nothing, and readers of an older snapshot are not disturbed.  One job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from areametrics.operators.aggregates import best_per_key
-from areametrics.session import list_folders, path_exists, read_text_file, write_text_file
-
-#: So many parts of one level are folded into one of the next.
-FOLD_PARTS = 8
+from areametrics.session import fresh_path, list_folders, path_exists
 
+PREFIX = "snapshot-"
 
-def _parts(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
-    """Names of the parts to read, and of complete parts that others stand for."""
-    complete = [p for p in sorted(list_folders(spark, table))
-                if p.startswith("level") and path_exists(spark, f"{table}/{p}/_SUCCESS")]
-    replaced = {old for p in complete if not p.startswith("level0-")
-                for old in (read_text_file(spark, f"{table}/_{p}.replaces") or "").split()}
-    return [p for p in complete if p not in replaced], [p for p in complete if p in replaced]
 
-
-def superseded_parts(spark: SparkSession, table: str) -> list[str]:
-    """Paths of parts that are no longer read."""
+def snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Paths of the complete snapshots of ``table``, the newest last.  All others can be removed once nobody reads them."""
     table = table.rstrip("/")
-    return [f"{table}/{p}" for p in _parts(spark, table)[1]]
+    folders = sorted(f for f in list_folders(spark, table) if f.startswith(PREFIX))
+    return [f"{table}/{f}" for f in folders if path_exists(spark, f"{table}/{f}/_SUCCESS")]
 
 
-def read_state(spark: SparkSession, table: str, keys: Sequence[str], rank: Sequence[Column],
-               pick: str = "max") -> DataFrame | None:
-    """The winning row of each key, or None when the table does not exist yet."""
-    table = table.rstrip("/")
-    parts, _ = _parts(spark, table)
-    return _winners(spark, table, parts, keys, rank, pick) if parts else None
+def read_state(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete snapshot, or None when there is none yet."""
+    complete = snapshots(spark, table)
+    return spark.read.parquet(complete[-1]) if complete else None
 
 
-def _winners(spark: SparkSession, table: str, parts: list[str], keys: Sequence[str], rank: Sequence[Column],
-             pick: str) -> DataFrame:
-    rows = spark.read.parquet(*[f"{table}/{p}" for p in parts])
-    return best_per_key(rows, keys, rank, pick=pick, columns=rows.columns)
+def write_state(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the next snapshot, and return it."""
+    table = table.rstrip("/")
+    taken = [int(f.split("-")[1]) for f in list_folders(spark, table) if f.startswith(PREFIX)]
+    unique = fresh_path(spark, "merge").rpartition("-")[2]
+    path = f"{table}/{PREFIX}{max(taken, default=0) + 1:08d}-{unique}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str],
-               rank: Sequence[Column], pick: str = "max", fold_parts: int = FOLD_PARTS) -> DataFrame:
-    """Upsert ``updates`` into the state table at ``table``; returns the whole table.
+def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str], rank: Sequence[Column],
+               pick: str = "max") -> DataFrame:
+    """Upsert ``updates`` into the table; returns the whole table.
 
-    For each key the row with the greatest (``pick='max'``) or least ``rank`` tuple wins, ties broken
-    by the remaining columns.  Every merge into a table must use the same keys, rank and pick.
+    For each key the row with the greatest (``pick='max'``) or least ``rank`` tuple wins, ties broken by the remaining
+    columns, so neither order nor repetition of the merges matters.  Every merge into a table must use the same rule.
     """
-    table = table.rstrip("/")
-    best_per_key(updates, keys, rank, pick=pick, columns=updates.columns).write.parquet(_new_part(table, 0))
-    parts, _ = _parts(spark, table)
-    level = 0
-    while len(full := [p for p in parts if p.startswith(f"level{level}-")]) >= fold_parts:
-        level += 1
-        folded = _new_part(table, level)
-        _winners(spark, table, full, keys, rank, pick).write.parquet(folded)
-        name = folded.rpartition("/")[2]
-        write_text_file(spark, f"{table}/_{name}.replaces", "\n".join(full))
-        parts = [p for p in parts if p not in full] + [name]
-    return _winners(spark, table, parts, keys, rank, pick).select(*updates.columns)
-
-
-def _new_part(table: str, level: int) -> str:
-    return f"{table}/level{level}-{uuid.uuid4().hex}"
+    stored = read_state(spark, table)
+    rows = updates if stored is None else stored.select(*updates.columns).union(updates)
+    return write_state(spark, table, best_per_key(rows, keys, rank, pick=pick, columns=updates.columns).select(*updates.columns))

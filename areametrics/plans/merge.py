@@ -62,6 +62,11 @@ def zip_profile_report(spark: SparkSession, tables_dir: str, match_borough: bool
                        match_borough)
 
 
+def run_permit_summary(spark: SparkSession, geocoded_path: str, output_path: str) -> None:
+    """Write the permit summary of each zip as one CSV file with a header."""
+    write_csv(permit_zip_summary(spark.read.parquet(geocoded_path)), output_path, single_file=True, order_by=["zip1"])
+
+
 def run_merge(spark: SparkSession, growth_path: str, yearly_path: str, permit_summary_path: str,
               completion_path: str, output_path: str, match_borough: bool = False) -> None:
     """Merge the four report CSVs (with headers) into one CSV file with a header."""

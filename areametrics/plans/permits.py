@@ -421,8 +421,8 @@ def run_metrics(spark: SparkSession, geocoded_path: str, output_dir: str) -> Non
 def run_current_documents(spark: SparkSession, filings_path: str, table: str, fmt: str | None = None) -> DataFrame:
     """Upsert re-exported filings into the permit document table at ``table``.
 
-    One row per (job_num, doc_num): the version with the latest action date wins.  Only
-    the incoming rows are written, and the merge is idempotent, so reruns and repeated inputs change nothing.
+    One row per (job_num, doc_num): the version with the latest action date wins.  The merge is
+    idempotent, so reruns and repeated inputs change nothing.
     """
     from areametrics.operators.upsert import merge_into
     raw = read_raw(spark, filings_path, PERMIT_FILINGS_SCHEMA, fmt).select(*RAW_COLUMNS)

@@ -33,7 +33,8 @@ from areametrics.operators.aggregates import best_per_key, pivot_periods, top_n
 from areametrics.operators.filters import first_failure
 from areametrics.operators.lookups import broadcast_if_small
 from areametrics.operators.tiers import tier_by_rank
-from areametrics.sources.files import write_csv, write_parquet
+from areametrics.operators.upsert import merge_into, read_state, write_state
+from areametrics.sources.files import staged, write_csv, write_parquet
 from areametrics.sources.tables import SERVICE_REQUESTS_SCHEMA, ZIP_AREAS_SCHEMA, load_table, read_raw
 
 REPORT_YEARS: tuple[int, ...] = tuple(range(2010, 2020))
@@ -549,8 +550,9 @@ def run_clean(spark: SparkSession, requests_path: str, zip_areas_path: str, outp
     """
     raw = read_raw(spark, requests_path, SERVICE_REQUESTS_SCHEMA, fmt)
     zips = read_raw(spark, zip_areas_path, ZIP_AREAS_SCHEMA, None)
-    write_parquet(clean(raw, zips), output_path, mode="errorifexists", partition_by=["year"])
-    write_parquet(rejects(raw, zips), rejects_path or f"{output_path.rstrip('/')}_rejects", mode="errorifexists")
+    with staged(spark, rejects_path or f"{output_path.rstrip('/')}_rejects", output_path) as (dropped, kept):
+        write_parquet(rejects(raw, zips), dropped)
+        write_parquet(clean(raw, zips), kept, partition_by=["year"])
 
 
 def group_stats(cleaned: DataFrame) -> DataFrame:
@@ -610,15 +612,35 @@ def run_wide_reports(spark: SparkSession, metrics_dir: str, output_dir: str, mod
 def run_latest_state(spark: SparkSession, requests_path: str, state_table: str, fmt: str | None = None) -> DataFrame:
     """Upsert a batch of raw request versions into the current-state table at ``state_table``.
 
-    A stored row is replaced only by a version with a greater ``loaded_at``.  Only the
-    key-hash buckets the input touches are rewritten; the merge is idempotent, so a
+    A stored row is replaced only by a version with a greater ``loaded_at``.  The merge is idempotent, so a
     rerun after a stop leaves no duplicates and re-applying the same input changes nothing.
     """
-    from areametrics.operators.upsert import merge_into
     raw = read_raw(spark, requests_path, SERVICE_REQUESTS_SCHEMA, fmt).select(*RAW_COLUMNS)
     return merge_into(spark, state_table, raw, ["unique_key"], [F.col("loaded_at")], pick="max")
 
 
+def merge_history(history: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """``history`` (see :func:`version_history`) with further raw ``versions`` in their places.
+
+    Only requests with new versions are put in order again; the others pass through.
+    """
+    if history is None:
+        return version_history(versions)
+    changed = versions.select("unique_key").distinct()
+    known = history.join(changed, "unique_key", "left_semi").withColumnRenamed("valid_from", "loaded_at")
+    again = version_history(known.select(*RAW_COLUMNS).union(versions.select(*RAW_COLUMNS)))
+    return again.unionByName(history.join(changed, "unique_key", "left_anti"))
+
+
+def run_version_history(spark: SparkSession, requests_path: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Merge an export of request versions into the history table at ``table``; returns the whole history.
+
+    Exports may come in any order, overlap or be merged again.
+    """
+    raw = read_raw(spark, requests_path, SERVICE_REQUESTS_SCHEMA, fmt)
+    return write_state(spark, table, merge_history(read_state(spark, table), raw))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what one query returns, in DuckDB SQL over the raw tables
 # registered as views under their own names.  Tests compare the Spark result with it.

@@ -13,7 +13,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,6 +35,31 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+@contextmanager
+def staged(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """Folders to write to, renamed to ``paths`` when all are complete.
+
+    None of ``paths`` may exist.  If the block fails, its folders are removed, so the next attempt can start afresh.
+    """
+    jvm = spark.sparkContext._jvm
+    names = [f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}" for path in paths]
+    targets, folders = ([jvm.org.apache.hadoop.fs.Path(p) for p in group] for group in (paths, names))
+    files = [t.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) for t in targets]
+    for path, target, fs in zip(paths, targets, files):
+        if fs.exists(target):
+            raise FileExistsError(f"output {path} already exists")
+    try:
+        yield names
+        for path, target, folder, fs in zip(paths, targets, folders, files):
+            if fs.exists(target) or not fs.rename(folder, target):
+                raise FileExistsError(f"output {path} appeared while writing")
+    except BaseException:
+        for folder, fs in zip(folders, files):
+            if fs.exists(folder):
+                fs.delete(folder, True)
+        raise
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] | None = None) -> None:
     """Write Parquet.
@@ -49,23 +75,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = df.write.mode(mode)
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         return
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(target):
-        raise FileExistsError(f"output {path} already exists")
-    staging_name = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    staging = jvm.org.apache.hadoop.fs.Path(staging_name)
-    try:
-        writer = df.write.mode("errorifexists")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staging_name)
-        if fs.exists(target) or not fs.rename(staging, target):
-            raise FileExistsError(f"output {path} appeared while writing; result left in {staging_name}")
-    except Exception:
-        if fs.exists(staging) and not fs.exists(target):
-            fs.delete(staging, True)
-        raise
+    with staged(df.sparkSession, path) as (staging,):
+        (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(staging)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",

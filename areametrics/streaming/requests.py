@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from areametrics.functions.times import utc_hour_start
 from areametrics.operators.upsert import merge_into, read_state
 from areametrics.plans import requests
-from areametrics.session import fresh_path, list_folders
+from areametrics.session import fresh_path, list_folders, path_exists, read_text_file, write_text_file
 from areametrics.sources.tables import SERVICE_REQUESTS_SCHEMA, load_table
 from areametrics.streaming.sources import stream_parquet
 
@@ -57,6 +57,19 @@ def latest_state_stream(spark: SparkSession, requests_path: str, state_table: st
     return _start(writer, available_now, processing_time).start()
 
 
+def claim(spark: SparkSession, output_dir: str, checkpoint: str) -> None:
+    """Tie ``output_dir`` to the checkpoint of the stream that fills it, and refuse any other.
+
+    Batches are numbered by the checkpoint.  A new one would start again at 0 and mix its batches with older ones.
+    """
+    mark, mine = f"{output_dir.rstrip('/')}/_checkpoint", checkpoint.rstrip("/")
+    owner = read_text_file(spark, mark)
+    if owner is None and not list_folders(spark, output_dir):
+        write_text_file(spark, mark, mine)
+    elif owner != mine or list_folders(spark, output_dir) and not path_exists(spark, f"{mine}/offsets"):
+        raise ValueError(f"{output_dir} was filled by a stream with another checkpoint; choose a new output folder")
+
+
 COMPACT_EVERY = 20
 
 
@@ -105,6 +118,7 @@ def hourly_closures_stream(spark: SparkSession, requests_path: str, zip_areas: D
     raw = stream_parquet(spark, requests_path, SERVICE_REQUESTS_SCHEMA, max_files_per_trigger)
     cleaned = requests.clean(raw, zip_areas)
     out = output_dir.rstrip("/")
+    claim(spark, out, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         late = requests.hours_late(F.col("closed_date"), F.col("loaded_at"), late_after_days) > 0
@@ -156,7 +170,7 @@ def requests_stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFr
     """Run the state stream over the request table to completion; return the state table."""
     table, ck = fresh_path(spark, "requests-state"), fresh_path(spark, "requests-state-ck")
     latest_state_stream(spark, _requests_path(tables_dir), table, ck).awaitTermination()
-    state = read_state(spark, table, ["unique_key"], [F.col("loaded_at")])
+    state = read_state(spark, table)
     if state is None:
         return spark.createDataFrame([], SERVICE_REQUESTS_SCHEMA)
     return state.select(*requests.RAW_COLUMNS)
@@ -202,6 +216,7 @@ def daily_counts_stream(spark: SparkSession, requests_path: str, zip_areas: Data
     raw = stream_parquet(spark, requests_path, SERVICE_REQUESTS_SCHEMA, max_files_per_trigger)
     cleaned = requests.clean(raw, zip_areas)
     out = output_dir.rstrip("/")
+    claim(spark, out, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         (batch.select("incident_zip", requests.utc_day(F.col("created_date")).alias("day"))

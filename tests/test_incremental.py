@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from areametrics.functions.times import utc_hour_start
-from areametrics.operators.upsert import merge_into, read_state, superseded_parts
+from areametrics.operators.upsert import merge_into, read_state, snapshots
 from areametrics.plans import permits, requests, valuation
 from areametrics.sources.tables import load_table
 from areametrics.streaming import permits as permit_streams
@@ -63,7 +64,7 @@ def test_state_stream_is_independent_of_order_and_restarts(spark, sf_tiny):
         for f in _files(part):
             os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
         request_streams.latest_state_stream(spark, inbox, table, ck).awaitTermination()
-    assert _same(read_state(spark, table, ["unique_key"], [F.col("loaded_at")]), requests.latest_state(raw))
+    assert _same(read_state(spark, table), requests.latest_state(raw))
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf_tiny):
@@ -139,35 +140,46 @@ def test_surges_from_stream_equal_batch(spark, sf_small):
     assert _same(request_streams.daily_surges_result(spark, out), requests.daily_surges(requests.clean(raw, zips)))
 
 
-def test_merge_writes_only_incoming_rows_and_survives_stops(spark, sf_tiny):
-    table = os.path.join(tempfile.mkdtemp(prefix="parts-"), "state")
+def test_merges_survive_stops(spark, sf_tiny):
+    table = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "state")
     raw = load_table(spark, sf_tiny, "service_requests").select(*requests.RAW_COLUMNS)
     rule = (["unique_key"], [F.col("loaded_at")])
-    want = {r["unique_key"]: r["loaded_at"] for r in merge_into(spark, table, raw, *rule, fold_parts=3).collect()}
-
-    def state() -> dict:
-        return {r["unique_key"]: r["loaded_at"] for r in read_state(spark, table, *rule).collect()}
-
-    for step in range(1, 8):
+    want = {r["unique_key"]: r["loaded_at"] for r in merge_into(spark, table, raw, *rule).collect()}
+    for step in range(1, 4):
+        # a stop while a snapshot is written leaves a folder without its marker
+        os.makedirs(os.path.join(table, f"snapshot-{9 * step:08d}-stopped"))
         newer = raw.orderBy("unique_key", "loaded_at").limit(step).withColumn(
             "loaded_at", F.col("loaded_at") + F.expr(f"INTERVAL {step} YEAR")).checkpoint()
-        before = set(os.listdir(table))
-        merge_into(spark, table, newer, *rule, fold_parts=3)
+        merge_into(spark, table, newer, *rule)
         for r in newer.collect():
             want[r["unique_key"]] = max(want[r["unique_key"]], r["loaded_at"])
-        assert state() == want
-        added = [p for p in set(os.listdir(table)) - before if p.startswith("level0-")]
-        assert spark.read.parquet(*[f"{table}/{p}" for p in added]).count() <= step
-        # a stop while a part is written, or before the list of folded parts, loses nothing
-        os.makedirs(os.path.join(table, f"level0-stopped{step}"))
-        lists = [p for p in os.listdir(table) if p.endswith(".replaces")]
-        if lists:
-            hidden = os.path.join(table, lists[0])
-            text = open(hidden).read()
-            open(hidden, "w").close()
-            assert state() == want
-            open(hidden, "w").write(text)
-    assert superseded_parts(spark, table)
+        assert {r["unique_key"]: r["loaded_at"] for r in read_state(spark, table).collect()} == want
+    assert len(snapshots(spark, table)) == 4
+
+
+def test_history_is_the_same_for_any_order_and_repetition(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="history-")
+    raw = load_table(spark, odd_dir, "service_requests")
+    parts = _split(spark, raw, work, 4, "loaded_at")
+    table = os.path.join(work, "history")
+    for part in (parts[2], parts[0], parts[3], parts[2], parts[1]):
+        history = requests.run_version_history(spark, part, table)
+    assert _same(history, requests.version_history(raw).select(*history.columns))
+    assert history.where("version > 1").count() > 0
+    current = history.where("valid_to is null").withColumnRenamed("valid_from", "loaded_at")
+    assert _same(current.select(*requests.RAW_COLUMNS), requests.latest_state(raw).select(*requests.RAW_COLUMNS))
+
+
+def test_streams_refuse_the_output_of_another_checkpoint(spark, sf_tiny):
+    work = tempfile.mkdtemp(prefix="stream-claim-")
+    zips = load_table(spark, sf_tiny, "zip_areas")
+    inbox, out = os.path.join(sf_tiny, "service_requests.parquet"), os.path.join(work, "out")
+    for start in (request_streams.hourly_closures_stream, request_streams.daily_counts_stream):
+        folder = f"{out}-{start.__name__}"
+        start(spark, inbox, zips, folder, f"{folder}-ck").awaitTermination()
+        start(spark, inbox, zips, folder, f"{folder}-ck").awaitTermination()
+        with pytest.raises(ValueError, match="another checkpoint"):
+            start(spark, inbox, zips, folder, f"{folder}-new")
 
 
 def test_empty_merge_leaves_table_unchanged(spark, sf_tiny):

@@ -122,6 +122,39 @@ def test_command_line_runs_a_query(spark, sf_tiny):
         valuation.valuation_growth_by_zip(spark, sf_tiny).count()
 
 
+def test_commands_lead_from_raw_files_to_the_merged_profile(spark, sf_small):
+    from areametrics.cli import main
+    from areametrics.plans.merge import zip_profile_report
+    work, raw = _fresh(), {t: os.path.join(sf_small, f"{t}.parquet") for t in (
+        "service_requests", "permit_filings", "property_values", "zip_areas")}
+
+    def run(job, **options):
+        paths = [x for k, v in options.items() for x in (f"--{k}", v if v.startswith("/") else os.path.join(work, v))]
+        assert main([job, *paths, *(["--match-borough"] if job == "zip-profile" else [])]) == 0
+    run("requests-clean", requests=raw["service_requests"], zips=raw["zip_areas"], output="requests")
+    run("requests-metrics", clean="requests", output="metrics")
+    run("requests-reports", metrics="metrics", output="request_reports")
+    run("permits-load", filings=raw["permit_filings"], output="loaded")
+    run("permits-clean", loaded="loaded", output="permits", coordinates="points")
+    run("permits-geocode", clean="permits", zips=raw["zip_areas"], output="geocoded")
+    run("permits-summary", geocoded="geocoded", output="summary")
+    run("valuation-clean", roll=raw["property_values"], output="values")
+    run("valuation-reports", clean="values", output="value_reports")
+    run("zip-profile", growth="value_reports/growth_by_zip", yearly="value_reports/yearly_growth_by_zip",
+        permits="summary", requests="request_reports/completion_time", output="profile")
+    merged = spark.read.option("header", True).csv(os.path.join(work, "profile"))
+    expected = zip_profile_report(spark, sf_small)
+    assert merged.columns == expected.columns
+
+    def rows(df):
+        found = [[None if v in (None, "") else v for v in map(lambda v: v and str(v), r)] for r in df.collect()]
+        return sorted(found, key=lambda r: r[:3])
+    for got, want in zip(rows(merged), rows(expected), strict=True):
+        for name, a, b in zip(merged.columns, got, want):
+            same = a == b or a is not None and b is not None and float(a) == pytest.approx(float(b), rel=1e-6)
+            assert same, (name, a, b)
+
+
 def test_catalog_names_every_query_function():
     import inspect
     from areametrics.catalog import QUERIES
