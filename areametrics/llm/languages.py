@@ -7,6 +7,7 @@ three-letter sequence in the text.  A text is scored by looking up its sequences
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areametrics.llm.characters import classify, code_points, letter_classes, pieces
+from areametrics.llm.characters import code_points, pieces
+from areametrics.llm.shingles import mixed
 from areametrics.llm.tables import is_held_out, read
 
 #: Languages of one family; a language that is not listed is a family of its own.
@@ -26,8 +28,8 @@ FAMILIES = {
 UNKNOWN = "und"
 #: At most so many labelled rows of each language are learned from, chosen by a hash of the id.
 SAMPLE_ROWS = 400
-LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ"
-BASE = len(LETTERS) + 2  # no letter, another letter, and each of LETTERS
+#: Sequences of any script are hashed into so many places, of which so many are weighed, equally many for each language.
+PLACES = 2**18
 SEQUENCES = 4000
 
 
@@ -35,22 +37,27 @@ def family_of(lang: str) -> str:
     return next((f for f, langs in FAMILIES.items() if lang in langs), lang)
 
 
-def sequences(run: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each three-character sequence in the run, and the text that it belongs to.
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For each Unicode code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
+
+
+def sequences(run: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each three-character sequence in the run, and the text that it belongs to.
 
     Runs of other characters count as one space; a sequence has at least one letter.
     """
     codes, starts = code_points([t.lower() for t in run])
-    kinds = classify(codes, table)
-    keep = kinds > 0
-    keep[1:] |= kinds[:-1] > 0
+    is_letter = letters()[codes]
+    keep = is_letter.copy()
+    keep[1:] |= is_letter[:-1]
     places = np.flatnonzero(keep)
-    k = np.concatenate(([0], kinds[places], [0, 0])).astype(np.int32)
-    grams = (k[:-2] * BASE + k[1:-1]) * BASE + k[2:]
+    k = np.concatenate(([0], np.where(is_letter[places], codes[places], 0), [0, 0])).astype(np.uint64)
+    packed = ((k[:-2] << np.uint64(42)) | (k[1:-1] << np.uint64(21)) | k[2:])[:len(places)]
     text = np.searchsorted(starts, places, side="right") - 1
-    grams = grams[:len(places)]
-    useful = grams > 0
-    return grams[useful], text[useful]
+    useful = packed > 0
+    return (mixed(packed[useful]) % np.uint64(PLACES)).astype(np.int32), text[useful]
 
 
 @dataclass(frozen=True)
@@ -75,10 +82,10 @@ class LanguageModel:
         order = np.sort(sums, axis=1)
         return sums.argmax(axis=1), 1 / (1 + np.exp(-(order[:, -1] - order[:, -2])))
 
-    def predict(self, run: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, run: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.langs:
             return np.full(len(run), UNKNOWN, dtype=object), np.zeros(len(run))
-        grams, text = sequences(run, table)
+        grams, text = sequences(run)
         total = np.bincount(text, minlength=len(run))
         sums = np.column_stack([np.bincount(text, w[grams], minlength=len(run)) for w in self.weights.T]
                                or [np.zeros(len(run))])
@@ -113,13 +120,11 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
 
     Rows without a text or language, and texts without letters, teach nothing.
     """
-    table = letter_classes(LETTERS)
-
     @F.pandas_udf("array<int>")
     def counted(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            grams, n = np.unique(sequences([text], table)[0], return_counts=True)
+            grams, n = np.unique(sequences([text])[0], return_counts=True)
             out.append(np.concatenate((grams, n)).astype(np.int32))
         return pd.Series(out, dtype=object)
 
@@ -130,13 +135,15 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         "lang", counted("text").alias("grams")).collect()
     rows = [r for r in rows if r["grams"]]  # a filter in the plan would count every document before the join
     if not rows:
-        return LanguageModel((), (), np.zeros((BASE**3, 0), dtype=np.float32), np.zeros(0))
-    overall = np.zeros(BASE**3)
+        return LanguageModel((), (), np.zeros((PLACES, 0), dtype=np.float32), np.zeros(0))
+    found = sorted({r["lang"] for r in rows})
+    shares = np.zeros((len(found), PLACES))
     parts = [np.split(np.array(r["grams"]), 2) for r in rows]
-    for grams, n in parts:
-        overall[grams] += n / n.sum()
-    top = np.argsort(-overall, kind="stable")[:SEQUENCES]
-    place = np.full(BASE**3, -1)
+    for r, (grams, n) in zip(rows, parts):
+        shares[found.index(r["lang"]), grams] += n / n.sum()
+    overall = shares.sum(axis=0)
+    top = np.unique(np.argsort(-shares, axis=1, kind="stable")[:, :max(1, SEQUENCES // len(found))])
+    place = np.full(PLACES, -1)
     place[top] = np.arange(len(top))
     scale = 1 / np.sqrt(np.maximum(overall[top] / len(rows), 1e-6))
     x = np.zeros((len(rows), len(top)))
@@ -144,12 +151,11 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         at = place[grams]
         x[i, at[at >= 0]] = n[at >= 0] / n.sum()
     x *= scale
-    found = sorted({r["lang"] for r in rows})
     lang = np.array([r["lang"] for r in rows])
     family = np.array(["family " + family_of(r["lang"]) for r in rows])
     pairs = [(p, family) for p in combinations(sorted({"family " + family_of(v) for v in found}), 2)]
     pairs += [(p, lang) for p in combinations(found, 2) if family_of(p[0]) == family_of(p[1])]
-    weights, bias = np.zeros((BASE**3, len(pairs)), dtype=np.float32), np.zeros(len(pairs))
+    weights, bias = np.zeros((PLACES, len(pairs)), dtype=np.float32), np.zeros(len(pairs))
     for i, ((a, b), of) in enumerate(pairs):
         rows_of = (of == a) | (of == b)
         w, bias[i] = support_vectors(x[rows_of], np.where(of[rows_of] == a, 1.0, -1.0))
@@ -162,11 +168,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     NULL texts and texts without a letter get ``und`` and 0.
     """
-    table = letter_classes(LETTERS)
-
     @F.pandas_udf("lang string, score double")
     def guess(texts: pd.Series) -> pd.DataFrame:
-        parts = [model.predict(run, table) for _, run in pieces(texts)]
+        parts = [model.predict(run) for _, run in pieces(texts)]
         return pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": [float(x) for p in parts for x in p[1]]})
 
     guessed = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), guess("text").alias("g"))
