@@ -39,6 +39,20 @@ def _header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda h: h["name"] == name), F.lit(0))["value"]
 
 
+def _sent(headers: Column) -> Column:
+    """Headers sorted by lower-case name.  Values of names that differ only in case are joined by a comma, as HTTP has it."""
+    sent = F.array_sort(F.transform(
+        F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))),
+        lambda h: F.struct(F.lower(h["key"]).alias("name"), h["key"].alias("key"), h["value"].alias("value"))))
+
+    def values(name: Column) -> Column:
+        return F.transform(F.filter(sent, lambda h: (h["name"] == name) & h["value"].isNotNull()), lambda h: h["value"])
+
+    names = F.array_distinct(F.transform(sent, lambda h: h["name"]))
+    return F.transform(names, lambda name: F.struct(
+        name.alias("name"), F.when(F.size(values(name)) > 0, F.array_join(values(name), ", ")).alias("value")))
+
+
 def _tag(value: Column) -> Column:
     """An entity tag without the mark of a weak one."""
     return F.regexp_replace(value, "^W/", "")
@@ -56,18 +70,16 @@ def resolve(captures: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFram
     that both sides carry differs; or ``missing`` if there is no earlier response, URL or time.  Only
     resolved revisits have a response and headers: the response's, updated by the revisit's except for
     those that describe the body.  Responses of the same instant don't count as earlier; of several
-    latest ones the largest ``capture_id`` wins.  Repeated rows are each resolved.
+    latest ones the largest ``capture_id`` wins.  Repeated rows are each resolved.  Header names that differ
+    only in case are one header with all their values.
 
     A URL's captures are cut into blocks of time, and each block starts from the last response of the
     blocks before it, so a page that is captured all the time fills no single task.
     """
-    entries = F.array_sort(F.transform(
-        F.map_entries(F.coalesce(F.col("headers"), F.create_map().cast("map<string,string>"))),
-        lambda h: F.struct(F.lower(h["key"]).alias("name"), h["value"].alias("value"))))
     at = F.unix_micros(F.col("captured_at").cast("timestamp"))
     rows = captures.where(F.col("status").isin(200, 304)).select(
         "capture_id", canonical_url(F.col("url")).alias("page"), "captured_at", at.alias("at"), "status",
-        entries.alias("sent"), F.floor(at / (block_seconds * 1_000_000)).alias("block"))
+        _sent(F.col("headers")).alias("sent"), F.floor(at / (block_seconds * 1_000_000)).alias("block"))
     rows = written(rows, "captures")
     usable = F.col("page").isNotNull() & F.col("at").isNotNull()
     known = rows.where(usable).withColumn("response", F.when(
