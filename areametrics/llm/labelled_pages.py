@@ -14,6 +14,7 @@ BEFORE = (
     [("div.navbar ul.menu li a", 1, 0)] * 4 + [("div.breadcrumbs a", 3, 0)],
     [("header p", 6, 0), ("nav a", 1, 0)],
     [("div.top.header h2", 3, 0), ("div.menu a", 2, 0)],
+    [("ul li a", 1, 0), ("ul li a", 2, 0), ("ul li a", 1, 0)],
 )
 NOISE = (
     [("div.ad", 9, 0)], [("div.advert p", 14, 0)], [("div.cookie-notice p", 18, 0), ("div.cookie-notice button", 1, 0)],
@@ -24,6 +25,8 @@ NOISE = (
 )
 MAIN = ("article", "main article", "div.content", "main", "div.post.entry-content", "div.article-body", "article.post",
         "div.main-content", "section.story", "article section")
+#: Containers that tell nothing; an empty one puts the blocks straight into the page.
+PLAIN = ("", "", "div", "div div", "center")
 COMMENTS = (
     [("div.comments h3", 2, 0), ("div.comments div.comment p", 20, 0), ("div.comments div.comment p", 8, 0)],
     [("section.comments p", 30, 0)], [("ol.commentlist li.comment p", 15, 0)] * 2, [], [], [],
@@ -36,7 +39,9 @@ INSIDE = ("p", "p", "p", "p", "p", "ul li", "blockquote p", "h2", "pre", "table
 
 
 def layout(rng: random.Random) -> list[tuple[str, int, int]]:
-    main = rng.choice(MAIN)
+    if rng.random() < 0.08:
+        return [(rng.choice(("", "p")), rng.choice((3, 6, 12, 80)), 1)]  # text with hardly any markup
+    main = rng.choice(MAIN if rng.random() < 0.7 else PLAIN)
     body = [(f"{main} h1", rng.randint(2, 12), 1)] if rng.random() < 0.8 else []
     for _ in range(rng.choice((1, 2, 5, 12))):
         body.append((f"{main} {rng.choice(INSIDE)}", rng.choice((1, 2, 5, 12, 30, 80)), 1))
@@ -53,11 +58,15 @@ def labelled_page(seed: int) -> tuple[str, list[int]]:
     rng = random.Random(seed)
     blocks = layout(rng)
     out = []
-    for path, n, _ in blocks:
+    for path, n, label in blocks:
         words = ["".join(rng.choice("abdeilmnorst") for _ in range(rng.randint(2, 9))) for _ in range(n)]
+        if label and n > 4 and rng.random() < 0.3:  # links within a sentence
+            for at in rng.sample(range(n - 2), rng.randint(1, 2)):
+                words[at], words[at + 2] = "<a href='#'>" + words[at], words[at + 2] + "</a>"
         text = " ".join(words) + (rng.choice("..?") if n > 3 else rng.choice(("", ".")))
         elements = [e.split(".") for e in path.split()]
         start = "".join(f"<{e[0]}" + (f' class="{" ".join(e[1:])}"' if e[1:] else "") + ">" for e in elements)
         out.append(start + ("&copy; " if "footer" in path and rng.random() < 0.5 else "") + text
                    + "".join(f"</{e[0]}>" for e in reversed(elements)))
-    return "<html><body>" + "\n".join(out) + "</body></html>", [label for *_, label in blocks]
+    page = "\n".join(out)
+    return page if rng.random() < 0.2 else f"<html><body>{page}</body></html>", [label for *_, label in blocks]

@@ -1,7 +1,11 @@
 """Classifiers on held-out rows, page extraction on labelled pages, and revisits of a made-up crawl."""
 
 import os
-from datetime import datetime
+import random
+import time
+from datetime import datetime, timedelta
+
+import pytest
 
 from areametrics.llm import extraction, languages, revisits, toxicity
 from areametrics.llm.html_blocks import leaf_blocks
@@ -26,6 +30,22 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert {r["lang_pred"] for r in languages.identify(odd, nothing).collect()} == {"und"}
 
 
+def test_close_languages_of_any_script(spark):
+    """Made-up texts: words of random letters from the alphabet of each language, with endings of its own."""
+    chance, rows = random.Random(6), []
+    kinds = {"ru": ("абвгдеийклмнопрстуы", "ый ого ать"), "uk": ("абвгдеийклмнопрстуі", "ий ого ати"), "bg": ("абвгдеийклмнопрстуъ", "ът ата ите"),
+             "zh": ("的一是不了人我在有他这中大来上国", "们 了 着"), "ar": ("ابتثجحخدذرزسشصضطع", "ون ات ين"), "deseret": ("𐐨𐐩𐐪𐐫𐐬𐐭𐐮𐐯", "𐐨 𐐩 𐐪")}
+    for i in range(900):
+        lang = list(kinds)[i % len(kinds)]
+        letters, endings = kinds[lang]
+        words = ["".join(chance.choices(letters, k=chance.randint(2, 6))) + chance.choice(endings.split()) for _ in range(12)]
+        rows.append((i, " ".join(words), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.fit(docs)
+    found = languages.identify(docs, model).join(docs, "doc_id").where("held_out").collect()
+    assert len(found) > 100 and sum(r["lang_pred"] == r["lang"] for r in found) > 0.97 * len(found)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     docs, labels = tables(spark, data_root)
     model = toxicity.fit(docs, labels)
@@ -90,6 +110,28 @@ def test_extraction_of_unseen_pages(spark):
     assert got[2]["text"] == got[3]["text"] == "" and got[5]["n_chars"] == 549999
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<article><h1>Head</h1><p>See <a>the link</a> and <a>another link here</a>.</p><p>More.</p></article>",
+     "Head\nSee the link and another link here.\nMore."),
+    ('<article><p>An icon <svg class="i"/> and text.</p><p>Second.</p></article>', "An icon and text.\nSecond."),
+    ("<article><p>One<svg>hidden</svg> two <svg>three.</p></article>", "One two three."),
+    ("<html><body><p>A paragraph of a plain page.</p><p>Another one.</p></body></html>", "A paragraph of a plain page.\nAnother one."),
+    ("Plain text without any markup at all.", "Plain text without any markup at all."),
+    ("<article><p title='a > b'>Quoted.</p><p class=\"x>Unclosed quote.</p></article>", "Quoted.\nUnclosed quote."),
+    ("<article><p>Text.<script>if (a < b) '<p>no'</script></p><!-- <p>no</p> --></article><style>p {}", "Text.")])
+def test_article_text_is_kept_whole(page, text):
+    assert extraction.main_text(page, extraction.standard_labeller()) == text
+
+
+@pytest.mark.parametrize("part", ['<p class="x>text ', "<a b='c>", "<div>text</span>", "<svg>", "<!--", "<!x", '<a "', "<p x=\"a\" '", "<td><script>"])
+def test_broken_markup_is_read_in_proportion_to_its_length(part):
+    def seconds(n):
+        start = time.perf_counter()
+        leaf_blocks(part * (n // len(part)) + '"\'')
+        return time.perf_counter() - start
+    assert seconds(400_000) < 12 * seconds(100_000) + 0.2
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     at = lambda day, hour=0: datetime(2024, 1, day, hour)
     etag = lambda v, **more: {"ETag": v} | more
@@ -111,3 +153,32 @@ def test_revisits_find_the_latest_earlier_response(spark):
             7: ("missing", None), 8: ("missing", None), 9: ("missing", None)}
         assert got[2]["headers"] == {"etag": '"v1"', "server": "new", "content-type": "text/html"}
     assert revisits.resolve(captures.where("false")).count() == 0
+
+
+def test_revisits_of_random_captures_match_a_plain_join(spark):
+    chance, start = random.Random(12), datetime(2024, 1, 1)
+    captures = []
+    for i in range(600):  # a made-up crawl with header names in any case
+        tag = {chance.choice(["ETag", "etag", "Etag"]): f'"{chance.randrange(2)}"'} if chance.random() < 0.8 else {}
+        more = {name: f"{name} {i}" for name in chance.sample(["X-A", "x-a", "Set-Cookie", "set-cookie", "Content-Type"], 3)}
+        captures.append((i, f"http://a.org/{chance.randrange(8)}", start + timedelta(hours=chance.randrange(400)), chance.choice([200, 304, 304]), tag | more))
+
+    def sent(headers):
+        out = {}
+        for name in sorted(headers, key=lambda n: (n.lower(), n)):
+            out[name.lower()] = ", ".join(filter(None, (out.get(name.lower()), headers[name])))
+        return out
+    want = {}
+    for i, url, at, status, headers in captures:
+        if status == 304:
+            full = max(((t, j, sent(h)) for j, u, t, s, h in captures if s == 200 and u == url and t < at), default=None)
+            new = sent(headers)
+            if full is None:
+                want[i] = ("missing", None, None)
+            elif full[2].get("etag") and new.get("etag") and full[2]["etag"] != new["etag"]:
+                want[i] = ("changed", None, None)
+            else:
+                want[i] = ("resolved", full[1], full[2] | {k: v for k, v in new.items() if k not in revisits.BODY_HEADERS})
+    table = spark.createDataFrame(captures, "capture_id long, url string, captured_at timestamp, status int, headers map<string,string>")
+    got = {r["capture_id"]: (r["outcome"], r["response_id"], r["headers"]) for r in revisits.resolve(table).collect()}
+    assert got == want and {w[0] for w in want.values()} == {"missing", "changed", "resolved"}
