@@ -1,9 +1,11 @@
 """Finding passages of a benchmark in training documents.
 
-Windows as long as an item slide over a text that shares shingles with it, and a running count tells how
-many each window shares.  The SimHash fingerprints of those with enough are looked up in an index of the items' fingerprints that is cut into blocks: two
-fingerprints within the radius must be close in one block at least, so none is missed.  What the index
-finds is confirmed by the exact similarity of shingles, weighted by how often they occur.
+A window that is similar to an item shares most of its shingles, so at least one of the item's rarest.  These
+lead from a text to the items it may hold, and a phrase that very many items share leads to none.  Windows as long as the
+item then slide over the text, and a running count tells how many shingles each one shares.  The SimHash
+fingerprints of those with enough are looked up in an index of the items' fingerprints that is cut into
+blocks: two fingerprints within the radius must be close in one block at least, so none is missed.  What the
+index finds is confirmed by the exact similarity of shingles, weighted by how often they occur.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from areametrics.llm.characters import pieces
 from areametrics.llm.shingles import WIDTH, shingle_hashes, word_hashes
-from areametrics.llm.tables import read
+from areametrics.llm.tables import read, words_of
 
 PERCENT = 75
 BLOCKS, BITS = 8, 8
@@ -53,16 +55,25 @@ def shared_counts(places: np.ndarray, shingles: np.ndarray, times: np.ndarray, s
 
 
 class BenchmarkIndex:
-    """Shingles and fingerprints of one block of benchmark items."""
+    """Shingles and fingerprints of one block of benchmark items; items of equal shingles are kept once."""
 
-    def __init__(self, ids: list[int], texts: list[str], radius: int = RADIUS):
+    def __init__(self, ids: list[int], texts: list[str], radius: int = RADIUS, percent: int = PERCENT):
         words, counts = word_hashes(texts)
         shingles, sizes = shingle_hashes(words, counts)
         ends = np.cumsum(sizes)
-        self.ids, self.radius, self.sizes = np.array(ids, dtype=np.int64), radius, sizes
-        self.items = [shingles[e - n:e] for e, n in zip(ends, sizes)]
-        order = np.argsort(shingles, kind="stable")
-        self.shingles, self.item = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+        alike: dict[bytes, list[int]] = {}
+        for i, end, n in zip(ids, ends, sizes):
+            alike.setdefault(shingles[end - n:end].tobytes(), []).append(i)
+        self.ids, self.radius, self.percent = list(alike.values()), radius, percent
+        self.items = [np.frombuffer(x, dtype=np.uint64) for x in alike]
+        self.sizes = np.array([len(x) for x in self.items], dtype=np.int64)
+        self.known, number = np.unique(np.concatenate([*self.items, np.zeros(0, np.uint64)]), return_inverse=True)
+        numbers = np.split(number, np.cumsum(self.sizes)[:-1])
+        self.numbers = [np.unique(x, return_counts=True) for x in numbers]
+        holders = np.bincount(np.concatenate([x for x, _ in self.numbers]), minlength=len(self.known))
+        rare = [x[np.argsort(holders[x], kind="stable")][:len(x) + (-percent * len(x) // 100) + 1] for x in numbers]
+        leads = np.unique(np.concatenate([x * len(self.items) + i for i, x in enumerate(rare)]))
+        self.lead, self.item = np.divmod(leads, len(self.items))
         self.prints = np.array([simhashes(s, np.array([0]), len(s))[0] if len(s) else 0 for s in self.items], dtype=np.uint64)
         self.blocks = self.prints.view(np.uint8).reshape(-1, BLOCKS)
         self.near = [[np.flatnonzero(_ONES[self.blocks[:, b] ^ v] <= radius // BLOCKS) for v in range(256)]
@@ -74,47 +85,56 @@ class BenchmarkIndex:
         found = np.unique(np.concatenate([self.near[b][v] for b, v in enumerate(parts)]))
         return found[_ONES[self.blocks[found] ^ parts].sum(axis=1) <= self.radius]
 
-    def search(self, run: list[str], percent: int) -> Iterator[tuple[int, int, int, int, float, int]]:
+    def _candidates(self, number: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and item where one of the item's rarest shingles occurs."""
+        text, number = np.divmod(np.unique(text * len(self.known) + number), len(self.known))
+        first = np.searchsorted(self.lead, number, "left")
+        items = np.searchsorted(self.lead, number, "right") - first
+        entry = np.repeat(first - np.cumsum(items) + items, items) + np.arange(items.sum())
+        pairs = np.unique(np.repeat(text, items) * len(self.items) + self.item[entry])
+        yield from zip(*(x.tolist() for x in np.divmod(pairs, len(self.items))))
+
+    def search(self, run: list[str]) -> Iterator[tuple[int, int, int, int, float, int]]:
         """Text, item, first word, words, similarity and differing bits of each leak, the best place of each."""
         shingles, sizes = shingle_hashes(*word_hashes(run))
-        if not len(shingles) or not len(self.shingles):
+        if not len(shingles) or not len(self.known):
             return
         ends = np.cumsum(sizes)
-        lo = np.searchsorted(self.shingles, shingles, "left")
-        hit = np.flatnonzero(self.shingles[np.minimum(lo, len(self.shingles) - 1)] == shingles)
-        lo, times = lo[hit], np.searchsorted(self.shingles, shingles[hit], "right") - lo[hit]
-        entry = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at, item = np.repeat(hit, times), self.item[entry]
-        text = np.searchsorted(ends, at, "right")
-        # a similar window shares so many shingles with its item; fewer hits in the text can't do
-        pair, back, hits = np.unique(text * len(self.ids) + item, return_inverse=True, return_counts=True)
-        enough = 100 * hits >= percent * self.sizes[pair % len(self.ids)]
-        order = np.argsort(back, kind="stable")
-        bounds = np.append(np.cumsum(hits) - hits, len(order))
-        for p in np.flatnonzero(enough):
-            t, i = divmod(int(pair[p]), len(self.ids))
+        number = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        at = np.flatnonzero(self.known[number] == shingles)
+        number, text = number[at], np.searchsorted(ends, at, "right")
+        for t, i in self._candidates(number, text):
+            lo, hi = np.searchsorted(text, (t, t + 1))
+            held, times = self.numbers[i]
+            place = np.minimum(np.searchsorted(held, number[lo:hi]), len(held) - 1)
+            mine = held[place] == number[lo:hi]
+            if 100 * mine.sum() < self.percent * self.sizes[i]:
+                continue
             own, size = shingles[ends[t] - sizes[t]:ends[t]], min(int(self.sizes[i]), int(sizes[t]))
-            places, times = np.unique(at[order[bounds[p]:bounds[p + 1]]] - (ends[t] - sizes[t]), return_counts=True)
-            common = shared_counts(places, own[places], times, size, len(own) - size + 1)
+            places = at[lo:hi][mine] - (ends[t] - sizes[t])
+            common = shared_counts(places, own[places], times[place[mine]], size, len(own) - size + 1)
             score = common / (size + self.sizes[i] - common)
-            starts = np.flatnonzero(100 * score >= percent)
+            starts = np.flatnonzero(100 * score >= self.percent)
             for start in starts[np.argsort(-common[starts], kind="stable")]:
                 print_ = simhashes(own[start:start + size], np.array([0]), size)[0]
                 if i in self.within_radius(print_):
                     distance = int(_ONES[np.array([print_ ^ self.prints[i]]).view(np.uint8)].sum())
-                    yield t, int(self.ids[i]), int(start), size + WIDTH - 1, float(score[start]), distance
+                    for item_id in self.ids[i]:
+                        yield t, item_id, int(start), size + WIDTH - 1, float(score[start]), distance
                     break
 
 
 def _blocks(benchmark: DataFrame, most_words: int) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of items with ``most_words`` words in all, or of one longer item."""
     ids, texts, words = [], [], 0
-    for row in benchmark.where("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        words += row["text"].count(" ") + 1
-        if words >= most_words:
+    items = benchmark.where("text is not null and item_id is not null")
+    for row in items.select("item_id", "text", F.size(words_of(F.col("text"))).alias("words")).toLocalIterator():
+        if ids and words + row["words"] > most_words:
             yield ids, texts
             ids, texts, words = [], [], 0
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        words += row["words"]
     if ids:
         yield ids, texts
 
@@ -123,13 +143,13 @@ LEAK = "item_id long, first_word int, words int, similarity double, distance int
 LEAKS = "array<struct<" + LEAK.replace(", ", ",").replace(" ", ":") + ">>"
 
 
-def _searching(index: BenchmarkIndex, percent: int):
+def _searching(index: BenchmarkIndex):
     names = [x.split()[0] for x in LEAK.split(", ")]
 
     def leaks(texts: pd.Series) -> pd.Series:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, run in pieces(texts):
-            for text, *leak in index.search(run, percent):
+            for text, *leak in index.search(run):
                 out[first + text].append(dict(zip(names, leak)))
         return pd.Series(out, dtype=object)
 
@@ -149,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, ra
     found = docs.select("doc_id").where("false").selectExpr("doc_id", *[
         f"cast(null as {kind}) {name}" for name, kind in (x.split() for x in LEAK.split(", "))])
     for ids, texts in _blocks(benchmark, block_words):
-        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius), percent), LEAKS)
+        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius, percent)), LEAKS)
         found = found.union(docs.select("doc_id", F.inline(leaks("text"))))
     return found
 
@@ -158,7 +178,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item; each is judged by its text alone."""
     for ids, texts in _blocks(benchmark, block_words):
-        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius), percent), LEAKS)
+        leaks = F.pandas_udf(_searching(BenchmarkIndex(ids, texts, radius, percent)), LEAKS)
         docs = docs.where(F.size(leaks("text")) == 0)
     return docs
 

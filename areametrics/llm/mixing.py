@@ -59,21 +59,21 @@ def poisson_count(rate: Column, u: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, evenness: float = EVENNESS, seed: int = 7,
-        key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+        key: str = "doc_id", source: str = "source", text: str = "text", copy: str = "copy") -> DataFrame:
     """``docs`` repeated to the target weights and shuffled over all partitions.
 
-    Returns the columns of ``docs`` and ``copy``, 1 for a document's first appearance (an input
-    column of that name is replaced).  Rows equal in key and text are repeated alike.  An empty
+    Returns the columns of ``docs`` and one named by ``copy``, 1 for a document's first appearance (an
+    input column of that name is replaced).  Rows equal in key and text are repeated alike.  An empty
     table stays empty.
     """
     rates = written(repetition_rates(docs, weights, evenness, source, text), "mixing-rates")
     rates = rates.select(F.struct("source", "rate").alias("__mix"))
     count = poisson_count(F.col("__mix.rate"), uniform(F.col(key), F.crc32(F.col(text).cast("binary")), seed))
     copies = docs.join(rates, F.col(source).eqNullSafe(F.col("__mix.source"))).withColumn("__n", count)
-    copies = copies.where("__n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
-    place = F.xxhash64(F.lit(seed), F.col(key), F.col("copy"), F.length(text))
+    copies = copies.where("__n > 0").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    place = F.xxhash64(F.lit(seed), F.col(key), F.col(copy), F.length(text))
     return copies.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place").select(
-        *[docs[c] for c in docs.columns if c.lower() != "copy"], "copy")
+        *[docs[c] for c in docs.columns if c.lower() != copy.lower()], copy)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

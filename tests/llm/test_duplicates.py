@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -147,3 +148,40 @@ def test_shared_shingles_of_all_windows():
         times = np.array([(item == x).sum() for x in text[places]], dtype=int)
         want = [sum((Counter(text[i:i + 8].tolist()) & Counter(item.tolist())).values()) for i in range(len(text) - 7)]
         assert decontamination.shared_counts(places, text[places], times, 8, len(text) - 7).tolist() == want
+
+
+def test_leaks_equal_trying_every_window():
+    chance, items, texts = random.Random(21), [], []
+    words = [f"w{i}" for i in range(12)] + ["common"] * 3
+    for _ in range(60):  # few words, so that items share many shingles
+        items.append([chance.choice(words) for _ in range(chance.choice([1, 5, 6, 12, 30]))])
+    for _ in range(120):
+        text = [chance.choice(words) for _ in range(chance.randrange(40))]
+        for item in chance.sample(items, 2):
+            edited = [w if chance.random() > 0.03 else "edit" for w in item]
+            text[(at := chance.randrange(len(text) + 1)):at] = edited
+        texts.append(text)
+
+    def shingles(run):
+        return [tuple(run[i:i + 5]) for i in range(max(len(run) - 4, min(len(run), 1)))]
+    want = {}
+    for t, text in enumerate(map(shingles, texts)):
+        for i, item in enumerate(map(shingles, items)):
+            size = min(len(item), len(text))
+            best = max(((Counter(text[a:a + size]) & Counter(item)).total() for a in range(len(text) - size + 1)), default=0)
+            if 100 * best >= 75 * (size + len(item) - best):
+                want[t, i] = best / (size + len(item) - best)
+    index = decontamination.BenchmarkIndex(list(range(len(items))), [" ".join(x) for x in items], radius=64)
+    got = {(t, i): similarity for t, i, _, _, similarity, _ in index.search([" ".join(t) for t in texts])}
+    assert got == pytest.approx(want) and len(want) > 100
+    near = decontamination.BenchmarkIndex(list(range(len(items))), [" ".join(x) for x in items])
+    assert len(list(near.search([" ".join(t) for t in texts]))) >= 0.99 * len(want)  # what the default radius keeps
+
+
+def test_a_phrase_that_many_items_share_is_no_burden():
+    phrase = "all of these items begin with this phrase"
+    items = [f"{phrase} " + " ".join(f"w{i}x{j}" for j in range(12)) for i in range(10_000)]
+    index = decontamination.BenchmarkIndex(list(range(10_000)), items)
+    start = time.perf_counter()
+    found = list(index.search([f"{phrase} " * 10_000, "x " + items[77]]))
+    assert [(t, i) for t, i, *_ in found] == [(1, 77)] and time.perf_counter() - start < 2

@@ -20,3 +20,16 @@ def test_stages_keep_one_row_whatever_its_id(spark, sf_tiny):
     assert sorted(r["text"] for r in alone.collect()) == sorted({text for _, text in rows})
     clean = corpus_pipeline.drop_benchmark_leaks(spark, alone, sf_tiny)
     assert sorted(r["text"] for r in clean.collect()) == sorted({text for _, text in rows} - {leak})
+
+
+def test_stages_keep_odd_rows_and_columns(spark, sf_tiny):
+    # made-up rows, and columns named like those that the stages add
+    rows = [(1, None, "a", 5, "x", 1.0), (2, "", "a", 6, "y", 2.0), (None, None, None, None, None, None), (3, "a few words", None, 7, "z", 3.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int, kept string, score double")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        assert sorted(map(str, stage(spark, docs, sf_tiny).collect())) == sorted(map(str, docs.collect())), name
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf_tiny)
+    assert mixed.columns == docs.columns and {r["copy"] for r in mixed.collect()} <= {5, 6, 7, None}
+    assert corpus_pipeline.deal_shards(spark, docs, sf_tiny).count() == 4
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), sf_tiny).count() == 0, name
