@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the columns of
 the documents table; the last one returns each document's shard.
+
+Documents with a NULL or empty text are never toxic, near copies or leaks, and stay until the mixing, which
+repeats or drops them like others of their source.  Ids may be NULL or occur again: rows are judged one by
+one, and of equal rows one stays.  Further columns are kept, whatever their names, and empty tables stay empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source weighs the square root of its size."""
-    return mixing.mix(docs).select(docs.columns)
+    return mixing.mix(docs, copy="__copy").select(docs.columns)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
