@@ -11,11 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areametrics.plans import combined, merge, models, nearby, permits, requests, trends, valuation
+from areametrics.plans import combined, merge, models, names, nearby, permits, requests, trends, valuation
 from areametrics.streaming import permits as permit_streams
 from areametrics.streaming import requests as request_streams
 
-MODULES = (requests, nearby, trends, models, request_streams, permits, permit_streams, valuation, combined, merge)
+MODULES = (requests, nearby, trends, names, models, request_streams, permits, permit_streams, valuation, combined, merge)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removesuffix("_report"): function
