@@ -22,14 +22,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areametrics.operators.lookups import broadcast_if_small
+from areametrics.operators.lookups import BROADCAST_MAX_ROWS, bounded_rows, broadcast_if_small
 from areametrics.session import shared_dir
 
 EARTH_RADIUS_MILES = 3958.8
 KEY_X, KEY_Y = "_point_x", "_point_y"
+#: Cells on each side of a centroid's own that may hold points within the radius.
+REACH = 3
 
 
 def round_coordinates(df: DataFrame, lon: str = "longitude", lat: str = "latitude", scale: int = 6) -> DataFrame:
@@ -139,22 +141,23 @@ def with_nearest(df: DataFrame, centroids: DataFrame, radius_miles: float = 2.0,
     These short lists are broadcast, so every row looks up its own cell and nothing is shuffled, however many rows share
     a point.  Results equal those of :func:`nearest_by_key`; rows without a location have no centroids.
     """
-    height, width = (size / 4 for size in _grid(centroids, radius_miles, "latitude", "longitude"))
-    around = F.explode(F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in range(-5, 6) for x in range(-5, 6)]))
-    cells = centroids.select(F.col(c_key).alias("key"), "latitude", "longitude", around.alias("o")).select(
-        "key", "latitude", "longitude", (F.floor(F.col("latitude") / height) + F.col("o.y")).alias("_gy"),
-        (F.floor(F.col("longitude") / width) + F.col("o.x")).alias("_gx"))
+    height, width = (size / (REACH - 1) for size in _grid(centroids, radius_miles, "latitude", "longitude"))
+    steps = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH)))
+    cells = centroids.select(F.col(c_key).alias("key"), "latitude", "longitude", steps.alias("_y")).select("*", steps.alias("_x")).select(
+        "key", "latitude", "longitude", (F.floor(F.col("latitude") / height) + F.col("_y")).alias("_gy"),
+        (F.floor(F.col("longitude") / width) + F.col("_x")).alias("_gx"))
     middle = ((F.col("_gy") + 0.5) * height, (F.col("_gx") + 0.5) * width)
     edge = F.greatest(*[haversine_miles(*middle, (F.col("_gy") + y) * height, F.col("_gx") * width) for y in (0, 1)]) * 1.001
     away = haversine_miles(*middle, F.col("latitude"), F.col("longitude"))
-    cells = cells.withColumns({"least": away - edge, "most": away + edge}).where(F.col("least") <= radius_miles)
-    bound = F.get(F.array_sort(F.collect_list("most").over(Window.partitionBy("_gy", "_gx"))), F.lit(k - 1))
-    cells = cells.withColumn("bound", bound).where("bound is null or least <= bound").groupBy("_gy", "_gx").agg(
-        F.collect_list(F.struct("key", "latitude", "longitude")).alias("_near"))
-
+    cells = cells.withColumns({"least": away - edge, "most": away + edge}).where(F.col("least") <= radius_miles).groupBy(
+        "_gy", "_gx").agg(F.collect_list(F.struct("key", "latitude", "longitude", "least", "most")).alias("_all"))
+    kth = F.get(F.array_sort(F.transform("_all", lambda c: c["most"])), F.lit(k - 1))  # k others are no farther than this
+    cells = cells.withColumn("_kth", kth).select(
+        "_gy", "_gx", F.filter("_all", lambda c: F.col("_kth").isNull() | (c["least"] <= F.col("_kth"))).alias("_near"))
+    is_small = bounded_rows(centroids, BROADCAST_MAX_ROWS // (2 * REACH + 1) ** 2) is not None
     latitude, longitude = F.col(KEY_Y) / float(10 ** scale), F.col(KEY_X) / float(10 ** scale)
     met = df.withColumns({"_gy": F.floor(latitude / height), "_gx": F.floor(longitude / width)}).join(
-        broadcast_if_small(cells), ["_gy", "_gx"], "left")
+        F.broadcast(cells) if is_small else cells, ["_gy", "_gx"], "left")
     measured = F.transform("_near", lambda c: F.struct(
         haversine_miles(latitude, longitude, c["latitude"], c["longitude"]).alias("d"), c["key"].alias("key")))
     nearest = F.array_sort(F.filter(measured, lambda c: c["d"] <= float(radius_miles)))
