@@ -21,4 +21,4 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removesuffix("_report"): function
     for module in MODULES for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]}
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]}

@@ -309,7 +309,7 @@ def daily_open_backlog(raw: DataFrame, zip_areas: DataFrame, first_day: str = "2
                         F.col("open").cast("long").alias("open"))
 
 
-def zip_centroid_refit(cleaned: DataFrame) -> DataFrame:
+def refit_centroids(cleaned: DataFrame) -> DataFrame:
     """Mean request location per zip, as an estimate of the zip's centroid."""
     return (cleaned.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
             .groupBy("incident_zip").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
@@ -514,8 +514,8 @@ def requests_daily_open_backlog(spark: SparkSession, tables_dir: str) -> DataFra
     return daily_open_backlog(_raw(spark, tables_dir), load_table(spark, tables_dir, "zip_areas"))
 
 
-def requests_zip_centroid_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zip_centroid_refit(_clean(spark, tables_dir))
+def zip_centroid_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refit_centroids(_clean(spark, tables_dir))
 
 
 def requests_late_closures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,7 +115,10 @@ def lasting_shifts(raw: DataFrame, zip_areas: DataFrame, first: date = date(2010
         return pd.DataFrame({"incident_zip": zip_days["incident_zip"].iloc[0], "day": on,
                              "mean_before": means[:-1], "mean_after": means[1:]})
 
-    return daily.groupBy("incident_zip").applyInPandas(search, "incident_zip int, day date, mean_before double, mean_after double")
+    # a zip has few rows but takes its time, so small partitions stay apart
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(tasks, "incident_zip").groupBy("incident_zip").applyInPandas(
+        search, "incident_zip int, day date, mean_before double, mean_after double")
 
 
 def requests_median_closing_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ CASES = [
     (R.requests_date_anomalies, R.REQUESTS_DATE_ANOMALIES_SQL),
     (R.requests_profile_ranges, R.REQUESTS_PROFILE_RANGES_SQL),
     (R.requests_daily_surges, R.REQUESTS_DAILY_SURGES_SQL),
-    (R.requests_zip_centroid_refit, R.REQUESTS_ZIP_CENTROID_REFIT_SQL),
+    (R.zip_centroid_refit, R.REQUESTS_ZIP_CENTROID_REFIT_SQL),
     (R.requests_daily_open_backlog, R.REQUESTS_DAILY_OPEN_BACKLOG_SQL),
     (R.requests_latest_state, R.REQUESTS_LATEST_STATE_SQL),
     (R.requests_version_history, R.REQUESTS_VERSION_HISTORY_SQL),
