@@ -8,9 +8,11 @@ event tables are never joined to each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areametrics.functions.labels import BOROUGH_NAMES
@@ -123,6 +125,65 @@ def zip_metric_correlations(by_zip: DataFrame, cost_tiers: DataFrame, cleaned_re
             .select("metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
 
 
+def fitted_terms(products: np.ndarray, sizes: np.ndarray, n: int, groups: int) -> list[tuple[float | None, float | None]]:
+    """Least-squares coefficient and standard error of the first ``len(sizes)`` columns, from sums of products.
+
+    ``products`` holds the sums for the fitted value and then every column, all centred within their group; ``sizes`` are
+    the sums of squares before that.  A column that the others explain gets None.
+    """
+    products = products.copy()
+    for j, size in enumerate(sizes, 1):
+        if products[j, j] <= 1e-24 * size:  # constant within every group, up to rounding
+            products[j], products[:, j] = 0, 0
+    scale = np.sqrt(np.where(np.diag(products) > 0, np.diag(products), 1))
+    alike = products / np.outer(scale, scale)
+
+    def unexplained(a: int, b: int, others: list[int]) -> float:
+        inverse = np.linalg.pinv(alike[np.ix_(others, others)], rcond=1e-10, hermitian=True)
+        return alike[a, b] - alike[a, others] @ inverse @ alike[others, b]
+
+    columns = list(range(1, len(alike)))
+    free = n - groups - int(np.linalg.matrix_rank(alike[1:, 1:], tol=1e-10, hermitian=True))
+    error = max(unexplained(0, 0, columns), 0.0)
+    out = []
+    for j in range(1, len(sizes) + 1):
+        others = [c for c in columns if c != j]
+        own = unexplained(j, j, others)
+        if own <= 1e-9:
+            out.append((None, None))
+            continue
+        unit = scale[0] / scale[j]
+        out.append((float(unexplained(0, j, others) / own * unit), float(np.sqrt(error / free / own) * unit) if free > 0 else None))
+    return out
+
+
+def growth_drivers(activity: DataFrame, terms: Sequence[str] = ("requests", "permit_jobs"),
+                   years: Sequence[int] = tuple(range(2011, 2019))) -> DataFrame:
+    """How value growth goes with the logarithm of last year's counts, beside a constant for each zip and each year.
+
+    One row per term: ``coefficient``, ``std_error`` and ``rows_fitted``.  Centring within each zip takes the place of
+    the constants of zips.  What is left are a few sums of products, however many zips there are.
+    """
+    year_before = Window.partitionBy("zip").orderBy("year").rangeBetween(-1, -1)
+    rows = activity.select("zip", "year", "value_growth", *[F.max(F.log1p(t)).over(year_before).alias(t) for t in terms])
+    rows = rows.where(F.col("year").isin(list(years))).dropna(subset=["value_growth", *terms])
+    columns = [F.col("value_growth"), *[F.col(t) for t in terms], *[(F.col("year") == y).cast("double") for y in years]]
+    names = [f"x{i}" for i in range(len(columns))]
+    centred = rows.select("zip", *terms, *[(c - F.avg(c).over(Window.partitionBy("zip"))).alias(x) for c, x in zip(columns, names)])
+    total = [F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) for a in names for b in names]
+    sums = centred.agg(F.count("*").alias("n"), F.count_distinct("zip").alias("zips"), F.array(*total).alias("products"),
+                       F.array(*[F.coalesce(F.sum(F.col(t) * F.col(t)), F.lit(0.0)) for t in terms]).alias("sizes"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for n, zips, products, sizes in batch.itertuples(index=False):
+                found = fitted_terms(np.array(products).reshape(len(names), len(names)), np.array(sizes), n, zips)
+                out = pd.DataFrame(found, columns=["coefficient", "std_error"], dtype=float)
+                yield out.assign(term=list(terms), rows_fitted=n)[["term", "coefficient", "std_error", "rows_fitted"]]
+
+    return sums.mapInPandas(fit, "term string, coefficient double, std_error double, rows_fitted long")
+
+
 # ---------------------------------------------------------------- table-level queries
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -140,6 +201,10 @@ def zip_year_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zip_year_activity(zip_areas, cleaned, geocoded, measures)
 
 
+def valuation_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return growth_drivers(zip_year_activity_report(spark, tables_dir))
+
+
 def borough_year_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     zip_areas, cleaned, geocoded = _inputs(spark, tables_dir)
     merged = valuation.parcel_year_merge(valuation.clean(load_table(spark, tables_dir, "property_values")))

@@ -1,4 +1,4 @@
-"""Requests over time: how long they take while some are still open, and lasting shifts in their number."""
+"""Requests over time: how long they take while some are still open, lasting shifts in their number, and bursts."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areametrics.functions.text import lenient_int
+from areametrics.functions.text import canonical_text, lenient_int
 from areametrics.functions.times import elapsed_days, parse_us_timestamp, us_timestamp_date, us_timestamp_year
 from areametrics.operators.aggregates import best_per_key
 from areametrics.operators.lookups import broadcast_if_small
-from areametrics.plans.requests import MIN_CLOSED_YEAR, REPORT_YEARS, served_zips
+from areametrics.plans.requests import _CLEAN_CTES, MIN_CLOSED_YEAR, REPORT_YEARS, served_zips
 from areametrics.sources.tables import load_table
 
 #: A share of open requests this little above a half counts as a half.
@@ -23,6 +23,10 @@ HALF = 0.5 + 1e-9
 LEAST_DAYS = 90
 CUT_COST = 25.0
 
+BURST_GAP_SECONDS = 2 * 3600
+BURST_REQUESTS = 10
+LOADED_WITHIN_DAYS = 30
+
 
 def median_closing_time(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """Median days to close per agency and creation year by the Kaplan-Meier estimate.
@@ -121,9 +125,63 @@ def lasting_shifts(raw: DataFrame, zip_areas: DataFrame, first: date = date(2010
         search, "incident_zip int, day date, mean_before double, mean_after double")
 
 
+def reports(raw: DataFrame, zip_areas: DataFrame, within_days: int = LOADED_WITHIN_DAYS) -> DataFrame:
+    """Open and closed requests of served zips that have a type and a creation time.
+
+    ``late`` marks those loaded before that time or more than ``within_days`` after it.
+    """
+    rows = raw.select(lenient_int("incident_zip").alias("incident_zip"), canonical_text("complaint_type").alias("complaint_type"),
+                      parse_us_timestamp("created_date").alias("created_date"), "unique_key", "loaded_at")
+    rows = rows.where(F.col("complaint_type").isNotNull() & F.col("created_date").isNotNull()).join(
+        broadcast_if_small(served_zips(zip_areas)), F.col("incident_zip") == F.col("_served_zip"), "left_semi")
+    waited = F.unix_micros("loaded_at") - F.unix_micros("created_date")
+    return rows.withColumn("late", ~F.coalesce(waited.between(0, within_days * 86400 * 10**6), F.lit(False)))
+
+
+def bursts(on_time: DataFrame, gap_seconds: int = BURST_GAP_SECONDS, least: int = BURST_REQUESTS) -> DataFrame:
+    """Chains of requests of one zip and complaint type, each created at most ``gap_seconds`` after the one before.
+
+    Chains with fewer than ``least`` distinct requests are left out.  Requests of one time slot as long as the gap are
+    linked anyway, so chains are found over slots: a busy zip has at most one row for each.
+    """
+    group = ["incident_zip", "complaint_type"]
+    seconds = F.unix_seconds("created_date")
+    placed = on_time.select(*group, "unique_key", "created_date", F.floor(seconds / gap_seconds).alias("slot"))
+    slots = placed.groupBy(*group, "slot").agg(
+        F.min("created_date").alias("first"), F.max("created_date").alias("last"), F.count("*").alias("rows"))
+    in_order = Window.partitionBy(*group).orderBy("slot")
+    pause = F.unix_seconds("first") - F.lag(F.unix_seconds("last")).over(in_order)
+    slots = slots.withColumn("begins", F.when(F.coalesce(pause > gap_seconds, F.lit(True)), F.col("first")))
+    slots = slots.withColumn("started_at", F.max("begins").over(in_order))
+    # fewer rows than requests wanted can't be a burst, and most slots are gone before the join
+    slots = slots.withColumn("rows", F.sum("rows").over(Window.partitionBy(*group, "started_at"))).where(F.col("rows") >= least)
+    chained = placed.join(slots.select(*group, "slot", "started_at"), [*group, "slot"])
+    return chained.groupBy(*group, "started_at").agg(
+        F.max("created_date").alias("ended_at"), F.count_distinct("unique_key").alias("requests")).where(F.col("requests") >= least)
+
+
 def requests_median_closing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_closing_time(load_table(spark, tables_dir, "service_requests"))
 
 
 def requests_lasting_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lasting_shifts(load_table(spark, tables_dir, "service_requests"), load_table(spark, tables_dir, "zip_areas"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REQUEST_BURSTS_SQL = "WITH" + _CLEAN_CTES + rf""",
+reports AS (
+  SELECT DISTINCT zip_int AS incident_zip, c_ts, unique_key,
+         lower(regexp_replace(regexp_replace(complaint_type, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS complaint_type
+  FROM parsed JOIN served ON zip_int = z
+  WHERE complaint_type IS NOT NULL
+    AND timezone('UTC', loaded_at) BETWEEN c_ts AND c_ts + INTERVAL {LOADED_WITHIN_DAYS} DAY),
+pauses AS (
+  SELECT *, coalesce(epoch(c_ts) - epoch(lag(c_ts) OVER w) > {BURST_GAP_SECONDS}, true) AS begins FROM reports
+  WINDOW w AS (PARTITION BY incident_zip, complaint_type ORDER BY c_ts, unique_key)),
+chains AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER w AS chain FROM pauses
+  WINDOW w AS (PARTITION BY incident_zip, complaint_type ORDER BY c_ts, unique_key ROWS UNBOUNDED PRECEDING))
+SELECT incident_zip, complaint_type, min(c_ts) AS started_at, max(c_ts) AS ended_at, count(DISTINCT unique_key) AS requests
+FROM chains GROUP BY incident_zip, complaint_type, chain HAVING count(DISTINCT unique_key) >= {BURST_REQUESTS}"""

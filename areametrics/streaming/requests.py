@@ -1,4 +1,4 @@
-"""Streaming service-request jobs: continuous cleaning, current state and hourly closures."""
+"""Streaming service-request jobs: continuous cleaning, current state, hourly closures, surges and bursts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from areametrics.functions.times import utc_hour_start
 from areametrics.operators.upsert import merge_into, read_state
-from areametrics.plans import requests
+from areametrics.plans import requests, trends
 from areametrics.session import fresh_path, list_folders, path_exists, read_text_file, write_text_file
 from areametrics.sources.tables import SERVICE_REQUESTS_SCHEMA, load_table
 from areametrics.streaming.sources import stream_parquet
@@ -150,6 +150,36 @@ def hourly_closures_late(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir.rstrip('/')}/late").drop("batch_id")
 
 
+REPORTS = "incident_zip int, complaint_type string, created_date timestamp, unique_key long, loaded_at timestamp, late boolean"
+
+
+def bursts_stream(spark: SparkSession, requests_path: str, zip_areas: DataFrame, output_dir: str, checkpoint: str,
+                  available_now: bool = True, processing_time: str | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Collect what bursts consist of from the request stream, each report once, with late rows set aside.
+
+    The reports seen so far are Spark's state in the checkpoint, so later copies add nothing.  There is no watermark:
+    whether a row is late depends on the row alone, and a burst may grow or join another one whatever arrives when.
+    Late rows go to ``<output_dir>/late=true``, the others to ``<output_dir>/late=false``; :func:`bursts_result` links those.
+    """
+    claim(spark, output_dir, checkpoint)
+    seen = trends.reports(stream_parquet(spark, requests_path, SERVICE_REQUESTS_SCHEMA, max_files_per_trigger), zip_areas)
+    once = seen.withColumn("loaded_at", F.when(F.col("late"), F.col("loaded_at"))).dropDuplicates()
+    writer = (once.writeStream.format("parquet").outputMode("append").partitionBy("late")
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, available_now, processing_time).start(output_dir)
+
+
+def bursts_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bursts among all reports that :func:`bursts_stream` has collected so far."""
+    return trends.bursts(spark.read.schema(REPORTS).parquet(output_dir).where("not late"))
+
+
+def bursts_late(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The late rows set aside by :func:`bursts_stream`."""
+    return spark.read.schema(REPORTS).parquet(output_dir).where("late").drop("late")
+
+
 # ---------------------------------------------------------------- table-level queries
 
 def _requests_path(tables_dir: str) -> str:
@@ -192,12 +222,20 @@ def requests_stream_hourly_closures(spark: SparkSession, tables_dir: str) -> Dat
     return hourly_closures_result(spark, out)
 
 
+def requests_stream_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the burst stream over the request table to completion; return the bursts."""
+    out, ck = fresh_path(spark, "requests-bursts"), fresh_path(spark, "requests-bursts-ck")
+    bursts_stream(spark, _requests_path(tables_dir), load_table(spark, tables_dir, "zip_areas"), out, ck).awaitTermination()
+    return bursts_result(spark, out)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Once the whole table has been read, the streams equal these batch statements.
 
 REQUESTS_STREAM_CLEAN_SQL = requests.REQUESTS_CLEAN_SQL
 REQUESTS_STREAM_LATEST_STATE_SQL = requests.REQUESTS_LATEST_STATE_SQL
 REQUESTS_STREAM_DAILY_SURGES_SQL = requests.REQUESTS_DAILY_SURGES_SQL
+REQUESTS_STREAM_BURSTS_SQL = trends.REQUEST_BURSTS_SQL
 REQUESTS_STREAM_HOURLY_CLOSURES_SQL = "WITH" + requests._CLEAN_CTES + f""",
 hours AS (SELECT *, date_trunc('hour', closed_date) AS window_start FROM clean)
 SELECT window_start, incident_zip, count(*) AS closures, avg(job_time) AS avg_job_time FROM hours

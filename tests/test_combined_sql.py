@@ -20,6 +20,7 @@ CASES = [
     (SR.requests_stream_latest_state, SR.REQUESTS_STREAM_LATEST_STATE_SQL),
     (SR.requests_stream_hourly_closures, SR.REQUESTS_STREAM_HOURLY_CLOSURES_SQL),
     (SR.requests_stream_daily_surges, SR.REQUESTS_STREAM_DAILY_SURGES_SQL),
+    (SR.requests_stream_bursts, SR.REQUESTS_STREAM_BURSTS_SQL),
     (SP.permits_stream_geocoded, SP.PERMITS_STREAM_GEOCODED_SQL),
 ]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areametrics.functions.times import utc_hour_start
 from areametrics.operators.upsert import merge_into, read_state, snapshots
-from areametrics.plans import permits, requests, valuation
+from areametrics.plans import permits, requests, trends, valuation
 from areametrics.sources.tables import load_table
 from areametrics.streaming import permits as permit_streams
 from areametrics.streaming import requests as request_streams
@@ -140,6 +140,23 @@ def test_surges_from_stream_equal_batch(spark, sf_small):
     assert _same(request_streams.daily_surges_result(spark, out), requests.daily_surges(requests.clean(raw, zips)))
 
 
+def test_bursts_from_stream_do_not_depend_on_order_and_restarts(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="stream-bursts-")
+    raw, zips = load_table(spark, sf_small, "service_requests"), load_table(spark, sf_small, "zip_areas")
+    inbox, out, ck = (os.path.join(work, name) for name in ("inbox", "out", "ck"))
+    os.makedirs(inbox)
+    parts = _split(spark, raw, work, 3, "unique_key")
+    for i, part in enumerate([*reversed(parts), parts[0]]):
+        for f in _files(part):
+            os.link(f, os.path.join(inbox, f"{i}-{os.path.basename(f)}"))
+        request_streams.bursts_stream(spark, inbox, zips, out, ck).awaitTermination()
+    seen = trends.reports(raw, zips)
+    whole = trends.bursts(seen.where("not late"))
+    assert whole.count() > 0 and _same(request_streams.bursts_result(spark, out), whole)
+    late = request_streams.bursts_late(spark, out)
+    assert late.count() > 0 and _same(late, seen.where("late").drop("late").distinct())
+
+
 def test_merges_survive_stops(spark, sf_tiny):
     table = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "state")
     raw = load_table(spark, sf_tiny, "service_requests").select(*requests.RAW_COLUMNS)

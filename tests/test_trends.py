@@ -72,3 +72,29 @@ def test_planted_shifts_are_found_and_steady_zips_have_none(spark):
     areas = spark.createDataFrame([(z, 1, 40.0, -74.0, z != "10003") for z in ("10001", "10002", "10003")], ZIP_AREAS_SCHEMA)
     got = trends.lasting_shifts(rows_of(spark, SERVICE_REQUESTS_SCHEMA, rows + rows[:500]), areas).collect()
     assert [tuple(r) for r in got] == [(10002, (first + dt.timedelta(days=1000)).date(), 1.0, 3.0)]
+
+
+def test_bursts_equal_chains_of_sorted_times(spark):
+    chance, first, rows = random.Random(5), dt.datetime(2015, 3, 1), []
+    for kind in ("Noise", " noise", "Heat", None):
+        at = first
+        for _ in range(400):
+            at += dt.timedelta(seconds=chance.choice([0, 60, 3600, 7199, 7200, 7201] if chance.random() < 0.97 else [9000, 90000]))
+            rows.append({"unique_key": chance.randrange(300), "created_date": stamp(at), "incident_zip": "10001",
+                         "complaint_type": kind, "loaded_at": at + dt.timedelta(days=chance.choice([0, 1, 30]))})
+    late = [r | {"created_date": stamp(first), "loaded_at": first + dt.timedelta(days=d, seconds=1)} for r in rows[:20] for d in (-1, 30)]
+    areas = spark.createDataFrame([("10001", 1, 40.0, -74.0, True)], ZIP_AREAS_SCHEMA)
+    seen = trends.reports(rows_of(spark, SERVICE_REQUESTS_SCHEMA, rows + rows[:50] + late), areas)
+    assert seen.where("late").count() == len([r for r in late if r["complaint_type"]])
+
+    want = set()
+    for kind in ("noise", "heat"):
+        chain, times = [], sorted((dt.datetime.strptime(r["created_date"], "%m/%d/%Y %I:%M:%S %p"), r["unique_key"])
+                                  for r in rows if (r["complaint_type"] or "").strip().lower() == kind)
+        for time, key in [*times, (dt.datetime.max, 0)]:
+            if chain and (time - chain[-1][0]).total_seconds() > 7200:
+                if len({k for _, k in chain}) >= 10:
+                    want.add((10001, kind, chain[0][0], chain[-1][0], len({k for _, k in chain})))
+                chain = []
+            chain.append((time, key))
+    assert len(want) > 3 and {tuple(r) for r in trends.bursts(seen.where("not late")).collect()} == want
