@@ -66,11 +66,11 @@ def _profile(texts: pd.Series) -> pd.DataFrame:
 
 
 def _shingle_set(texts: pd.Series) -> pd.Series:
-    """The sorted set of a text, 32 bits for each shingle."""
+    """The sorted set of a text, 64 bits for each shingle."""
     out = []
     for hashes, counts in _sets(texts):
         ends = np.cumsum(counts)
-        out += [(np.unique(hashes[e - c:e]) >> np.uint64(32)).astype("<u4").tobytes() for e, c in zip(ends, counts)]
+        out += [np.unique(hashes[e - c:e]).astype("<u8").tobytes() for e, c in zip(ends, counts)]
     return pd.Series(out, dtype=object)
 
 
@@ -84,7 +84,7 @@ def _alike(percent: int) -> Column:
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(x, y):
-            a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+            a, b = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
             both = np.sort(np.concatenate((a, b)))
             out.append(bool(linked(int((both[1:] == both[:-1]).sum()), len(a), len(b), percent)))
         return pd.Series(out, dtype=bool)
@@ -96,7 +96,7 @@ def _links_in_block(percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         """Links between different components, enough of them to connect what belongs together."""
         rows = rows.drop_duplicates("id").reset_index(drop=True)
-        sets = [np.frombuffer(x, "<u4") for x in rows["shingles"]]
+        sets = [np.frombuffer(x, "<u8") for x in rows["shingles"]]
         ids, size = rows["id"].to_numpy(), np.array([len(s) for s in sets])
         _, root = np.unique(rows["root"].to_numpy(), return_inverse=True)
         owner = np.repeat(np.arange(len(sets)), size)
