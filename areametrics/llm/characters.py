@@ -9,6 +9,8 @@ import pandas as pd
 
 #: A batch is worked off in pieces of about this many characters (a longer text is a piece of its own).
 PIECE = 250_000
+#: No code point from here on is a letter.
+LETTERS_END = 0x34000
 
 
 def pieces(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
@@ -33,13 +35,14 @@ def code_points(run: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def letter_classes(letters: str) -> np.ndarray:
-    """For each code point below 65536: 0 if not a letter, n + 2 for the n-th of ``letters``, else 1."""
-    table = np.fromiter((chr(c).isalpha() for c in range(65536)), dtype=np.uint8, count=65536)
+    """For each code point: 0 if not a letter, n + 2 for the n-th of ``letters``, else 1."""
+    table = np.fromiter((chr(c).isalpha() for c in range(LETTERS_END)), dtype=np.uint8, count=LETTERS_END)
+    table = table.astype(np.min_scalar_type(len(letters) + 2))
     for n, c in enumerate(letters):
         table[ord(c)] = n + 2
     return table
 
 
 def classify(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Classes of characters; those beyond the table (rare scripts, emoji) count as no letters."""
-    return np.where(codes < 65536, table[np.minimum(codes, 65535)], 0).astype(np.uint8)
+    """Classes of characters; the last entry of the table stands for all code points beyond it."""
+    return table[np.minimum(codes, len(table) - 1)]

@@ -21,6 +21,8 @@ from areametrics.llm.tables import is_held_out, read
 #: At most so many labelled rows of each class are learned from, chosen by a hash of the id.
 SAMPLE_ROWS = 3000
 SHORTEST, LONGEST = 4, 12
+#: Shorter words, down to so many letters, are terms only as a whole.
+SHORTEST_WORD = 2
 #: Terms of at least so many letters may have one edit; a shorter one is an edit away from too many words.
 FUZZY_LENGTH = 5
 #: A term, or a misspelled one, is so many times as common in toxic texts as in clean ones.
@@ -46,10 +48,10 @@ class Automaton:
 
 def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTH, ordinary: Collection[str] = ()) -> Automaton:
     """An automaton that takes words beginning with a term, and words one edit away from a term
-    of ``fuzzy_length`` letters or more, but for the ``ordinary`` ones."""
+    of ``fuzzy_length`` letters or more, but for the ``ordinary`` ones.  Terms under four letters must be the whole word."""
     letters = "".join(sorted(set("".join([*terms, *ordinary]))))
     beginnings = {w[:n] for w in ordinary for n in range(len(w) + 1)}
-    ends, children = {}, [{}]
+    ends, whole, children = {}, set(), [{}]
     for term in terms:
         node = 0
         for c in term:
@@ -57,7 +59,10 @@ def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTH, ordinary:
                 children[node][c] = len(children)
                 children.append({})
             node = children[node][c]
-        ends[node] = len(term)
+        if len(term) < SHORTEST:
+            whole.add(node)
+        else:
+            ends[node] = len(term)
 
     def closed(items: set[tuple[int, int]]) -> frozenset:
         """With the nodes that are reached when a letter of the term is left out."""
@@ -82,7 +87,7 @@ def compile_terms(terms: list[str], fuzzy_length: int = FUZZY_LENGTH, ordinary:
     numbers, queue, rows = {start: START}, [start], {}
     for state, read_so_far in queue:  # the letters are only kept while an ordinary word begins with them
         near = any(ends.get(n, 0) >= fuzzy_length for n, _ in state) and read_so_far not in ordinary
-        row = [FUZZY if near else DEAD]
+        row = [EXACT if any(e == 0 and n in whole for n, e in state) else FUZZY if near else DEAD]
         for c in [None, *letters]:
             to = step(state, c)
             if isinstance(to, frozenset):
@@ -164,14 +169,14 @@ class ToxicityModel:
 
 
 def _words(texts: pd.Series) -> pd.DataFrame:
-    """The distinct words of each text, 4 letters and longer: those used outside quotations, and those used inside."""
+    """The distinct words of each text, 2 letters and longer: those used outside quotations, and those used inside."""
     table, out = letter_classes(""), []
     for _, run in pieces(texts):
         run = [t.lower() for t in run]
         codes, starts = code_points(run)
         edges = np.flatnonzero(np.diff((classify(codes, table) > 0).astype(np.int8), prepend=0))
         first, end = edges[::2], edges[1::2]  # a line feed ends the last word
-        first, end = first[end - first >= SHORTEST], end[end - first >= SHORTEST]
+        first, end = first[end - first >= SHORTEST_WORD], end[end - first >= SHORTEST_WORD]
         text, joined = np.searchsorted(starts, first, side="right") - 1, "\n".join(run)
         found: list[tuple[set, set]] = [(set(), set()) for _ in run]
         for t, quoted, lo, hi in zip(text.tolist(), in_quotations(codes, starts, first).tolist(), first.tolist(), end.tolist()):
@@ -181,9 +186,14 @@ def _words(texts: pd.Series) -> pd.DataFrame:
 
 
 def _stems(words: Column) -> Column:
-    """The distinct beginnings, 4 to 12 letters long, of words."""
-    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.substring(w, 1, n)))))
+    """The distinct beginnings, 4 to 12 letters long, of words, and shorter words as they are."""
+    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.when(F.length(w) < SHORTEST, F.array(w)).otherwise(F.transform(
+        F.sequence(F.lit(SHORTEST), F.greatest(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST)))), lambda n: F.substring(w, 1, n))))))
+
+
+def _covers(term: str, other: str) -> bool:
+    """Whether all words that begin with ``other`` are found by ``term`` already."""
+    return term == other or len(term) >= SHORTEST and other.startswith(term)
 
 
 def _evidence(bad: Column, good: Column, all_bad: int, all_good: int) -> Column:
@@ -242,9 +252,9 @@ def learn_terms(words: DataFrame, bad: int, good: int, most_candidates: int = 50
         terms.append(best)
         left = {s: d - covered for s, d in left.items() if s != best}
     for s in sorted(total, key=lambda s: (-total[s], -len(s), s)):
-        if 10 * total[s] >= bad and not wrong[s] and not any(s.startswith(t) or t.startswith(s) for t in terms):
+        if 10 * total[s] >= bad and not wrong[s] and not any(_covers(t, s) or _covers(s, t) for t in terms):
             terms.append(s)
-    return [t for t in terms if not any(t != o and t.startswith(o) for o in terms)]
+    return [t for t in terms if not any(t != o and _covers(o, t) for o in terms)]
 
 
 def ordinary_words(words: DataFrame, terms: list[str], bad: int, good: int) -> list[str]:

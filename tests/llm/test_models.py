@@ -94,6 +94,42 @@ def test_misspelled_and_quoted_terms():
     assert toxicity.hits(automaton, ["dredful dreadfil"], toxicity.letter_classes(automaton.letters)).tolist() == [[0, 0, 1]]
 
 
+def edits(a, b):
+    """Plain edit distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_terms_are_found_as_by_plain_edit_distance():
+    chance = random.Random(8)
+
+    def made_up(least, most):
+        return "".join(chance.choices("ab\U00010428", k=chance.randint(least, most)))
+
+    terms = sorted({made_up(2, 8) for _ in range(12)})
+    terms = [t for t in terms if not any(t != o and len(o) > 3 and t.startswith(o) for o in terms)]
+    words = [made_up(1, 10) for _ in range(1500)]
+    automaton = toxicity.compile_terms(terms)
+    got = toxicity.hits(automaton, words, toxicity.letter_classes(automaton.letters)).tolist()
+    for word, found in zip(words, got):
+        exact = any(word.startswith(t) if len(t) > 3 else word == t for t in terms)
+        near = any(len(t) > 4 and edits(word, t) < 2 for t in terms)
+        assert found == [exact, 0, near and not exact], word
+
+
+def test_short_terms_are_learned_as_whole_words(spark):
+    """Made-up texts, with a term of three letters that also begins an ordinary word."""
+    rows = [(i, f"text {'zug' if i < 200 else 'zugabe'} number", int(i < 200)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.drop("text"))
+    assert model.terms == ("zug",)
+    assert {(r["doc_id"] < 200, r["predicted"]) for r in toxicity.score(docs, model).collect()} == {(True, 1), (False, 0)}
+
+
 def test_extraction_of_unseen_pages(spark):
     labeller = extraction.standard_labeller()
     wrong = total = 0
