@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areametrics.functions.text import canonical_text
 from areametrics.functions.times import parse_us_timestamp
 from areametrics.operators.aggregates import best_per_key
-from areametrics.operators.proximity import chained, is_located, join_in_reach
+from areametrics.operators.proximity import chained, is_located, join_in_reach, patch
 from areametrics.plans import permits, requests
 from areametrics.session import shared_dir
 from areametrics.sources.tables import load_table
@@ -22,8 +22,9 @@ def incidents(raw: DataFrame, miles: float = NEAR_MILES, hours: int = NEAR_HOURS
     """The incident of each current request, and how many requests report it.
 
     Two requests report the same incident if they have the same complaint type, were created at most ``hours`` apart and
-    lie at most ``miles`` apart, or if a chain of such requests connects them.  Requests of one type, place and
-    hour are linked anyway, so they count as one spot: a busy building has at most one for each hour.
+    lie at most ``miles`` apart, or if a chain of such requests connects them.  Requests of one type, patch and period
+    are linked anyway, so they are one group from the start, and chains only lead from group to group.  Within a group,
+    those of one place and hour are compared as one spot: a busy building has at most one for each hour.
     """
     shared_dir(raw.sparkSession)
     decisive = [c for c in requests.RAW_COLUMNS if c not in ("status", "resolution_description")]
@@ -31,22 +32,25 @@ def incidents(raw: DataFrame, miles: float = NEAR_MILES, hours: int = NEAR_HOURS
     placed = current.select("unique_key", canonical_text("complaint_type").alias("type"), "latitude", "longitude",
                             F.unix_seconds(parse_us_timestamp("created_date")).alias("time"))
     placed = placed.where(F.col("type").isNotNull() & F.col("time").isNotNull() & is_located())
-    placed = placed.withColumn("at", F.floor(F.col("time") / 3600))
-    spot = Window.partitionBy("type", "latitude", "longitude", "at")
-    placed = placed.withColumn("spot", F.min("unique_key").over(spot)).checkpoint()
-    spots = placed.groupBy("spot", "type", "latitude", "longitude", "at").agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("reports"))
-
-    earlier = spots.select(F.col("spot").alias("a"), "type", "latitude", "longitude", F.col("last").alias("ended"),
-                           F.col("at").alias("since"), (F.col("at") + hours).alias("until"))
-    later = spots.select(F.col("spot").alias("b"), "type", "latitude", "longitude", "at", "first")
-    links = join_in_reach(earlier, later, miles, hours, ["type"]).where(F.col("first") - F.col("ended") <= hours * 3600)
-    roots = chained(links.select("a", "b"))
-    rooted = spots.select("spot", "reports").join(roots.withColumnRenamed("id", "spot"), "spot", "left").withColumn(
-        "incident_id", F.coalesce("root", "spot"))
-    totals = rooted.groupBy("incident_id").agg(F.sum("reports").alias("reports"))
-    of_spot = rooted.select("spot", "incident_id").join(totals, "incident_id")
-    return placed.select("unique_key", "spot").join(of_spot, "spot").select("unique_key", "incident_id", "reports")
+    period = hours * 3600
+    linked = ["type", "patch", "period"]
+    placed = placed.withColumns({"patch": patch(miles), "period": F.floor(F.col("time") / period), "hour": F.floor(F.col("time") / 3600)})
+    group, spot = Window.partitionBy(*linked), Window.partitionBy(*linked, "latitude", "longitude", "hour")
+    placed = placed.select(
+        "unique_key", "type", "latitude", "longitude", F.min("unique_key").over(group).alias("group"),
+        F.count("*").over(group).alias("reports"), F.min("unique_key").over(spot).alias("spot"),
+        F.min("time").over(spot).alias("first"), F.max("time").over(spot).alias("last")).checkpoint()
+
+    spots = placed.where("unique_key = spot")
+    earlier = spots.select(F.col("group").alias("a"), "type", "latitude", "longitude", F.col("first").alias("since"),
+                           (F.col("last") + period).alias("until"))
+    later = spots.select(F.col("group").alias("b"), "type", "latitude", "longitude", F.col("first").alias("at"))
+    roots = chained(join_in_reach(earlier, later, miles, 2 * period, ["type"]).select("a", "b"))
+    groups = placed.where("unique_key = group").select(F.col("group").alias("id"), "reports")
+    totals = roots.join(groups, "id").groupBy("root").agg(F.sum("reports").alias("total"))
+    joined = roots.join(totals, "root").withColumnRenamed("id", "group")
+    return placed.select("unique_key", "group", "reports").join(joined, "group", "left").select(
+        "unique_key", F.coalesce("root", "group").alias("incident_id"), F.coalesce("total", "reports").alias("reports"))
 
 
 def complaints_around_permits(filings: DataFrame, raw: DataFrame, miles: float = NEAR_MILES,

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from areametrics.operators.proximity import chained
+from areametrics.operators.proximity import chained, join_in_reach, patch
 from areametrics.plans import nearby, permits, requests
 from areametrics.sources.tables import PERMIT_FILINGS_SCHEMA, SERVICE_REQUESTS_SCHEMA, load_table
 
@@ -91,6 +91,68 @@ def test_incidents_on_tables(spark, odd_dir):
     assert sorted(map(tuple, got)) == brute_incidents(rows) and got
 
 
+def test_many_reports_close_together_make_few_links(spark, monkeypatch):
+    chance, start, links = random.Random(2), dt.datetime(2015, 1, 1), []
+    rows = [{"unique_key": i, "created_date": stamp(start + dt.timedelta(seconds=chance.randrange(5 * 3600))), "complaint_type": "Noise",
+             "latitude": 40.7 + chance.uniform(0, 0.002), "longitude": -74.0 + chance.uniform(0, 0.002), "loaded_at": start} for i in range(400)]
+    monkeypatch.setattr(nearby, "chained", lambda found: links.append(found.where("a != b").distinct().count()) or chained(found))
+    got = nearby.incidents(rows_of(spark, SERVICE_REQUESTS_SCHEMA, rows)).collect()
+    assert sorted(map(tuple, got)) == brute_incidents(rows)
+    assert links[0] < len(rows)
+
+
+def places(seed, n):
+    """Made-up places in a town, around both poles and on both sides of the date line."""
+    chance = random.Random(seed)
+    corners = [(40.7, -74.0), (90.0, 0.0), (-90.0, 50.0), (0.0, 180.0), (0.0, -180.0), (60.0, 180.0)]
+    moved = [(y + chance.gauss(0, 0.3), x + chance.gauss(0, 0.3) * chance.choice([1, 1, 300])) for y, x in chance.choices(corners, k=n)]
+    return corners + [(max(-90.0, min(90.0, y)), (x + 180) % 360 - 180) for y, x in moved]
+
+
+def test_pairs_in_reach_equal_comparing_every_pair(spark):
+    rows = [(i, y, x, i % 7) for i, (y, x) in enumerate(places(3, 250))]
+    left = spark.createDataFrame([(i, y, x, at, at + 2) for i, y, x, at in rows], "a long, latitude double, longitude double, since long, until long")
+    right = spark.createDataFrame(rows, "b long, latitude double, longitude double, at long")
+    for reach in (5.0, 40.0, 3000.0, 9000.0):
+        got = sorted(tuple(r) for r in join_in_reach(left, right, reach, 3).select("a", "b").collect())
+        want = sorted((a[0], b[0]) for a in rows for b in rows if a[3] <= b[3] <= a[3] + 2 and miles(a[1:3], b[1:3]) <= reach)
+        assert got == want and len(got) > len(rows) / 2
+
+
+def test_places_in_one_patch_are_in_reach(spark):
+    at = spark.createDataFrame(places(5, 1500), "latitude double, longitude double")
+    for reach in (3.0, 30.0, 5000.0):
+        patches = {}
+        for y, x, p in at.select("*", patch(reach).alias("patch")).collect():
+            patches.setdefault(tuple(p), []).append((y, x))
+        assert all(miles(a, b) <= reach for within in patches.values() for a in within for b in within)
+        assert max(map(len, patches.values())) > 3
+
+
+def test_rows_are_copied_to_few_cells(spark):
+    chance = random.Random(6)
+    rows = [(40.7 + chance.uniform(-0.1, 0.1), -74.0 + chance.uniform(-0.1, 0.1), chance.randrange(1000)) for _ in range(2000)]
+    right = spark.createDataFrame(rows, "latitude double, longitude double, at long")
+    left = right.selectExpr("latitude", "longitude", "at as since", "at + 6 as until")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        met = join_in_reach(left, right, 0.1, 12)
+        met.collect()
+        plans, shuffled = [met._jdf.queryExecution().executedPlan()], 0
+        while plans:
+            plan = plans.pop()
+            if plan.nodeName() == "Exchange":
+                shuffled += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) * 2 < shuffled < len(rows) * 6
+
+
 def test_chains_of_any_shape(spark):
     chance = random.Random(1)
     pairs = [(i, i + 1) for i in range(100, 300)] + [(500, chance.randrange(501, 900)) for _ in range(99)] + [(7, 7), (950, 940), (940, 950)]
