requests_median_closing_time: compare request versions once, and sort only the times near a median

Symptom: The query shuffled several times what it reads: 127 MB written and 261 MB read over 1.1 million requests.
Evidence: Three stages each read the 54 MB of request versions again to pick the newest, and every single closing time was shuffled more than once, though most days cannot hold a median.
Fix: Counts per closing time are made once and reused. Daily counts give bounds on the share of unclosed requests, and only the times of days that can hold or change a median are sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 416 s, shuffle 1.16 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3792 -> 1565 s, shuffle 6.24 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 406 -> 370 MB; with hot keys, at 1 GB of input CPU 994 -> 474 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from areametrics.functions.text import canonical_text, lenient_int
@@ -32,7 +32,8 @@ def median_closing_time(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) ->
     """Median days to close per agency and creation year by the Kaplan-Meier estimate.
 
     A request that is open at the end of the last year has taken its days so far, and counts among the unclosed until
-    then.  Durations are counted first and then walked through day by day, so no task holds all of an agency.
+    then.  Daily counts show which days can hold a median or change one; only the times of those days are walked through,
+    day by day, so no task holds all of an agency.
     """
     end = F.timestamp_seconds(F.unix_date(F.make_date(F.lit(max(years) + 1), F.lit(1), F.lit(1))).cast("long") * 86400)
     newest = [F.col("loaded_at"), F.col("closed_date"), F.col("created_date"), F.col("agency")]
@@ -44,35 +45,42 @@ def median_closing_time(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) ->
         "agency", us_timestamp_year("created_date").alias("year"), is_open.alias("is_open"),
         elapsed_days(created, F.when(is_open, end).otherwise(parse_us_timestamp("closed_date"))).alias("days"))
     spans = spans.where(F.col("year").isin(list(years)))
-    times = spans.groupBy("agency", "year", F.floor("days").alias("day"), "days").agg(
-        F.count("*").alias("requests"), F.count_if("is_open").alias("still_open"))
-
     group, day = ["agency", "year"], ["agency", "year", "day"]
-    here = Window.partitionBy(*day).orderBy("days")
-    within = times.select("*", F.sum("requests").over(Window.partitionBy(*day).orderBy(F.desc("days"))).alias("from_here"))
-    totals = times.groupBy(*day).agg(F.sum("requests").alias("of_day"))
-    later = Window.partitionBy(*group).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*[F.col(c).alias(f"_{c}") for c in day], F.coalesce(F.sum("of_day").over(later), F.lit(0)).alias("later"))
+    counts = [F.sum("requests").alias("requests"), F.sum("still_open").alias("still_open")]
+    times = spans.groupBy(*group, "days").agg(F.count("*").alias("requests"), F.count_if("is_open").alias("still_open"))
+    times = times.withColumn("day", F.floor("days"))
+    daily = times.groupBy(*day).agg(*counts)
 
     def same(other: Sequence[str]):
         return [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in other]
 
-    at_risk = F.col("from_here") + F.col("later")
-    closing = F.col("requests") - F.col("still_open")
-    # the share left by each time, as a logarithm; nobody left is far below any half
-    step = F.when(closing == at_risk, F.lit(-1e6)).otherwise(F.log1p(-closing / at_risk))
-    steps = within.join(totals, same(day)).select(*day, "days", "requests", "still_open", closing.alias("closing"), step.alias("step"))
-    by_day = steps.groupBy(*day).agg(F.sum("step").alias("step"), F.sum("requests").alias("n"), F.sum("still_open").alias("m"))
-    earlier = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    by_day = by_day.select(*day, "step", "n", "m", F.coalesce(F.sum("step").over(earlier), F.lit(0.0)).alias("before"))
-    half = F.log(F.lit(HALF))
-    crossing = by_day.where((F.col("before") > half) & (F.col("before") + F.col("step") <= half + 1e-12)).select(
-        *[F.col(c).alias(f"_{c}") for c in day], "before")
-    medians = (steps.join(crossing, same(day)).withColumn("left", F.col("before") + F.sum("step").over(here))
-               .where((F.col("left") <= half + 1e-12) & (F.col("closing") > 0))
+    def before(value: str, window: WindowSpec):
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # the unclosed share lies between the share of requests that last longer and that of requests not closed so far
+    rising = Window.partitionBy(*group).orderBy("day")
+    bounds = daily.withColumn("closed", F.col("requests") - F.col("still_open")).select(
+        *[F.col(c).alias(f"_{c}") for c in day], "still_open", F.sum("requests").over(Window.partitionBy(*group)).alias("all"),
+        before("requests", Window.partitionBy(*group).orderBy(F.desc("day"))).alias("later"), before("closed", rising).alias("closed"))
+    decisive = bounds.where((F.col("all") - F.col("closed") > HALF * F.col("all"))
+                            & ((F.col("later") <= HALF * F.col("all")) | (F.col("still_open") > 0))).select(
+        *[f"_{c}" for c in day], "all", "later")
+
+    # at most a row for each agency, year and day, however many requests there are
+    near = times.join(F.broadcast(decisive), same(day)).select(
+        *day, "days", "requests", "still_open", "all",
+        (F.col("later") + before("requests", Window.partitionBy(*day).orderBy(F.desc("days")))).alias("longer"))
+    # the unclosed share is that of requests lasting longer, divided by the share not lost from view while open
+    unclosed = F.col("longer") + F.col("still_open")
+    near = near.select("*", unclosed.alias("unclosed"), F.log1p(-F.try_divide("still_open", unclosed)).alias("in_view"))
+    # with the same columns on both sides of the join, the times are shuffled once
+    views = near.groupBy(*day, "all").agg(F.sum("in_view").alias("in_view"))
+    views = views.select(*[F.col(c).alias(f"_{c}") for c in [*day, "all"]], before("in_view", rising).alias("earlier"))
+    in_view = F.exp(F.col("earlier") + before("in_view", Window.partitionBy(*day).orderBy("days")))
+    medians = (near.join(views, same([*day, "all"])).withColumn("share", F.col("unclosed") / F.col("all") / in_view)
+               .where((F.col("share") <= HALF) & (F.col("requests") > F.col("still_open")))
                .groupBy(*group).agg(F.min("days").alias("median_days")).withColumnsRenamed({c: f"_{c}" for c in group}))
-    sums = by_day.groupBy(*group).agg(F.sum("n").alias("requests"), F.sum("m").alias("still_open"))
-    return sums.join(medians, same(group), "left").select(*group, "requests", "still_open", "median_days")
+    return daily.groupBy(*group).agg(*counts).join(medians, same(group), "left").select(*group, "requests", "still_open", "median_days")
 
 
 def shifts(counts: np.ndarray, least: int = LEAST_DAYS, cut_cost: float = CUT_COST) -> list[int]:

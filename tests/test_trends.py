@@ -46,6 +46,25 @@ def test_medians_equal_the_plain_estimate(spark):
     assert {r["median_days"] is None for r in got} == {True, False}
 
 
+def test_one_version_of_each_key_counts(spark):
+    made = dt.datetime(2015, 1, 1)
+    closed = {None: [None, 1, 2], 1: [3, None], 2: [None, None], 3: [4, 4]}  # days until closed, of versions loaded together
+    rows = [{"unique_key": key, "agency": "A", "created_date": stamp(made), "closed_date": d and stamp(made + dt.timedelta(days=d)), "loaded_at": made}
+            for key, days in closed.items() for d in days]
+    got = trends.median_closing_time(rows_of(spark, SERVICE_REQUESTS_SCHEMA, rows)).collect()
+    assert [tuple(r) for r in got] == [("A", 2015, 4, 1, 3.0)]
+    assert trends.median_closing_time(rows_of(spark, SERVICE_REQUESTS_SCHEMA, [])).collect() == []
+
+
+def test_versions_are_compared_once_for_medians(spark, sf_tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = trends.requests_median_closing_time(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(unique_key") == 1
+
+
 def total_cost(counts, cuts):
     ends = [0, *cuts, len(counts)]
     parts = [counts[a:b] for a, b in zip(ends, ends[1:])]
