requests_median_closing_time: shuffle each column of a request version once

Symptom: Finding the newest version of each request shuffled 54 MB for 1.1 million requests.
Evidence: The order of versions was given as a list of four columns, which best_per_key stores in front of the same four columns, so both texts with times travelled twice.
Fix: best_per_key compares the columns themselves in their order, which is the same rule.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 416 s, shuffle 1.16 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3792 -> 1565 s, shuffle 6.24 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 406 -> 370 MB; with hot keys, at 1 GB of input CPU 994 -> 474 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -36,8 +36,8 @@ def median_closing_time(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) ->
     day by day, so no task holds all of an agency.
     """
     end = F.timestamp_seconds(F.unix_date(F.make_date(F.lit(max(years) + 1), F.lit(1), F.lit(1))).cast("long") * 86400)
-    newest = [F.col("loaded_at"), F.col("closed_date"), F.col("created_date"), F.col("agency")]
-    current = best_per_key(raw.select("unique_key", "loaded_at", "closed_date", "created_date", "agency"), ["unique_key"], newest)
+    # the greatest counts, by these columns in this order
+    current = best_per_key(raw.select("unique_key", "loaded_at", "closed_date", "created_date", "agency"), ["unique_key"], [])
     closed_year = us_timestamp_year("closed_date")
     is_open = closed_year.isNull() | (closed_year > max(years))
     created = parse_us_timestamp("created_date")

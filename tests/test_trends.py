@@ -63,6 +63,8 @@ def test_versions_are_compared_once_for_medians(spark, sf_tiny):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning(unique_key") == 1
+    compared = next(line for line in plan.splitlines() if "partial_max(struct(" in line)
+    assert compared.split("partial_max(struct(")[1].count("closed_date#") == 1
 
 
 def total_cost(counts, cuts):
