requests_median_closing_time: join day totals to single times without shuffling the times again

Symptom: After the times near a median were sorted by day, they were shuffled twice more.
Evidence: The join with the totals of earlier days was planned as a sorted join of both sides, and the running sum after it needed the times by day again.
Fix: The running sum is taken before the join, and the day totals, at most one row for each agency, year and day, are broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 416 s, shuffle 1.16 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3792 -> 1565 s, shuffle 6.24 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 406 -> 370 MB; with hot keys, at 1 GB of input CPU 994 -> 474 s, shuffle 1.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -66,18 +66,19 @@ def median_closing_time(raw: DataFrame, years: Sequence[int] = REPORT_YEARS) ->
                             & ((F.col("later") <= HALF * F.col("all")) | (F.col("still_open") > 0))).select(
         *[f"_{c}" for c in day], "all", "later")
 
-    # at most a row for each agency, year and day, however many requests there are
+    # what is broadcast has at most a row for each agency, year and day, however many requests there are
     near = times.join(F.broadcast(decisive), same(day)).select(
         *day, "days", "requests", "still_open", "all",
         (F.col("later") + before("requests", Window.partitionBy(*day).orderBy(F.desc("days")))).alias("longer"))
     # the unclosed share is that of requests lasting longer, divided by the share not lost from view while open
     unclosed = F.col("longer") + F.col("still_open")
     near = near.select("*", unclosed.alias("unclosed"), F.log1p(-F.try_divide("still_open", unclosed)).alias("in_view"))
+    near = near.withColumn("earlier", before("in_view", Window.partitionBy(*day).orderBy("days")))
     # with the same columns on both sides of the join, the times are shuffled once
     views = near.groupBy(*day, "all").agg(F.sum("in_view").alias("in_view"))
-    views = views.select(*[F.col(c).alias(f"_{c}") for c in [*day, "all"]], before("in_view", rising).alias("earlier"))
-    in_view = F.exp(F.col("earlier") + before("in_view", Window.partitionBy(*day).orderBy("days")))
-    medians = (near.join(views, same([*day, "all"])).withColumn("share", F.col("unclosed") / F.col("all") / in_view)
+    views = views.select(*[F.col(c).alias(f"_{c}") for c in [*day, "all"]], before("in_view", rising).alias("earlier_days"))
+    in_view = F.exp(F.col("earlier_days") + F.col("earlier"))
+    medians = (near.join(F.broadcast(views), same([*day, "all"])).withColumn("share", F.col("unclosed") / F.col("all") / in_view)
                .where((F.col("share") <= HALF) & (F.col("requests") > F.col("still_open")))
                .groupBy(*group).agg(F.min("days").alias("median_days")).withColumnsRenamed({c: f"_{c}" for c in group}))
     return daily.groupBy(*group).agg(*counts).join(medians, same(group), "left").select(*group, "requests", "still_open", "median_days")
